@@ -62,24 +62,28 @@ def stamp_etl_date(df: DataFrame, etl_date: str) -> DataFrame:
     return df.withColumn("etl_date", F.lit(etl_date))
 
 
-def parse_numeral(field: Column) -> Column:
-    """Trimmed field as a decimal if it is an ASCII decimal numeral, else NULL.
+def numeral_text(field: Column) -> Column:
+    """The field trimmed of blanks if it is an ASCII decimal numeral, else NULL.
 
     Empty fields, NA-like tokens, full-width digits and decimal commas all give
     NULL, whatever the session's ANSI setting.
     """
     trimmed = F.btrim(field, F.lit(" \t"))
-    return F.when(trimmed.rlike(_NUMERAL), trimmed).try_cast("decimal(38,18)")
+    return F.when(trimmed.rlike(_NUMERAL), trimmed)
 
 
 def cast_columns(df: DataFrame) -> DataFrame:
     """Type the CSV string fields: height and weight float, nine columns int.
 
-    Integer columns truncate fractions toward zero ('62.7' gives 62) and give
-    NULL beyond the int range. ``id`` and ``gender`` stay strings.
+    Floats are parsed from the text directly (correctly rounded). Integer
+    columns go through an exact decimal and truncate fractions toward zero
+    ('62.7' gives 62), giving NULL beyond the int range. ``id`` and ``gender``
+    stay strings.
     """
-    typed = {c: parse_numeral(F.col(c)).try_cast("float") for c in CSV_FLOAT_COLUMNS}
-    typed.update({c: parse_numeral(F.col(c)).try_cast("int") for c in CSV_INT_COLUMNS})
+    typed = {c: numeral_text(F.col(c)).try_cast("float") for c in CSV_FLOAT_COLUMNS}
+    typed.update({
+        c: numeral_text(F.col(c)).try_cast("decimal(38,18)").try_cast("int") for c in CSV_INT_COLUMNS
+    })
     return df.withColumns(typed)
 
 

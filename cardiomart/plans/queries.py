@@ -26,6 +26,9 @@ from cardiomart.plans.context import (
     load_date,
 )
 from cardiomart.sources import readers
+from cardiomart.streaming import feed as fd
+from cardiomart.streaming import jobs as sj
+from cardiomart.streaming.current import CurrentStateTable
 
 
 def _ctx(spark: SparkSession, data_dir: str, label: str) -> RunContext:
@@ -341,4 +344,92 @@ def clean_csv_file(spark: SparkSession, csv_path: str, corrected: bool = False)
     return jobs.clean_csv(spark, csv_path, corrected)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "T"}]
+# Change feed (Structured Streaming). Each run streams the feed file of
+# ``data_dir`` with a fresh checkpoint, to completion, and reads its sink back.
+
+_FEED_FILE = "exam_feed.parquet"
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fd.read_feed_stream(spark, data_dir, _FEED_FILE)
+
+
+_INGEST_SCHEMA = S.struct(S.FEED_COLUMNS + ["etl_date"], {f.name: f.dataType for f in S.FEED_SCHEMA.fields})
+_QUARANTINE_SCHEMA = T.StructType([
+    S.FEED_SCHEMA["event_id"], S.FEED_SCHEMA["id"], S.FEED_SCHEMA["op"],
+    S.FEED_SCHEMA["received_at"], S.FEED_SCHEMA["exam_time"],
+    T.StructField("reason", T.StringType()), T.StructField("lateness_seconds", T.LongType()),
+])
+_LABELS_SCHEMA = T.StructType(
+    [S.FEED_SCHEMA["event_id"], S.FEED_SCHEMA["id"], T.StructField("bmi", T.FloatType())]
+    + [T.StructField(c, T.StringType()) for c in (
+        "bmi_category", "hypertension_risk", "diabetes_risk",
+        "smoking_drinking_risk", "lifestyle_score_label")]
+)
+_COUNTS_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("bmi_category", T.StringType()), T.StructField("events", T.LongType()),
+])
+
+
+def stream_ingest_exam_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = _ctx(spark, data_dir, "stream_ingest")
+    sink = ctx.path("ods", "exam_feed")
+    sj.ingest_exam_feed(_feed(spark, data_dir), sink, ctx.path("checkpoints", "ingest")).awaitTermination()
+    return spark.read.schema(_INGEST_SCHEMA).parquet(sink)
+
+
+def stream_dedup_exam_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = _ctx(spark, data_dir, "stream_dedup")
+    sink = ctx.path("ods", "exam_feed_dedup")
+    sj.dedup_exam_feed(_feed(spark, data_dir), sink, ctx.path("checkpoints", "dedup")).awaitTermination()
+    return spark.read.schema(S.FEED_SCHEMA).parquet(sink)
+
+
+def stream_late_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = _ctx(spark, data_dir, "stream_quarantine")
+    sink = ctx.path("ods", "exam_feed_quarantine")
+    sj.quarantine_events(_feed(spark, data_dir), sink, ctx.path("checkpoints", "quarantine")).awaitTermination()
+    return spark.read.schema(_QUARANTINE_SCHEMA).parquet(sink)
+
+
+def stream_exam_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = _ctx(spark, data_dir, "stream_labels")
+    sink = ctx.path("ads", "exam_risk_labels")
+    sj.label_exam_risks(_feed(spark, data_dir), sink, ctx.path("checkpoints", "labels")).awaitTermination()
+    return spark.read.schema(_LABELS_SCHEMA).parquet(sink)
+
+
+def stream_bmi_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = _ctx(spark, data_dir, "stream_bmi_counts")
+    sink = ctx.path("ads", "daily_bmi_counts")
+    sj.count_bmi_categories(_feed(spark, data_dir), sink, ctx.path("checkpoints", "counts")).awaitTermination()
+    return spark.read.schema(_COUNTS_SCHEMA).parquet(sink)
+
+
+def merge_exam_feed_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the whole feed to a stored current-state table (idempotent merge)."""
+    ctx = _ctx(spark, data_dir, "merge_current")
+    table = CurrentStateTable(spark, ctx.path("dwd", "current_records"))
+    table.merge(readers.read_source(spark, data_dir, "exam_feed"))
+    return table.current()
+
+
+def stream_upsert_current_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = _ctx(spark, data_dir, "stream_upsert")
+    table = CurrentStateTable(spark, ctx.path("dwd", "current_records"))
+    sj.upsert_current_records(_feed(spark, data_dir), table, ctx.path("checkpoints", "upsert")).awaitTermination()
+    return table.current()
+
+
+def stream_cohort_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = _ctx(spark, data_dir, "stream_cohort")
+    table = CurrentStateTable(spark, ctx.path("dwd", "current_records"))
+    counts = sj.CohortCounts(spark, ctx.path("ads", "cohort_bmi_counts"))
+    sj.track_cohort_distribution(
+        _feed(spark, data_dir), table, counts, ctx.path("checkpoints", "cohort")
+    ).awaitTermination()
+    return counts.distribution()
+
+
+__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "T", "S", "fd", "sj", "CurrentStateTable", "RunContext", "load_date", "approx", "cleaning", "marts", "ml", "quality", "reports", "warehouse", "jobs", "readers", "DEFAULT_RUN_TS", "DEFAULT_USER", "WIDE_DATE_PATTERN", "annotations"}]
