@@ -49,3 +49,13 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
+
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
