@@ -83,15 +83,22 @@ def cohort_summary(cohort: DataFrame) -> DataFrame:
     """Cohort size and all five distributions from a single aggregation.
 
     One grouping-sets aggregate computes every report in one pass over the
-    cohort, so the cohort's joins run once. Long form: report, key1 to key3
-    (grouping labels in order, NULL where unused), count, avg_cardio,
-    percentage; the size row has only ``count``.
+    cohort, so the cohort's joins run once. A single zero-weight row is added
+    to the input so the overall group exists even for an empty cohort; counts
+    are sums of the weights, so it changes no count or mean. Long form:
+    report, key1 to key3 (grouping labels in order, NULL where unused),
+    count, avg_cardio, percentage; the size row has only ``count``.
     """
     all_keys = ["lifestyle_score_label", "smoking_drinking_risk", "bmi_category", "health_score_label"]
+    weighted = cohort.select("id", "cardio", *all_keys, F.lit(1).alias("_w"))
+    anchor = cohort.sparkSession.range(1).select(
+        F.lit(None).cast("long").alias("id"), F.lit(None).cast("int").alias("cardio"),
+        *[F.lit(None).cast("string").alias(k) for k in all_keys], F.lit(0).alias("_w"),
+    )
     sets = [[F.col(k) for k in keys] for keys in REPORT_KEYS.values()] + [[]]
-    grouped = cohort.groupingSets(sets, *[F.col(k) for k in all_keys]).agg(
+    grouped = weighted.unionByName(anchor).groupingSets(sets, *[F.col(k) for k in all_keys]).agg(
         F.grouping_id(*[F.col(k) for k in all_keys]).alias("gid"),
-        F.count("id").alias("count"),
+        F.sum("_w").cast("long").alias("count"),
         F.avg(F.col("cardio").cast("double")).alias("avg_cardio"),
     )
     full_mask = (1 << len(all_keys)) - 1
@@ -109,27 +116,14 @@ def cohort_summary(cohort: DataFrame) -> DataFrame:
         ]
     is_total = F.col("gid") == full_mask
     total = F.max(F.when(is_total, F.col("count"))).over(Window.partitionBy())
-    shaped = grouped.select(
+    shaped = grouped.where(is_total | (F.col("count") > 0)).select(
         F.when(is_total, F.lit("cohort_size")).otherwise(report).alias("report"),
         key_cols[0].alias("key1"), key_cols[1].alias("key2"), key_cols[2].alias("key3"),
         F.col("count"),
         F.when(~is_total, F.col("avg_cardio")).alias("avg_cardio"),
         F.when(~is_total, _share(F.col("count"), total)).alias("percentage"),
     )
-    # An empty cohort has no groups at all; its size row still reads 0.
-    size_row = (
-        shaped.where(F.col("report") == "cohort_size").select("count")
-        .unionByName(cohort.sparkSession.range(1).select(F.lit(0).cast("long").alias("count")))
-        .agg(F.max("count").alias("count"))
-        .select(
-            F.lit("cohort_size").alias("report"),
-            *[F.lit(None).cast("string").alias(k) for k in ("key1", "key2", "key3")],
-            F.col("count"),
-            F.lit(None).cast("double").alias("avg_cardio"),
-            F.lit(None).cast("string").alias("percentage"),
-        )
-    )
-    return shaped.where(F.col("report") != "cohort_size").unionByName(size_row)
+    return shaped
 
 
 def hypertension_distribution(cohort: DataFrame, pressure_mart: DataFrame) -> DataFrame:
