@@ -17,6 +17,7 @@ from cardiomart.functions import schemas as S
 from cardiomart.operators import cleaning, marts, ml, reports, warehouse
 from cardiomart.plans.context import NARROW_DATE_PATTERN, WIDE_DATE_PATTERN, RunContext
 from cardiomart.sources import readers
+from cardiomart.sources.store import run_concurrently
 
 # Per source table: does landing apply the validity rule, convert age, and which date pattern.
 ODS_RULES = {
@@ -60,10 +61,11 @@ def split_source(ctx: RunContext, source: DataFrame | None = None) -> DataFrame:
     Appends are not idempotent: a second run adds a second copy.
     """
     raw = source if source is not None else readers.read_source(ctx.spark, ctx.data_dir, "cardio_data")
-    written = {}
-    for name, split in warehouse.SOURCE_SPLITS.items():
-        ctx.source_db.append(split(raw), name)
-        written[name] = ctx.source_db.read(name, S.SOURCE_SCHEMAS[name])
+    run_concurrently([
+        (lambda name=name, split=split: ctx.source_db.append(split(raw), name))
+        for name, split in warehouse.SOURCE_SPLITS.items()
+    ])
+    written = {name: ctx.source_db.read(name, S.SOURCE_SCHEMAS[name]) for name in warehouse.SOURCE_SPLITS}
     return warehouse.long_form(written, S.CARDIO_COLUMNS, _LONG_TYPES)
 
 
@@ -75,11 +77,12 @@ def build_dwd(ctx: RunContext) -> dict[str, DataFrame]:
     """Store the four detail tables of the run's ODS partition; return them read back."""
     ods = read_ods_partition(ctx)
     etl_date = ctx.etl_date(WIDE_DATE_PATTERN)
-    out = {}
-    for name, table in warehouse.build_detail_tables(ods, ctx.user, ctx.audit_time).items():
-        ctx.dwd.replace_partitions(table, name)
-        out[name] = ctx.dwd.read(name, S.DWD_SCHEMAS[name], etl_date)
-    return out
+    tables = warehouse.build_detail_tables(ods, ctx.user, ctx.audit_time)
+    run_concurrently([
+        (lambda name=name, table=table: ctx.dwd.replace_partitions(table, name))
+        for name, table in tables.items()
+    ])
+    return {name: ctx.dwd.read(name, S.DWD_SCHEMAS[name], etl_date) for name in tables}
 
 
 def dwd_long_form(tables: dict[str, DataFrame]) -> DataFrame:
@@ -99,11 +102,9 @@ def build_marts(ctx: RunContext, names: list[str] | None = None, corrected: bool
         dims["dim_user_info"], dims["dim_health_metrics"], dims["dim_lifestyle"], corrected
     )
     etl_date = ctx.etl_date(WIDE_DATE_PATTERN)
-    out = {}
-    for name in names or S.MART_NAMES:
-        ctx.ads.replace_partitions(built[name], name)
-        out[name] = read_mart(ctx, name, etl_date)
-    return out
+    names = names or S.MART_NAMES
+    run_concurrently([(lambda name=name: ctx.ads.replace_partitions(built[name], name)) for name in names])
+    return {name: read_mart(ctx, name, etl_date) for name in names}
 
 
 def read_mart(ctx: RunContext, name: str, etl_date: str | None = None, store: str = "ads") -> DataFrame:
@@ -113,11 +114,9 @@ def read_mart(ctx: RunContext, name: str, etl_date: str | None = None, store: st
 
 def export_marts(ctx: RunContext, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Append the run's stored marts, unchanged, to the serving database."""
-    out = {}
-    for name in names or S.MART_NAMES:
-        ctx.serving.append(read_mart(ctx, name), name)
-        out[name] = ctx.serving.read(name, S.MART_SCHEMAS[name])
-    return out
+    names = names or S.MART_NAMES
+    run_concurrently([(lambda name=name: ctx.serving.append(read_mart(ctx, name), name)) for name in names])
+    return {name: ctx.serving.read(name, S.MART_SCHEMAS[name]) for name in names}
 
 
 def serving_marts(ctx: RunContext, etl_date: str | None = None) -> dict[str, DataFrame]:

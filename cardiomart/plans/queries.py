@@ -11,6 +11,7 @@ the default run timestamp 2024-03-01 08:30:00, so the load date is
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,7 @@ from cardiomart.plans.context import (
     load_date,
 )
 from cardiomart.sources import readers
+from cardiomart.sources.store import run_concurrently
 from cardiomart.streaming import feed as fd
 from cardiomart.streaming import jobs as sj
 from cardiomart.streaming.current import CurrentStateTable
@@ -51,6 +53,25 @@ def _marts(spark: SparkSession, data_dir: str, corrected: bool = False) -> dict[
     return marts.build_marts(d["dim_user_info"], d["dim_health_metrics"], d["dim_lifestyle"], corrected)
 
 
+def _store_marts(spark: SparkSession, data_dir: str, write, corrected: bool = False) -> None:
+    """Write all six marts with ``write(df, name)``, computing each detail table once.
+
+    The three detail tables feed two or three marts each, so they are
+    persisted (memory, spilling to disk) for the duration of the concurrent
+    writes and released afterwards.
+    """
+    d = _details(spark, data_dir)
+    dims = [d["dim_user_info"].persist(StorageLevel.MEMORY_AND_DISK),
+            d["dim_health_metrics"].persist(StorageLevel.MEMORY_AND_DISK),
+            d["dim_lifestyle"].persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        built = marts.build_marts(*dims, corrected)
+        run_concurrently([(lambda n=n, df=df: write(df, n)) for n, df in built.items()])
+    finally:
+        for dim in dims:
+            dim.unpersist()
+
+
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_source(spark, data_dir, "cardio_results")
 
@@ -215,8 +236,7 @@ def distribution_by_hypertension(spark: SparkSession, data_dir: str) -> DataFram
 def _report(spark: SparkSession, data_dir: str, corrected: bool) -> DataFrame:
     label = "cohort_report_corrected" if corrected else "cohort_report"
     ctx = _ctx(spark, data_dir, label)
-    for name, df in _marts(spark, data_dir, corrected).items():
-        ctx.serving.append(df, name)
+    _store_marts(spark, data_dir, ctx.serving.append, corrected)
     return jobs.cohort_report(ctx)
 
 
@@ -320,8 +340,7 @@ def score_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir, "train_and_score")
-    for name, df in _marts(spark, data_dir).items():
-        ctx.ads.replace_partitions(df, name)
+    _store_marts(spark, data_dir, ctx.ads.replace_partitions)
     requests = readers.read_source(spark, data_dir, "score_requests")
     return jobs.train_and_score(ctx, requests)
 
@@ -432,4 +451,4 @@ def stream_cohort_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.distribution()
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "T", "S", "fd", "sj", "CurrentStateTable", "RunContext", "load_date", "approx", "cleaning", "marts", "ml", "quality", "reports", "warehouse", "jobs", "readers", "DEFAULT_RUN_TS", "DEFAULT_USER", "WIDE_DATE_PATTERN", "annotations"}]
+__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "T", "S", "fd", "sj", "CurrentStateTable", "RunContext", "load_date", "approx", "cleaning", "marts", "ml", "quality", "reports", "warehouse", "jobs", "readers", "DEFAULT_RUN_TS", "DEFAULT_USER", "WIDE_DATE_PATTERN", "annotations", "StorageLevel", "run_concurrently"}]

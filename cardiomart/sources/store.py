@@ -14,11 +14,28 @@ JDBC, for deployments that serve the marts from one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def run_concurrently(actions: list[Callable[[], object]], max_workers: int = 8) -> list:
+    """Run independent Spark actions (for example table writes) as concurrent jobs.
+
+    The scheduler interleaves their stages, so small or single-task stages of
+    one write do not leave the cluster idle while the others wait. Results
+    come back in order; the first failure is raised.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
 def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
