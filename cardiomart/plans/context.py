@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from cardiomart.sources.store import TableStore
+from cardiomart.sources.store import CatalogStore, TableStore
 
 DEFAULT_RUN_TS = "2024-03-01 08:30:00"
 DEFAULT_USER = "default_user"
@@ -68,6 +68,9 @@ class RunContext:
     ``root`` holds this deployment's layers: ``ods``, ``dwd``, ``ads``, the
     ``serving`` database the marts are exported to, the ``source_db`` the
     source split writes to, and ``models``.
+
+    With ``catalog`` set, every layer is instead a catalog database named
+    ``<catalog>_<layer>`` whose tables live under ``root``.
     """
 
     spark: SparkSession
@@ -75,6 +78,7 @@ class RunContext:
     root: str
     run_ts: str | None = DEFAULT_RUN_TS
     user: str = DEFAULT_USER
+    catalog: str | None = None
     _ts: dt.datetime = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
@@ -100,7 +104,9 @@ class RunContext:
     def audit_time(self) -> str:
         return self._ts.strftime("%Y-%m-%d %H:%M:%S")
 
-    def store(self, layer: str) -> TableStore:
+    def store(self, layer: str) -> TableStore | CatalogStore:
+        if self.catalog:
+            return CatalogStore(self.spark, f"{self.catalog}_{layer}", f"{self.root}/{layer}")
         return TableStore(self.spark, f"{self.root}/{layer}")
 
     @property

@@ -50,7 +50,7 @@ def load_ods(ctx: RunContext, name: str, source: DataFrame | None = None) -> Dat
     """Land one source table into its ODS table, replacing the run's partition."""
     raw = source if source is not None else readers.read_source(ctx.spark, ctx.data_dir, name)
     etl_date = ctx.etl_date(ODS_RULES[name][2])
-    ctx.ods.replace_partitions(land(raw, name, etl_date), name)
+    ctx.ods.replace_partitions(land(raw, name, etl_date), name, values=[etl_date])
     return ctx.ods.read(name, S.ODS_SCHEMAS[name], etl_date)
 
 
@@ -79,7 +79,7 @@ def build_dwd(ctx: RunContext) -> dict[str, DataFrame]:
     etl_date = ctx.etl_date(WIDE_DATE_PATTERN)
     tables = warehouse.build_detail_tables(ods, ctx.user, ctx.audit_time)
     run_concurrently([
-        (lambda name=name, table=table: ctx.dwd.replace_partitions(table, name))
+        (lambda name=name, table=table: ctx.dwd.replace_partitions(table, name, values=[etl_date]))
         for name, table in tables.items()
     ])
     return {name: ctx.dwd.read(name, S.DWD_SCHEMAS[name], etl_date) for name in tables}
@@ -103,7 +103,9 @@ def build_marts(ctx: RunContext, names: list[str] | None = None, corrected: bool
     )
     etl_date = ctx.etl_date(WIDE_DATE_PATTERN)
     names = names or S.MART_NAMES
-    run_concurrently([(lambda name=name: ctx.ads.replace_partitions(built[name], name)) for name in names])
+    run_concurrently([
+        (lambda name=name: ctx.ads.replace_partitions(built[name], name, values=[etl_date])) for name in names
+    ])
     return {name: read_mart(ctx, name, etl_date) for name in names}
 
 

@@ -8,12 +8,17 @@ the same rows; other dates are never touched. Reads declare the schema, so a
 ``yyyyMMdd`` partition value stays a string and a date filter prunes
 partitions.
 
+``CatalogStore`` keeps the same tables in a catalog database (a Hive
+metastore, or Spark's in-memory catalog), created with ``saveAsTable`` and
+replaced one partition at a time with ``INSERT OVERWRITE ... PARTITION``.
+
 ``JdbcStore`` offers the same append/read interface over a database reached by
 JDBC, for deployments that serve the marts from one.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -56,8 +61,13 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return _hadoop_path_exists(self.spark, self.path(name))
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_col: str = "etl_date") -> None:
-        """Replace exactly the partitions present in ``df``; others stay intact."""
+    def replace_partitions(self, df: DataFrame, name: str, partition_col: str = "etl_date",
+                           values: list[str] | None = None) -> None:
+        """Replace exactly the partitions present in ``df``; others stay intact.
+
+        ``values`` (the partitions the caller writes) is accepted for interface
+        parity with ``CatalogStore``; dynamic overwrite finds them itself.
+        """
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -84,6 +94,68 @@ class TableStore:
         return df.select(*schema.fieldNames())
 
 
+class CatalogStore:
+    """A catalog database of partitioned tables (``saveAsTable`` / ``INSERT OVERWRITE``).
+
+    The first write creates the table partitioned by ``etl_date``; later
+    writes replace only the partitions they carry, with a static partition
+    overwrite per load date, which leaves every other partition and the
+    session's overwrite mode untouched.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None,
+                 fmt: str = "parquet"):
+        self.spark = spark
+        self.database = database
+        self.fmt = fmt
+        where = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+
+    def table(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+
+    def replace_partitions(self, df: DataFrame, name: str, partition_col: str = "etl_date",
+                           values: list[str] | None = None) -> None:
+        """Replace the partitions present in ``df`` (or the given ``values``)."""
+        if not self.exists(name):
+            df.write.format(self.fmt).partitionBy(partition_col).saveAsTable(self.table(name))
+            return
+        columns = [c for c in self.spark.table(self.table(name)).columns if c != partition_col]
+        if values is None:
+            # One value per load date the batch carries: a handful at most.
+            values = [r[0] for r in df.select(partition_col).distinct().collect()]
+        view = f"cardiomart_batch_{uuid.uuid4().hex}"
+        df.createOrReplaceTempView(view)
+        try:
+            select = ", ".join(f"`{c}`" for c in columns)
+            for value in values:
+                self.spark.sql(
+                    f"INSERT OVERWRITE TABLE {self.table(name)} PARTITION (`{partition_col}` = '{value}') "
+                    f"SELECT {select} FROM `{view}` WHERE `{partition_col}` = '{value}'"
+                )
+        finally:
+            self.spark.catalog.dropTempView(view)
+
+    def append(self, df: DataFrame, name: str, partition_col: str | None = None) -> None:
+        writer = df.write.mode("append").format(self.fmt)
+        if partition_col:
+            writer = writer.partitionBy(partition_col)
+        writer.saveAsTable(self.table(name))
+
+    def overwrite(self, df: DataFrame, name: str) -> None:
+        df.write.mode("overwrite").format(self.fmt).saveAsTable(self.table(name))
+
+    def read(self, name: str, schema: T.StructType, etl_date: str | None = None,
+             partition_col: str = "etl_date") -> DataFrame:
+        df = self.spark.read.table(self.table(name))
+        if etl_date is not None:
+            df = df.where(F.col(partition_col) == F.lit(etl_date))
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 class JdbcStore:
     """Append and read tables of a database over JDBC.
 
