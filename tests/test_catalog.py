@@ -17,7 +17,7 @@ def test_daily_run_in_catalog_matches_paths(spark, small_dir):
     a = {r.table_name: r.rows for r in jobs.daily_warehouse_run(in_catalog).collect()}
     b = {r.table_name: r.rows for r in jobs.daily_warehouse_run(on_paths).collect()}
     assert a == b
-    assert spark.catalog.tableExists("ads_bmi_analysis", f"{prefix}_ads")
+    assert spark.catalog.tableExists(f"{prefix}_ads.ads_bmi_analysis")
     # Rerun and a second date: only the run's own partition is replaced.
     assert {r.table_name: r.rows for r in jobs.daily_warehouse_run(in_catalog).collect()} == a
     later = RunContext(spark, small_dir, in_catalog.root, run_ts="2024-03-02 08:30:00", catalog=prefix)

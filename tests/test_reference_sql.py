@@ -27,3 +27,24 @@ def test_every_sql_has_an_analysis():
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference(spark, small_dir, con, name):
     assert_same(getattr(queries, name)(spark, small_dir), con, getattr(reference_sql, name.upper()))
+
+
+# Analyses where repeated rows and an id with about a hundred variants change the
+# result's shape (products, dedup, label sets): checked on the odd tables too.
+ODD_NAMES = [
+    "overall_health_score", "profile_metrics_join", "disease_cohort", "sorted_cohort",
+    "cohort_report", "cohort_report_corrected", "distribution_by_hypertension",
+    "duplicate_source_rows", "conflicting_source_ids", "source_quality_profile",
+    "quarantine_invalid_records", "build_dwd", "merge_exam_feed_current",
+    "stream_late_row_quarantine", "stream_cohort_distribution", "prevalence_by_risk_factor",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
+@pytest.mark.parametrize("name", ODD_NAMES)
+def test_matches_reference_on_odd_tables(spark, odd_dir, odd_con, name):
+    assert_same(getattr(queries, name)(spark, odd_dir), odd_con, getattr(reference_sql, name.upper()))
