@@ -65,3 +65,27 @@ def pressure_quantiles(pressure_mart: DataFrame) -> DataFrame:
         F.col("_hi")[0].alias("hi_p50"), F.col("_hi")[1].alias("hi_p90"),
         F.col("_lo")[0].alias("lo_p50"), F.col("_lo")[1].alias("lo_p90"),
     )
+
+
+def arrival_lag_profile(feed: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: event counts by lateness class and approximate lag percentiles.
+
+    Redeliveries count once. ``lag_p50``/``lag_p90``/``lag_p99`` are seconds
+    from examination to arrival over events with an exam time, from a
+    percentile sketch (rank error at most 1/10,000 of the day's events).
+    """
+    events = feed.dropDuplicates(["event_id"])
+    lag = F.expr("(unix_micros(received_at) - unix_micros(exam_time)) div 1000000")
+    rows = events.select(rules.utc_day("received_at").alias("day"), "exam_time", "received_at",
+                         lag.alias("lag"))
+    agg = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(F.col("exam_time").isNull(), 1)).alias("no_exam_time"),
+        F.count(F.when(F.col("exam_time") > F.col("received_at"), 1)).alias("future_exam_time"),
+        F.count(F.when(F.col("lag") > 86_400, 1)).alias("late"),
+        F.percentile_approx(F.col("lag").cast("double"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("_q"),
+    )
+    return agg.select(
+        "day", "events", "no_exam_time", "future_exam_time", "late",
+        F.col("_q")[0].alias("lag_p50"), F.col("_q")[1].alias("lag_p90"), F.col("_q")[2].alias("lag_p99"),
+    )

@@ -229,3 +229,17 @@ def combined_prevalence(labelled: DataFrame) -> DataFrame:
     total = F.sum("records").over(Window.partitionBy())
     return grouped.select(*keys, "records", "with_cardio", "known", _rate(),
                           (F.col("records") / total).alias("share"))
+
+
+def prevalence_by_age_band(records: DataFrame, width: int = 10) -> DataFrame:
+    """Prevalence and population share per age band of ``width`` years (lower bound).
+
+    ``records`` carry age in years; a record with no age falls in a NULL band.
+    """
+    band = (F.floor(F.col("age") / F.lit(width)) * F.lit(width)).cast("int")
+    grouped = records.groupBy(band.alias("age_band")).agg(*_prevalence_aggs())
+    total = F.sum("records").over(Window.partitionBy())
+    return grouped.select(
+        "age_band", (F.col("age_band") + F.lit(width - 1)).alias("age_band_last"),
+        "records", "with_cardio", "known", _rate(), (F.col("records") / total).alias("share"),
+    )

@@ -259,6 +259,11 @@ def combined_risk_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.combined_prevalence(reports.label_records(records))
 
 
+def prevalence_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disease prevalence per ten-year age band over the distinct landed records."""
+    return reports.prevalence_by_age_band(warehouse.distinct_rows(_landed(spark, data_dir)))
+
+
 # Source quality.
 
 def source_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,6 +292,11 @@ def approx_pressure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.pressure_quantiles(_marts(spark, data_dir)["ads_hypertension_risk"])
 
 
+def feed_arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: late, undated and future-dated events, and lag percentiles."""
+    return approx.arrival_lag_profile(readers.read_source(spark, data_dir, "exam_feed"))
+
+
 # Models.
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

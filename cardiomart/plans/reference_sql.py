@@ -289,6 +289,12 @@ SELECT bmi_category, lifestyle_score_label, smoking_drinking_risk, records, with
 FROM (SELECT bmi_category, lifestyle_score_label, smoking_drinking_risk, {_PREV_AGGS}
       FROM lab GROUP BY 1, 2, 3)"""
 
+PREVALENCE_BY_AGE_BAND = f"""WITH {_LANDED}, recs AS (SELECT DISTINCT * FROM landed)
+SELECT age_band, age_band + 9 AS age_band_last, records, with_cardio, known,
+       CASE WHEN known > 0 THEN with_cardio / known END AS cardio_rate,
+       records / (SELECT count(*) FROM recs) AS share
+FROM (SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, {_PREV_AGGS} FROM recs GROUP BY 1)"""
+
 # Source quality.
 
 SOURCE_QUALITY_PROFILE = " UNION ALL ".join(

@@ -59,3 +59,26 @@ def test_quarantine_and_valid_partition_the_source(spark, odd_dir):
     rejected = queries.quarantine_invalid_records(spark, odd_dir).drop("reason")
     assert valid.count() + rejected.count() == source.count()
     assert valid.unionByName(rejected).exceptAll(source).count() == 0
+
+
+def test_arrival_lag_profile(spark, medium_dir):
+    from helpers import duck
+
+    con = duck(medium_dir)
+    exact = {
+        r[0]: r[1:] for r in con.execute(
+            "SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(*), "
+            "count(*) FILTER (WHERE exam_time IS NULL), count(*) FILTER (WHERE exam_time > received_at), "
+            "count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(exam_time) > 86400000000), "
+            "list(CASE WHEN exam_time IS NOT NULL THEN "
+            "(epoch_us(received_at) - epoch_us(exam_time)) // 1000000 END) "
+            "FROM (SELECT DISTINCT * FROM exam_feed) GROUP BY 1").fetchall()
+    }
+    got = queries.feed_arrival_lag_profile(spark, medium_dir).collect()
+    assert {r.day for r in got} == set(exact)
+    for r in got:
+        events, no_exam, future, late, lags = exact[r.day]
+        assert (r.events, r.no_exam_time, r.future_exam_time, r.late) == (events, no_exam, future, late)
+        lags = [float(x) for x in lags if x is not None]
+        for q, v in ((0.5, r.lag_p50), (0.9, r.lag_p90), (0.99, r.lag_p99)):
+            assert _rank_ok(lags, q, v)
