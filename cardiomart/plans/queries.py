@@ -11,7 +11,6 @@ the default run timestamp 2024-03-01 08:30:00, so the load date is
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +26,6 @@ from cardiomart.plans.context import (
     load_date,
 )
 from cardiomart.sources import readers
-from cardiomart.sources.store import run_concurrently
 from cardiomart.streaming import feed as fd
 from cardiomart.streaming import jobs as sj
 from cardiomart.streaming.current import CurrentStateTable
@@ -53,23 +51,17 @@ def _marts(spark: SparkSession, data_dir: str, corrected: bool = False) -> dict[
     return marts.build_marts(d["dim_user_info"], d["dim_health_metrics"], d["dim_lifestyle"], corrected)
 
 
-def _store_marts(spark: SparkSession, data_dir: str, write, corrected: bool = False) -> None:
-    """Write all six marts with ``write(df, name)``, computing each detail table once.
+def _warehouse_run(spark: SparkSession, data_dir: str, label: str, corrected: bool = False) -> RunContext:
+    """Land the default run, store its detail tables and its marts; return the run's context.
 
-    The three detail tables feed two or three marts each, so they are
-    persisted (memory, spilling to disk) for the duration of the concurrent
-    writes and released afterwards.
+    Each layer is a written table in the run's folder, so later steps read
+    stored partitions instead of recomputing (or caching) the layers below.
     """
-    d = _details(spark, data_dir)
-    dims = [d["dim_user_info"].persist(StorageLevel.MEMORY_AND_DISK),
-            d["dim_health_metrics"].persist(StorageLevel.MEMORY_AND_DISK),
-            d["dim_lifestyle"].persist(StorageLevel.MEMORY_AND_DISK)]
-    try:
-        built = marts.build_marts(*dims, corrected)
-        run_concurrently([(lambda n=n, df=df: write(df, n)) for n, df in built.items()])
-    finally:
-        for dim in dims:
-            dim.unpersist()
+    ctx = _ctx(spark, data_dir, label)
+    jobs.load_ods(ctx, "cardio_data")
+    jobs.build_dwd(ctx)
+    jobs.build_marts(ctx, corrected=corrected)
+    return ctx
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,17 +168,12 @@ def profile_metrics_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = _ctx(spark, data_dir, "build_marts")
-    jobs.load_ods(ctx, "cardio_data")
-    jobs.build_dwd(ctx)
-    return marts.marts_long_form(jobs.build_marts(ctx))
+    ctx = _warehouse_run(spark, data_dir, "build_marts")
+    return marts.marts_long_form({name: jobs.read_mart(ctx, name) for name in S.MART_NAMES})
 
 
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = _ctx(spark, data_dir, "export_marts")
-    jobs.load_ods(ctx, "cardio_data")
-    jobs.build_dwd(ctx)
-    jobs.build_marts(ctx)
+    ctx = _warehouse_run(spark, data_dir, "export_marts")
     return marts.marts_long_form(jobs.export_marts(ctx))
 
 
@@ -235,8 +222,8 @@ def distribution_by_hypertension(spark: SparkSession, data_dir: str) -> DataFram
 
 def _report(spark: SparkSession, data_dir: str, corrected: bool) -> DataFrame:
     label = "cohort_report_corrected" if corrected else "cohort_report"
-    ctx = _ctx(spark, data_dir, label)
-    _store_marts(spark, data_dir, ctx.serving.append, corrected)
+    ctx = _warehouse_run(spark, data_dir, label, corrected)
+    jobs.export_marts(ctx)
     return jobs.cohort_report(ctx)
 
 
@@ -349,8 +336,7 @@ def score_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = _ctx(spark, data_dir, "train_and_score")
-    _store_marts(spark, data_dir, ctx.ads.replace_partitions)
+    ctx = _warehouse_run(spark, data_dir, "train_and_score")
     requests = readers.read_source(spark, data_dir, "score_requests")
     return jobs.train_and_score(ctx, requests)
 
@@ -461,4 +447,4 @@ def stream_cohort_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.distribution()
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "T", "S", "fd", "sj", "CurrentStateTable", "RunContext", "load_date", "approx", "cleaning", "marts", "ml", "quality", "reports", "warehouse", "jobs", "readers", "DEFAULT_RUN_TS", "DEFAULT_USER", "WIDE_DATE_PATTERN", "annotations", "StorageLevel", "run_concurrently"}]
+__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "T", "S", "fd", "sj", "CurrentStateTable", "RunContext", "load_date", "approx", "cleaning", "marts", "ml", "quality", "reports", "warehouse", "jobs", "readers", "DEFAULT_RUN_TS", "DEFAULT_USER", "WIDE_DATE_PATTERN", "annotations"}]
