@@ -163,10 +163,14 @@ def with_position(df: DataFrame, order: list[Column], checkpoint: bool = True) -
 
 
 def sorted_cohort(cohort: DataFrame) -> DataFrame:
-    """The cohort in ascending id (then label) order with a 1-based position."""
+    """The cohort in ascending id (then label) order with a 1-based position.
+
+    The result is already laid out in position order (range partitions in
+    order, each sorted), so no second sort is needed.
+    """
     order = [F.col(c).asc() for c in COHORT_COLUMNS if c != "cardio"]
     out = with_position(cohort, order)
-    return out.select("position", *COHORT_COLUMNS).orderBy("position")
+    return out.select("position", *COHORT_COLUMNS)
 
 
 def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:

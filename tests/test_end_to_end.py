@@ -121,3 +121,10 @@ def test_appends_are_not_idempotent(spark, tiny_dir):
     once = jobs.split_source(ctx).count()
     twice = jobs.split_source(ctx).count()
     assert twice == 2 * once
+
+
+def test_sorted_cohort_comes_out_in_position_order(spark, small_dir):
+    rows = queries.sorted_cohort(spark, small_dir).collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(r.id, r.diabetes_risk, r.lifestyle_score_label, r.bmi_category) for r in rows]
+    assert keys == sorted(keys, key=lambda k: (k[0], *(x.encode("utf-8") for x in k[1:])))
