@@ -5,7 +5,7 @@ for byte, including the full-width parentheses U+FF08 and U+FF09 of the two
 medium smoking-and-drinking classes.
 
 None of these labels is clinical guidance: the default rules keep several
-known defects of the original warehouse (see ``rules``).
+known defects of the established mart definitions (see ``rules``).
 """
 
 from __future__ import annotations

@@ -4,7 +4,8 @@ Every rule is a plain ``when`` chain over built-in functions, so it stays
 inside whole-stage code generation and Catalyst can fold, prune and push it.
 A rule takes Columns (or column names) and returns a Column.
 
-Default mode reproduces the original warehouse's rules, defects included:
+Default mode computes the established mart rules exactly, defects included, so
+its results stay comparable with marts already in use:
 
 * the BMI bands leave gaps between 24.9 and 25 and between 29.9 and 30, which
   fall to "obese", as does a missing BMI;
