@@ -157,8 +157,8 @@ def overall_points(
 ) -> Column:
     """Ten points each for a normal BMI, normal pressure and normal glucose; never NULL.
 
-    Default mode computes the BMI with height in centimetres, as the original
-    warehouse did, so that test practically never passes and the maximum is 20.
+    Default mode computes the BMI with height in centimetres, as the
+    established rule does, so that test practically never passes and the maximum is 20.
     """
     h, w = _c(height), _c(weight).cast("double")
     if corrected:

@@ -95,7 +95,7 @@ def fill_defaults(df: DataFrame) -> DataFrame:
 def derive_bmi(df: DataFrame, corrected: bool = False) -> DataFrame:
     """Add an unrounded ``bmi`` (double) to cleaned CSV records.
 
-    Default mode keeps the original formula, weight / (h / 100) * (h / 100),
+    Default mode keeps the established formula, weight / (h / 100) * (h / 100),
     which is the weight itself up to rounding; corrected mode divides by the
     square. Either way a zero height gives NULL.
     """

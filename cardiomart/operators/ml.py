@@ -46,7 +46,7 @@ def feature_table(marts: dict[str, DataFrame]) -> DataFrame:
 def encode_labels(features: DataFrame, corrected: bool = False) -> DataFrame:
     """Label columns to fixed codes, and every model column to double.
 
-    Default mode keeps the original encoding, in which the smoking-only class
+    Default mode keeps the established encoding, in which the smoking-only class
     shares code 4 with unknown; corrected mode gives it the medium code 1.
     """
     smoking = L.SMOKING_CODES_CORRECTED if corrected else L.SMOKING_CODES
