@@ -81,3 +81,15 @@ def read_catalog_table(spark: SparkSession, name: str, etl_date: str | None = No
     if etl_date is not None:
         df = df.where(F.col("etl_date") == etl_date)
     return df
+
+
+def query_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run Spark SQL over DataFrames named as temporary views.
+
+    Each keyword names a view (``query_views(spark, "SELECT ... FROM marts", marts=df)``).
+    The views stay registered in the session so the returned (lazy) result
+    can still be evaluated; later calls with the same names replace them.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)

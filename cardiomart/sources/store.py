@@ -41,6 +41,31 @@ def run_concurrently(actions: list[Callable[[], object]], max_workers: int = 8)
         return [f.result() for f in futures]
 
 
+def overwrite_catalog_partitions(df: DataFrame, table: str, partition_col: str = "etl_date",
+                                 values: list[str] | None = None) -> None:
+    """Replace the given partitions of an existing catalog table, one static INSERT OVERWRITE each.
+
+    Other partitions and the session's partition-overwrite mode are left
+    untouched. Without ``values`` the distinct partition values of ``df`` are
+    collected first (one per load date the batch carries).
+    """
+    spark = df.sparkSession
+    columns = [c for c in spark.table(table).columns if c != partition_col]
+    if values is None:
+        values = [r[0] for r in df.select(partition_col).distinct().collect()]
+    view = f"cardiomart_batch_{uuid.uuid4().hex}"
+    df.createOrReplaceTempView(view)
+    try:
+        select = ", ".join(f"`{c}`" for c in columns)
+        for value in values:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_col}` = '{value}') "
+                f"SELECT {select} FROM `{view}` WHERE `{partition_col}` = '{value}'"
+            )
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -123,21 +148,7 @@ class CatalogStore:
         if not self.exists(name):
             df.write.format(self.fmt).partitionBy(partition_col).saveAsTable(self.table(name))
             return
-        columns = [c for c in self.spark.table(self.table(name)).columns if c != partition_col]
-        if values is None:
-            # One value per load date the batch carries: a handful at most.
-            values = [r[0] for r in df.select(partition_col).distinct().collect()]
-        view = f"cardiomart_batch_{uuid.uuid4().hex}"
-        df.createOrReplaceTempView(view)
-        try:
-            select = ", ".join(f"`{c}`" for c in columns)
-            for value in values:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {self.table(name)} PARTITION (`{partition_col}` = '{value}') "
-                    f"SELECT {select} FROM `{view}` WHERE `{partition_col}` = '{value}'"
-                )
-        finally:
-            self.spark.catalog.dropTempView(view)
+        overwrite_catalog_partitions(df, self.table(name), partition_col, values)
 
     def append(self, df: DataFrame, name: str, partition_col: str | None = None) -> None:
         writer = df.write.mode("append").format(self.fmt)
