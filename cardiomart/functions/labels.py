@@ -47,6 +47,13 @@ HEALTH_GOOD = "良好"
 HEALTH_FAIR = "中等"
 HEALTH_POOR = "差"
 
+# Every label each classification can produce, in a fixed order (bit i = i-th label).
+BMI_LABELS = [BMI_UNDERWEIGHT, BMI_NORMAL, BMI_OVERWEIGHT, BMI_OBESE, UNKNOWN]
+BP_LABELS = [BP_NORMAL, BP_PRE, BP_STAGE1, BP_STAGE2, UNKNOWN]
+GLUC_LABELS = [GLUC_NORMAL, GLUC_PRE, GLUC_DIABETES, UNKNOWN]
+HABIT_LABELS = [HABIT_LOW, HABIT_SMOKING, HABIT_DRINKING, HABIT_HIGH, UNKNOWN]
+LIFE_LABELS = [LIFE_VERY_HEALTHY, LIFE_HEALTHY, LIFE_AT_RISK, LIFE_UNHEALTHY]
+
 # Model codes of the three encoded label columns; any other label or NULL is 4.
 HYPERTENSION_CODES = {BP_NORMAL: 0, BP_PRE: 1, BP_STAGE1: 2, BP_STAGE2: 3}
 SMOKING_CODES = {HABIT_LOW: 0, HABIT_DRINKING: 1, HABIT_HIGH: 2}

@@ -147,6 +147,32 @@ def lifestyle_label(score: Column | str = "healthy_lifestyle_score") -> Column:
     )
 
 
+def overall_bmi_points(height: Column | str = "height", weight: Column | str = "weight",
+                       corrected: bool = False) -> Column:
+    """The overall score's BMI term: 10 for a normal BMI, else 0 (never NULL).
+
+    Default mode computes the BMI with height in centimetres, as the
+    established rule does, so that test practically never passes.
+    """
+    h, w = _c(height), _c(weight).cast("double")
+    if corrected:
+        b = bmi_value(w, h)
+        ok = (b >= 18.5) & (b < 25)
+    else:
+        b = F.try_divide(w, F.pow(h.cast("double"), F.lit(2)))
+        ok = (b >= 18.5) & (b <= 24.9)
+    return F.when(ok, 10).otherwise(0)
+
+
+def overall_metric_points(ap_hi: Column | str = "ap_hi", ap_lo: Column | str = "ap_lo",
+                          gluc: Column | str = "gluc") -> Column:
+    """The overall score's pressure and glucose terms: 10 each when normal (0, 10 or 20)."""
+    return (
+        F.when(_normal_pressure(_c(ap_hi), _c(ap_lo)), 10).otherwise(0)
+        + F.when(_c(gluc) == 1, 10).otherwise(0)
+    )
+
+
 def overall_points(
     height: Column | str = "height",
     weight: Column | str = "weight",
@@ -157,21 +183,10 @@ def overall_points(
 ) -> Column:
     """Ten points each for a normal BMI, normal pressure and normal glucose; never NULL.
 
-    Default mode computes the BMI with height in centimetres, as the
-    established rule does, so that test practically never passes and the maximum is 20.
+    Default mode's BMI term uses height in centimetres, so the maximum is
+    practically 20 (see ``overall_bmi_points``).
     """
-    h, w = _c(height), _c(weight).cast("double")
-    if corrected:
-        b = bmi_value(w, h)
-        bmi_ok = (b >= 18.5) & (b < 25)
-    else:
-        b = F.try_divide(w, F.pow(h.cast("double"), F.lit(2)))
-        bmi_ok = (b >= 18.5) & (b <= 24.9)
-    return (
-        F.when(bmi_ok, 10).otherwise(0)
-        + F.when(_normal_pressure(_c(ap_hi), _c(ap_lo)), 10).otherwise(0)
-        + F.when(_c(gluc) == 1, 10).otherwise(0)
-    ).cast("int")
+    return (overall_bmi_points(height, weight, corrected) + overall_metric_points(ap_hi, ap_lo, gluc)).cast("int")
 
 
 def health_label(score: Column | str = "overall_health_score") -> Column:

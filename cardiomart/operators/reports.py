@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardiomart.functions import labels as L
 from cardiomart.functions import rules
 
 # The cohort's label columns, the mart each comes from, in output order.
@@ -61,6 +62,100 @@ def disease_cohort(outcomes: DataFrame, marts: dict[str, DataFrame]) -> DataFram
     return joined.select(F.col("id"), F.col("cardio").cast("int"), *[c for c, _ in COHORT_LABELS])
 
 
+# The cohort straight from landed records, in one aggregation.
+
+def _bit_of(label: Column, domain: list[str]) -> Column:
+    """2**i for the i-th label of ``domain`` (a label outside it sets no bit)."""
+    chain = None
+    for i, text in enumerate(domain):
+        chain = F.when(label == text, 1 << i) if chain is None else chain.when(label == text, 1 << i)
+    return chain.otherwise(0)
+
+
+def _labels_of(mask: Column, domain: list) -> Column:
+    """The labels (or values) of ``domain`` whose bits are set in ``mask``, in domain order."""
+    values = F.array(*[F.lit(v) for v in domain])
+    return F.filter(values, lambda _, i: mask.bitwiseAND(F.pow(F.lit(2), i).cast("int")) != 0)
+
+
+_BMI_POINTS = [0, 10]
+_METRIC_POINTS = [0, 10, 20]
+
+
+def record_label_sets(landed: DataFrame, corrected: bool = False) -> DataFrame:
+    """Per id, the set of labels each mart gives its rows, as bitmasks, in one pass.
+
+    Every mart row derives from the landed rows of its id, so the labels an id
+    carries in a mart are the labels of its landed rows; duplicates do not
+    change a set. The overall mart pairs every person row with every metrics
+    row of the id, and its label depends only on the sum of the person's BMI
+    points and the metrics' pressure and glucose points, so its label set is
+    the label of every sum of one value from each of the two point sets.
+
+    The sets are ``bit_or`` aggregates of fixed-width masks: Spark combines them
+    map-side and shuffles one small row per id and task, however many rows a
+    single id has.
+    """
+    b = rules.bmi_value("weight", "height")
+    masks = {
+        "m_diabetes": _bit_of(rules.diabetes_label("gluc"), L.GLUC_LABELS),
+        "m_lifestyle": _bit_of(rules.lifestyle_label(rules.lifestyle_points()), L.LIFE_LABELS),
+        "m_bmi": _bit_of(rules.bmi_category(b, corrected), L.BMI_LABELS),
+        "m_habit": _bit_of(rules.smoking_drinking_class(), L.HABIT_LABELS),
+        "m_pressure": _bit_of(rules.hypertension_stage(corrected=corrected), L.BP_LABELS),
+        "m_bmi_points": _bit_of(rules.overall_bmi_points(corrected=corrected).cast("string"),
+                                [str(p) for p in _BMI_POINTS]),
+        "m_metric_points": _bit_of(rules.overall_metric_points().cast("string"),
+                                   [str(p) for p in _METRIC_POINTS]),
+    }
+    return landed.groupBy("id").agg(*[F.bit_or(m).alias(k) for k, m in masks.items()])
+
+
+def _health_labels(bmi_mask: Column, metric_mask: Column) -> Column:
+    pairs = F.transform(
+        _labels_of(bmi_mask, _BMI_POINTS),
+        lambda a: F.transform(_labels_of(metric_mask, _METRIC_POINTS), lambda m: rules.health_label(a + m)),
+    )
+    return F.array_distinct(F.flatten(pairs))
+
+
+def _diseased_ids(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("cardio") == 1).groupBy("id").agg(F.max("cardio").alias("cardio"))
+
+
+def disease_cohort_from_records(outcomes: DataFrame, landed: DataFrame, corrected: bool = False) -> DataFrame:
+    """The disease cohort computed from landed records instead of stored marts.
+
+    Gives exactly the rows of ``disease_cohort`` over the marts built from
+    ``landed``: one aggregation of the records, one join with the outcomes,
+    then each id's label sets are expanded into their combinations.
+    """
+    sets = record_label_sets(landed, corrected)
+    joined = _diseased_ids(outcomes).join(sets, "id", "inner").select(
+        "id", "cardio",
+        _labels_of(F.col("m_diabetes"), L.GLUC_LABELS).alias("diabetes_risk"),
+        _labels_of(F.col("m_lifestyle"), L.LIFE_LABELS).alias("lifestyle_score_label"),
+        _labels_of(F.col("m_bmi"), L.BMI_LABELS).alias("bmi_category"),
+        _labels_of(F.col("m_habit"), L.HABIT_LABELS).alias("smoking_drinking_risk"),
+        _health_labels(F.col("m_bmi_points"), F.col("m_metric_points")).alias("health_score_label"),
+    )
+    for label, _ in COHORT_LABELS:
+        joined = joined.withColumn(label, F.explode(label))
+    return joined.select(F.col("id"), F.col("cardio").cast("int"), *[c for c, _ in COHORT_LABELS])
+
+
+def hypertension_distribution_from_records(outcomes: DataFrame, landed: DataFrame,
+                                           corrected: bool = False) -> DataFrame:
+    """``hypertension_distribution`` of the cohort, from landed records in one aggregation."""
+    sets = record_label_sets(landed, corrected)
+    pairs = _diseased_ids(outcomes).join(sets, "id", "inner").select(
+        "id", F.explode(_labels_of(F.col("m_pressure"), L.BP_LABELS)).alias("hypertension_risk")
+    )
+    grouped = pairs.groupBy("hypertension_risk").agg(F.count("id").alias("count"))
+    total = F.sum("count").over(Window.partitionBy())
+    return grouped.select("hypertension_risk", "count", _share(F.col("count"), total).alias("percentage"))
+
+
 def cohort_size(cohort: DataFrame) -> DataFrame:
     """Number of cohort rows (0 for an empty cohort)."""
     return cohort.agg(F.count(F.lit(1)).cast("long").alias("cohort_size"))

@@ -69,7 +69,8 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cohort(spark: SparkSession, data_dir: str, corrected: bool = False) -> DataFrame:
-    return reports.disease_cohort(_outcomes(spark, data_dir), _marts(spark, data_dir, corrected))
+    """The disease cohort of the default run's marts, planned as one pass over the records."""
+    return reports.disease_cohort_from_records(_outcomes(spark, data_dir), _landed(spark, data_dir), corrected)
 
 
 def _stored_mart(spark: SparkSession, data_dir: str, name: str, corrected: bool = False) -> DataFrame:
@@ -215,9 +216,7 @@ distribution_combined = _distribution(
 
 
 def distribution_by_hypertension(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _marts(spark, data_dir)
-    cohort = reports.disease_cohort(_outcomes(spark, data_dir), m)
-    return reports.hypertension_distribution(cohort, m["ads_hypertension_risk"])
+    return reports.hypertension_distribution_from_records(_outcomes(spark, data_dir), _landed(spark, data_dir))
 
 
 def _report(spark: SparkSession, data_dir: str, corrected: bool) -> DataFrame:

@@ -48,3 +48,18 @@ def odd_con(odd_dir):
 @pytest.mark.parametrize("name", ODD_NAMES)
 def test_matches_reference_on_odd_tables(spark, odd_dir, odd_con, name):
     assert_same(getattr(queries, name)(spark, odd_dir), odd_con, getattr(reference_sql, name.upper()))
+
+
+@pytest.mark.parametrize("corrected", [False, True])
+def test_one_pass_cohort_equals_mart_cohort(spark, odd_dir, corrected):
+    from cardiomart.operators import reports
+
+    landed = queries._landed(spark, odd_dir)
+    outcomes = spark.read.parquet(f"{odd_dir}/cardio_results.parquet")
+    via_marts = reports.disease_cohort(outcomes, queries._marts(spark, odd_dir, corrected))
+    one_pass = reports.disease_cohort_from_records(outcomes, landed, corrected)
+    assert via_marts.exceptAll(one_pass).count() == 0 and one_pass.exceptAll(via_marts).count() == 0
+    pressure = queries._marts(spark, odd_dir, corrected)["ads_hypertension_risk"]
+    a = reports.hypertension_distribution(via_marts, pressure)
+    b = reports.hypertension_distribution_from_records(outcomes, landed, corrected)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
