@@ -53,6 +53,7 @@ BP_LABELS = [BP_NORMAL, BP_PRE, BP_STAGE1, BP_STAGE2, UNKNOWN]
 GLUC_LABELS = [GLUC_NORMAL, GLUC_PRE, GLUC_DIABETES, UNKNOWN]
 HABIT_LABELS = [HABIT_LOW, HABIT_SMOKING, HABIT_DRINKING, HABIT_HIGH, UNKNOWN]
 LIFE_LABELS = [LIFE_VERY_HEALTHY, LIFE_HEALTHY, LIFE_AT_RISK, LIFE_UNHEALTHY]
+HEALTH_LABELS = [HEALTH_EXCELLENT, HEALTH_GOOD, HEALTH_FAIR, HEALTH_POOR]
 
 # Model codes of the three encoded label columns; any other label or NULL is 4.
 HYPERTENSION_CODES = {BP_NORMAL: 0, BP_PRE: 1, BP_STAGE1: 2, BP_STAGE2: 3}

@@ -1,12 +1,11 @@
 """Cohort reports and prevalence tables.
 
-The cohort joins outcomes to the marts on ``id``. Every mart is first reduced
-to the set of its labels per id (``collect_set`` over a domain of at most five
-labels, so the set is bounded whatever the id's row count). That one shuffle
-leaves each side hash-partitioned on ``id``, so the five joins run as
-sort-merge joins with no further exchange, and a hot id carries at most a few
-labels into the join instead of all of its rows. Exploding the sets after the
-joins yields exactly the distinct label combinations the cohort defines, so
+The cohort keeps, per diseased id, every combination of the labels the marts
+give it. Instead of joining marts to each other, each id's label set per mart
+is computed as a bitmask (a domain of at most five labels, so one small
+integer) with ``bit_or``, which Spark combines map-side: a hot id shrinks to
+one row per task before the single shuffle. One join with the outcomes
+follows, and expanding the sets yields exactly the distinct combinations, so
 no final deduplication is needed.
 
 Shares of a total are computed from the grouped result (a few dozen rows at
@@ -41,8 +40,51 @@ REPORT_KEYS = {
 }
 
 
-def _label_sets(df: DataFrame, label: str) -> DataFrame:
-    return df.groupBy("id").agg(F.collect_set(label).alias(label))
+# Each cohort column, the stored mart it comes from, and every label that mart can hold.
+MART_LABEL_SETS = [
+    ("diabetes_risk", "ads_diabetes_risk", L.GLUC_LABELS),
+    ("lifestyle_score_label", "ads_health_risk_analysis", L.LIFE_LABELS),
+    ("bmi_category", "ads_bmi_analysis", L.BMI_LABELS),
+    ("smoking_drinking_risk", "ads_smoking_drinking_risk", L.HABIT_LABELS),
+    ("health_score_label", "ads_overall_health_score", L.HEALTH_LABELS),
+    ("hypertension_risk", "ads_hypertension_risk", L.BP_LABELS),
+]
+
+
+def _strict_bit_of(label: Column, domain: list[str]) -> Column:
+    """2**i for the i-th label of ``domain``; NULL gets the bit after them.
+
+    A label outside the domain stops the query with an error rather than
+    being dropped from the result.
+    """
+    chain = F.when(label.isNull(), 1 << len(domain))
+    for i, text in enumerate(domain):
+        chain = chain.when(label == text, 1 << i)
+    return chain.otherwise(F.raise_error(F.concat(F.lit("unexpected mart label: "), label)))
+
+
+def mart_label_sets(marts: dict[str, DataFrame]) -> DataFrame:
+    """Per id, the set of labels each stored mart holds for it, as bitmasks.
+
+    The six marts are projected to (id, one mask column each), unioned and
+    aggregated once with ``bit_or``: one shuffle for all marts, combined
+    map-side, instead of one aggregate and one join per mart. An id occurs in
+    a mart exactly when that mart's mask is non-zero.
+    """
+    names = [f"m_{col}" for col, _, _ in MART_LABEL_SETS]
+    parts = []
+    for i, (col, mart, domain) in enumerate(MART_LABEL_SETS):
+        cols = [F.lit(0).alias(n) for n in names]
+        cols[i] = _strict_bit_of(F.col(col), domain).alias(names[i])
+        parts.append(marts[mart].select("id", *cols))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    sets = union.groupBy("id").agg(*[F.bit_or(n).alias(n) for n in names])
+    present = None
+    for n in names:
+        present = (F.col(n) != 0) if present is None else present & (F.col(n) != 0)
+    return sets.where(present)
 
 
 def disease_cohort(outcomes: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
@@ -50,18 +92,28 @@ def disease_cohort(outcomes: DataFrame, marts: dict[str, DataFrame]) -> DataFram
 
     Equal to joining outcome rows with ``cardio = 1`` to the diabetes,
     lifestyle, BMI, habit and overall marts on id, keeping ids that also occur
-    in the pressure mart, and removing whole-row duplicates.
+    in the pressure mart, and removing whole-row duplicates: each id's label
+    sets are expanded into all their combinations, which are distinct by
+    construction.
     """
-    joined = outcomes.where(F.col("cardio") == 1).groupBy("id").agg(F.max("cardio").alias("cardio"))
-    for label, mart in COHORT_LABELS:
-        joined = joined.join(_label_sets(marts[mart], label), "id", "inner")
-    pressure_ids = marts["ads_hypertension_risk"].select("id").distinct()
-    joined = joined.join(pressure_ids, "id", "left_semi")
+    joined = _diseased_ids(outcomes).join(mart_label_sets(marts), "id", "inner").select(
+        "id", "cardio",
+        *[_labels_of(F.col(f"m_{col}"), domain + [None]).alias(col)
+          for col, _, domain in MART_LABEL_SETS if col != "hypertension_risk"],
+    )
     for label, _ in COHORT_LABELS:
         joined = joined.withColumn(label, F.explode(label))
     return joined.select(F.col("id"), F.col("cardio").cast("int"), *[c for c, _ in COHORT_LABELS])
 
 
+def hypertension_distribution_from_marts(outcomes: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
+    """Share of cohort people per pressure stage, over distinct (id, stage) pairs of stored marts."""
+    pairs = _diseased_ids(outcomes).join(mart_label_sets(marts), "id", "inner").select(
+        "id", F.explode(_labels_of(F.col("m_hypertension_risk"), L.BP_LABELS + [None])).alias("hypertension_risk")
+    )
+    return _pair_shares(pairs)
+
+
 # The cohort straight from landed records, in one aggregation.
 
 def _bit_of(label: Column, domain: list[str]) -> Column:
@@ -151,9 +203,7 @@ def hypertension_distribution_from_records(outcomes: DataFrame, landed: DataFram
     pairs = _diseased_ids(outcomes).join(sets, "id", "inner").select(
         "id", F.explode(_labels_of(F.col("m_pressure"), L.BP_LABELS)).alias("hypertension_risk")
     )
-    grouped = pairs.groupBy("hypertension_risk").agg(F.count("id").alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
-    return grouped.select("hypertension_risk", "count", _share(F.col("count"), total).alias("percentage"))
+    return _pair_shares(pairs)
 
 
 def cohort_size(cohort: DataFrame) -> DataFrame:
@@ -221,12 +271,7 @@ def cohort_summary(cohort: DataFrame) -> DataFrame:
     return shaped
 
 
-def hypertension_distribution(cohort: DataFrame, pressure_mart: DataFrame) -> DataFrame:
-    """Share of cohort people in each pressure stage, over distinct (id, stage) pairs."""
-    pairs = (
-        pressure_mart.select("id", "hypertension_risk").distinct()
-        .join(cohort.select("id"), "id", "left_semi")
-    )
+def _pair_shares(pairs: DataFrame) -> DataFrame:
     grouped = pairs.groupBy("hypertension_risk").agg(F.count("id").alias("count"))
     total = F.sum("count").over(Window.partitionBy())
     return grouped.select("hypertension_risk", "count", _share(F.col("count"), total).alias("percentage"))

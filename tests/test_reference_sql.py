@@ -59,7 +59,6 @@ def test_one_pass_cohort_equals_mart_cohort(spark, odd_dir, corrected):
     via_marts = reports.disease_cohort(outcomes, queries._marts(spark, odd_dir, corrected))
     one_pass = reports.disease_cohort_from_records(outcomes, landed, corrected)
     assert via_marts.exceptAll(one_pass).count() == 0 and one_pass.exceptAll(via_marts).count() == 0
-    pressure = queries._marts(spark, odd_dir, corrected)["ads_hypertension_risk"]
-    a = reports.hypertension_distribution(via_marts, pressure)
+    a = reports.hypertension_distribution_from_marts(outcomes, queries._marts(spark, odd_dir, corrected))
     b = reports.hypertension_distribution_from_records(outcomes, landed, corrected)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
