@@ -446,4 +446,70 @@ def stream_cohort_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.distribution()
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "T", "S", "fd", "sj", "CurrentStateTable", "RunContext", "load_date", "approx", "cleaning", "marts", "ml", "quality", "reports", "warehouse", "jobs", "readers", "DEFAULT_RUN_TS", "DEFAULT_USER", "WIDE_DATE_PATTERN", "annotations"}]
+__all__ = [
+    "valid_records",
+    "quarantine_invalid_records",
+    "load_ods_cardio_data",
+    "load_ods_user_info",
+    "load_ods_health_metrics",
+    "load_ods_lifestyle",
+    "load_ods_cardio_results",
+    "split_source_tables",
+    "build_dwd",
+    "preview_rows",
+    "bmi_analysis",
+    "hypertension_risk",
+    "diabetes_risk",
+    "smoking_drinking_risk",
+    "lifestyle_score",
+    "overall_health_score",
+    "bmi_analysis_corrected",
+    "hypertension_risk_corrected",
+    "overall_health_score_corrected",
+    "profile_metrics_join",
+    "build_marts",
+    "export_marts",
+    "daily_warehouse_run",
+    "disease_cohort",
+    "sorted_cohort",
+    "cohort_size",
+    "distribution_by_lifestyle",
+    "distribution_by_smoking_drinking",
+    "distribution_by_bmi",
+    "distribution_by_health_score",
+    "distribution_by_diabetes",
+    "distribution_combined",
+    "distribution_by_hypertension",
+    "cohort_report",
+    "cohort_report_corrected",
+    "prevalence_by_risk_factor",
+    "combined_risk_prevalence",
+    "prevalence_by_age_band",
+    "source_quality_profile",
+    "duplicate_source_rows",
+    "conflicting_source_ids",
+    "approx_distinct_persons",
+    "approx_bmi_quantiles",
+    "approx_pressure_quantiles",
+    "feed_arrival_lag_profile",
+    "feature_table",
+    "encode_labels",
+    "encode_labels_corrected",
+    "assemble_features",
+    "logistic_fit",
+    "logistic_predict",
+    "classification_accuracy",
+    "score_new_records",
+    "train_and_score",
+    "index_labels",
+    "random_forest_health_score",
+    "clean_csv_file",
+    "stream_ingest_exam_feed",
+    "stream_dedup_exam_feed",
+    "stream_late_row_quarantine",
+    "stream_exam_risk_labels",
+    "stream_bmi_category_counts",
+    "merge_exam_feed_current",
+    "stream_upsert_current_records",
+    "stream_cohort_distribution",
+]

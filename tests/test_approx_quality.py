@@ -82,3 +82,16 @@ def test_arrival_lag_profile(spark, medium_dir):
         lags = [float(x) for x in lags if x is not None]
         for q, v in ((0.5, r.lag_p50), (0.9, r.lag_p90), (0.99, r.lag_p99)):
             assert _rank_ok(lags, q, v)
+
+
+def test_sketched_profile_close_to_exact(spark, medium_dir):
+    from cardiomart.operators import quality
+
+    source = spark.read.parquet(f"{medium_dir}/cardio_data.parquet")
+    exact = {r.column_name: r for r in quality.column_profile(source).collect()}
+    sketched = {r.column_name: r for r in quality.column_profile(source, exact_distinct=False).collect()}
+    assert set(exact) == set(sketched)
+    for name, e in exact.items():
+        s = sketched[name]
+        assert (s.non_null, s.nulls, s.min_value, s.max_value) == (e.non_null, e.nulls, e.min_value, e.max_value)
+        assert abs(s.distinct_values - e.distinct_values) <= max(1, 0.05 * e.distinct_values)
