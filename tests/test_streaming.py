@@ -150,3 +150,20 @@ def test_replayed_cohort_batch_is_skipped(spark, feed_dirs):
     first = sorted(tuple(r) for r in counts.latest().collect())
     table.merge(events, on_change=lambda old, new: counts.apply(old, new, 0))
     assert sorted(tuple(r) for r in counts.latest().collect()) == first
+
+
+def test_arrival_dates_ignore_the_session_time_zone(spark, small_dir):
+    from cardiomart.plans import queries
+
+    def dates():
+        ingest = queries.stream_ingest_exam_feed(spark, small_dir).groupBy("etl_date").count().collect()
+        days = queries.approx_distinct_persons(spark, small_dir).select("day", "events").collect()
+        return sorted(tuple(r) for r in ingest), sorted(tuple(r) for r in days)
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = dates()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert dates() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
