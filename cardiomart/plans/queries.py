@@ -11,6 +11,8 @@ the default run timestamp 2024-03-01 08:30:00, so the load date is
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +26,9 @@ from cardiomart.plans.context import (
     WIDE_DATE_PATTERN,
     RunContext,
     load_date,
+    new_run_root,
 )
-from cardiomart.sources import readers
+from cardiomart.sources import readers, sinks
 from cardiomart.streaming import feed as fd
 from cardiomart.streaming import jobs as sj
 from cardiomart.streaming.current import CurrentStateTable
@@ -446,7 +449,120 @@ def stream_cohort_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.distribution()
 
 
+# Single operators over the whole source tables.
+
+def _source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readers.read_source(spark, data_dir, "cardio_data")
+
+
+def age_in_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source record with its age converted from days to whole years."""
+    return cleaning.age_in_years(_source(spark, data_dir))
+
+
+def stamp_etl_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source record stamped with the default run's load date."""
+    return cleaning.stamp_etl_date(_source(spark, data_dir), load_date(DEFAULT_RUN_TS, WIDE_DATE_PATTERN))
+
+
+def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source record with the default run's audit user and time columns."""
+    return warehouse.with_audit(_source(spark, data_dir), DEFAULT_USER, DEFAULT_RUN_TS)
+
+
+def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source without whole-row duplicates (differing rows of one id all stay)."""
+    return warehouse.distinct_rows(_source(spark, data_dir))
+
+
+def split_user_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.split_user_info(_source(spark, data_dir))
+
+
+def split_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.split_health_metrics(_source(spark, data_dir))
+
+
+def split_lifestyle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.split_lifestyle(_source(spark, data_dir))
+
+
+def split_cardio_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.split_cardio_results(_source(spark, data_dir))
+
+
+def dim_user_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _details(spark, data_dir)["dim_user_info"]
+
+
+def dim_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _details(spark, data_dir)["dim_health_metrics"]
+
+
+def dim_lifestyle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _details(spark, data_dir)["dim_lifestyle"]
+
+
+def fact_cardio_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _details(spark, data_dir)["fact_cardio_results"]
+
+
+def partitioned_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the default run's landed records to a table partitioned by load date; read it back."""
+    ctx = _ctx(spark, data_dir, "partitioned_append")
+    sinks.write_partitioned(_landed(spark, data_dir), ctx.path("ods", "cardio_data"))
+    return ctx.ods.read("cardio_data", S.ODS_SCHEMAS["cardio_data"], load_date())
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the default run into a catalog table and scan its load-date partition back."""
+    ctx = RunContext(spark, data_dir, new_run_root(spark, "table_scan"),
+                     catalog=f"cardiomart_{uuid.uuid4().hex[:8]}")
+    jobs.load_ods(ctx, "cardio_data")
+    return readers.read_catalog_table(spark, f"{ctx.catalog}_ods.cardio_data", load_date())
+
+
+DISEASE_COHORT_SQL = """
+SELECT DISTINCT r.id, r.cardio, d.diabetes_risk, l.lifestyle_score_label, b.bmi_category,
+       s.smoking_drinking_risk, o.health_score_label
+FROM cardio_results r
+JOIN diabetes_mart d ON r.id = d.id
+JOIN lifestyle_mart l ON r.id = l.id
+JOIN bmi_mart b ON r.id = b.id
+JOIN habit_mart s ON r.id = s.id
+JOIN overall_mart o ON r.id = o.id
+WHERE r.cardio = 1 AND r.id IN (SELECT id FROM pressure_mart)
+"""
+
+
+def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The disease cohort written as Spark SQL over the marts registered as views."""
+    m = _marts(spark, data_dir)
+    return readers.query_views(
+        spark, DISEASE_COHORT_SQL,
+        cardio_results=_outcomes(spark, data_dir),
+        diabetes_mart=m["ads_diabetes_risk"], lifestyle_mart=m["ads_health_risk_analysis"],
+        bmi_mart=m["ads_bmi_analysis"], habit_mart=m["ads_smoking_drinking_risk"],
+        overall_mart=m["ads_overall_health_score"], pressure_mart=m["ads_hypertension_risk"],
+    )
+
+
 __all__ = [
+    "age_in_years",
+    "stamp_etl_date",
+    "audit_columns",
+    "distinct_rows",
+    "split_user_info",
+    "split_health_metrics",
+    "split_lifestyle",
+    "split_cardio_results",
+    "dim_user_info",
+    "dim_health_metrics",
+    "dim_lifestyle",
+    "fact_cardio_results",
+    "partitioned_append",
+    "table_scan",
+    "sql_over_views",
     "valid_records",
     "quarantine_invalid_records",
     "load_ods_cardio_data",

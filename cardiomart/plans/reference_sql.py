@@ -412,3 +412,24 @@ days AS (SELECT date_trunc('day', timezone('UTC', exam_time)) AS d, {_bmi_catego
 SELECT timezone('UTC', d) AS window_start, timezone('UTC', d + INTERVAL 1 DAY) AS window_end,
        bmi_category, count(*) AS events
 FROM days GROUP BY d, bmi_category"""
+
+
+# Single operators over the whole source tables.
+
+AGE_IN_YEARS = ("SELECT id, CAST(round(age / 365.0) AS INTEGER) AS age, gender, height, weight, ap_hi, ap_lo, "
+                "cholesterol, gluc, smoke, alco, active, cardio FROM cardio_data")
+STAMP_ETL_DATE = f"SELECT {_COLS}, {_RUN_DATE} AS etl_date FROM cardio_data"
+AUDIT_COLUMNS = f"SELECT {_COLS}, {_AUDIT} FROM cardio_data"
+DISTINCT_ROWS = f"SELECT DISTINCT {_COLS} FROM cardio_data"
+SPLIT_USER_INFO = ("SELECT DISTINCT id, CAST(round(age / 365.0) AS INTEGER) AS age, gender, height, weight "
+                   "FROM cardio_data")
+SPLIT_HEALTH_METRICS = "SELECT id, ap_hi, ap_lo, cholesterol, gluc FROM cardio_data"
+SPLIT_LIFESTYLE = "SELECT id, smoke, ap_lo, alco, active FROM cardio_data"
+SPLIT_CARDIO_RESULTS = "SELECT id, cardio FROM cardio_data"
+DIM_USER_INFO = f"WITH {_DIMS} SELECT *, {_AUDIT} FROM users"
+DIM_HEALTH_METRICS = f"WITH {_DIMS} SELECT *, {_AUDIT} FROM metrics"
+DIM_LIFESTYLE = f"WITH {_DIMS} SELECT *, {_AUDIT} FROM life"
+FACT_CARDIO_RESULTS = f"WITH {_LANDED} SELECT DISTINCT id, cardio, etl_date, {_AUDIT} FROM landed"
+PARTITIONED_APPEND = LOAD_ODS_CARDIO_DATA
+TABLE_SCAN = LOAD_ODS_CARDIO_DATA
+SQL_OVER_VIEWS = DISEASE_COHORT
