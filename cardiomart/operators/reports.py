@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cardiomart.functions import labels as L
 from cardiomart.functions import rules
+from cardiomart.sources.store import ensure_checkpoint_dir
 
 # The cohort's label columns, the mart each comes from, in output order.
 COHORT_LABELS = [
@@ -285,6 +286,8 @@ def with_position(df: DataFrame, order: list[Column], checkpoint: bool = True) -
     a table with one row per partition. The sorted data are checkpointed so
     the counts and the numbering see the same partitions.
     """
+    if checkpoint:
+        ensure_checkpoint_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
     sorted_df = sorted_df.withColumn("_row", F.monotonically_increasing_id())
     if checkpoint:

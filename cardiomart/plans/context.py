@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from cardiomart.sources.store import CatalogStore, TableStore
+from cardiomart.sources.store import CatalogStore, TableStore, ensure_checkpoint_dir, shared_root
 
 DEFAULT_RUN_TS = "2024-03-01 08:30:00"
 DEFAULT_USER = "default_user"
@@ -38,22 +38,6 @@ def load_date(run_ts: str = DEFAULT_RUN_TS, pattern: str = WIDE_DATE_PATTERN) ->
     return (ts - dt.timedelta(days=1)).strftime(_strftime(pattern))
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The session's shared storage folder (checkpoint dir, else warehouse dir)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give ``DataFrame.checkpoint`` a reliable folder if the session has none."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/cardiomart-checkpoints")
-
-
 def new_run_root(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's tables under the shared root."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
