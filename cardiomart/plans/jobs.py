@@ -141,11 +141,16 @@ def cohort_report(ctx: RunContext, outcomes: DataFrame | None = None,
     return reports.cohort_summary(cohort)
 
 
-def daily_warehouse_run(ctx: RunContext) -> DataFrame:
+def daily_warehouse_run(ctx: RunContext, corrected: bool = False) -> DataFrame:
     """Land, build detail tables and build marts for one day; rows per stored partition."""
     load_ods(ctx, "cardio_data")
     build_dwd(ctx)
-    build_marts(ctx)
+    build_marts(ctx, corrected=corrected)
+    return partition_counts(ctx)
+
+
+def partition_counts(ctx: RunContext) -> DataFrame:
+    """Rows in the run's partition of every stored table (ODS, detail, marts)."""
     etl_date = ctx.etl_date(WIDE_DATE_PATTERN)
     tables = [("ods_cardio_data", ctx.ods, "cardio_data", S.ODS_SCHEMAS["cardio_data"])]
     tables += [(n, ctx.dwd, n, s) for n, s in S.DWD_SCHEMAS.items()]
