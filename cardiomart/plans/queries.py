@@ -524,28 +524,34 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 DISEASE_COHORT_SQL = """
 SELECT DISTINCT r.id, r.cardio, d.diabetes_risk, l.lifestyle_score_label, b.bmi_category,
        s.smoking_drinking_risk, o.health_score_label
-FROM cardio_results r
-JOIN diabetes_mart d ON r.id = d.id
-JOIN lifestyle_mart l ON r.id = l.id
-JOIN bmi_mart b ON r.id = b.id
-JOIN habit_mart s ON r.id = s.id
-JOIN overall_mart o ON r.id = o.id
-WHERE r.cardio = 1 AND r.id IN (SELECT id FROM pressure_mart)
+FROM {outcomes} r
+JOIN {diabetes_mart} d ON r.id = d.id
+JOIN {lifestyle_mart} l ON r.id = l.id
+JOIN {bmi_mart} b ON r.id = b.id
+JOIN {habit_mart} s ON r.id = s.id
+JOIN {overall_mart} o ON r.id = o.id
+WHERE r.cardio = 1 AND r.id IN (SELECT id FROM {pressure_mart})
 """
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The disease cohort written as Spark SQL over the marts registered as views."""
+    """The disease cohort written as Spark SQL over the marts registered as views.
+
+    View names carry a per-call suffix so they never replace a caller's views.
+    """
     m = _marts(spark, data_dir)
+    frames = {
+        "outcomes": _outcomes(spark, data_dir),
+        "diabetes_mart": m["ads_diabetes_risk"], "lifestyle_mart": m["ads_health_risk_analysis"],
+        "bmi_mart": m["ads_bmi_analysis"], "habit_mart": m["ads_smoking_drinking_risk"],
+        "overall_mart": m["ads_overall_health_score"], "pressure_mart": m["ads_hypertension_risk"],
+    }
+    suffix = uuid.uuid4().hex[:8]
+    names = {k: f"{k}_{suffix}" for k in frames}
     return readers.query_views(
-        spark, DISEASE_COHORT_SQL,
-        cardio_results=_outcomes(spark, data_dir),
-        diabetes_mart=m["ads_diabetes_risk"], lifestyle_mart=m["ads_health_risk_analysis"],
-        bmi_mart=m["ads_bmi_analysis"], habit_mart=m["ads_smoking_drinking_risk"],
-        overall_mart=m["ads_overall_health_score"], pressure_mart=m["ads_hypertension_risk"],
+        spark, DISEASE_COHORT_SQL.format(**names), **{names[k]: df for k, df in frames.items()}
     )
 
-
 __all__ = [
     "age_in_years",
     "stamp_etl_date",
