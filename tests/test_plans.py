@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from cardiomart.functions import schemas as S
 from cardiomart.plans import jobs, queries
 from cardiomart.plans.context import RunContext
@@ -49,10 +51,17 @@ def test_no_python_or_cartesian_operators(spark, small_dir):
             assert bad not in plan
 
 
-def test_cohort_joins_need_no_extra_exchange(spark, small_dir):
+def _nodes(plan: str, kind: str) -> int:
+    """Number of plan nodes whose name ends with ``kind`` (from the numbered details)."""
+    return len(re.findall(rf"^\(\d+\) \w*{kind}\b", plan, flags=re.MULTILINE))
+
+
+def test_cohort_is_one_pass_over_each_input(spark, small_dir):
     plan = _plan(queries.disease_cohort(spark, small_dir))
-    # One shuffle per input side (outcomes, five label sets, pressure ids), none between joins.
-    assert plan.count("Exchange hashpartitioning(id") <= 7
+    # One scan and one aggregate by id for the records and for the outcomes, then one join.
+    assert _nodes(plan, "Scan parquet") == 2
+    assert _nodes(plan, "Join") == 1
+    assert _nodes(plan, "ObjectHashAggregate") == 0
 
 
 def test_report_aggregates_once(spark, small_dir):
