@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
 
+from pyspark.sql import functions as F
+
 from cardiomart.functions import labels as L
 from cardiomart.operators import reports
 
@@ -52,3 +54,20 @@ def test_foreign_label_fails_loudly(spark):
     outcomes = spark.createDataFrame([(1, 1)], "id bigint, cardio int")
     with pytest.raises((PySparkException, CapturedException)):
         reports.disease_cohort(outcomes, marts).collect()
+
+
+def test_positions_are_dense_across_many_partitions(spark):
+    df = spark.range(20000).select(((F.col("id") * 7919) % 20011).alias("k"), F.col("id"))
+    df = df.repartition(13)
+    numbered = reports.with_position(df, [F.col("k").asc(), F.col("id").asc()]).collect()
+    assert sorted(r.position for r in numbered) == list(range(1, 20001))
+    by_position = sorted(numbered, key=lambda r: r.position)
+    keys = [(r.k, r.id) for r in by_position]
+    assert keys == sorted(keys)
+
+
+def test_preview_orders_nulls_first(spark):
+    rows = [(3, "b"), (None, "a"), (1, None), (1, "a"), (2, "c")]
+    df = spark.createDataFrame(rows, "x int, y string")
+    got = [tuple(r) for r in reports.preview(df, 3).collect()]
+    assert got == [(None, "a"), (1, None), (1, "a")]
