@@ -1 +1 @@
-"""cardiomart.operators"""
+"""DataFrame-to-DataFrame operators: cleaning, detail tables, marts, reports, quality, sketches, models."""
