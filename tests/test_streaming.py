@@ -167,3 +167,15 @@ def test_arrival_dates_ignore_the_session_time_zone(spark, small_dir):
         assert dates() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_cohort_distribution_empties_when_the_last_person_leaves(spark, feed_dirs):
+    table = CurrentStateTable(spark, f"{feed_dirs}/leave-{uuid.uuid4().hex[:6]}", buckets=4)
+    counts = sj.CohortCounts(spark, f"{feed_dirs}/leave-counts-{uuid.uuid4().hex[:6]}")
+    batches = [[_ev(100, 0, 0, "I", 9)], [_ev(101, 1, 1, "U", 9, weight=45.0)], [_ev(102, 2, 2, "D", 9)]]
+    seen = []
+    for version, rows in enumerate(batches):
+        events = spark.createDataFrame(rows, S.FEED_SCHEMA)
+        table.merge(events, on_change=lambda old, new, v=version: counts.apply(old, new, v))
+        seen.append(sorted((r.bmi_category, r["count"]) for r in counts.distribution().collect()))
+    assert seen[0] == [("正常体重", 1)] and seen[1] == [("低体重", 1)] and seen[2] == []
