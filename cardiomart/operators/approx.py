@@ -20,18 +20,16 @@ def daily_events_and_persons(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day of arrival: exact distinct events, approximate distinct persons.
 
     Events are counted exactly: redeliveries share the original's arrival time,
-    so a copy always falls on its original's day, and (day, event) pairs are
-    deduplicated before counting. Persons use HyperLogLog++ at ``rsd``
-    relative standard deviation.
+    so a copy always falls on its original's day. Persons use HyperLogLog++ at
+    ``rsd`` relative standard deviation. Both come from one aggregate over one
+    scan: Spark groups by (day, event) first, carrying the person sketch
+    along, then by day.
     """
     days = feed.select(rules.utc_day("received_at").alias("day"), "event_id", "id")
-    events = days.select("day", "event_id").distinct().groupBy("day").agg(
-        F.count(F.lit(1)).alias("events")
+    return days.groupBy("day").agg(
+        F.countDistinct("event_id").alias("events"),
+        F.approx_count_distinct("id", rsd).cast("double").alias("approx_persons"),
     )
-    persons = days.groupBy("day").agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("approx_persons")
-    )
-    return events.join(persons, "day").select("day", "events", "approx_persons")
 
 
 def quantiles_by_group(
