@@ -119,8 +119,8 @@ def first_pass(block: Block, text: str) -> bool | None:
 def second_pass(labels: list[bool | None], articles: list[int]) -> list[bool]:
     """Give open blocks the label of the nearest decided block before or after them.
 
-    The borders of an article count as decided: inside it as main text. If both
-    neighbours are equally near, main text wins.
+    If both are equally near, main text wins. Inside a marked article, whose
+    borders count as main text, a block goes only if both neighbours do.
     """
     n = len(labels)
     near = [[(n + 1, False)] * n, [(n + 1, False)] * n]
@@ -133,20 +133,24 @@ def second_pass(labels: list[bool | None], articles: list[int]) -> list[bool]:
             if labels[i] is not None:
                 distance, label = 0, labels[i]
             near[side][i] = distance, label
-    return [min(a, b, key=lambda x: (x[0], not x[1]))[1] for a, b in zip(*near)]
+    return [a[1] or b[1] if article and label is None else min(a, b, key=lambda x: (x[0], not x[1]))[1]
+            for a, b, article, label in zip(*near, articles, labels)]
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by one space; empty if there is none.
 
-    Where a page marks an article, blocks outside it are not main text.
+    Where a page marks an article, blocks outside it and inserts such as adverts
+    and comments are left out before the others are judged.
     """
     parser = BlockParser()
     parser.feed(html or "")
     if not parser.rawdata.startswith("<"):  # the rest of a page cut off inside a tag is no text
         parser.close()
     blocks = [(b, text) for b in parser.blocks if (text := " ".join("".join(b.parts).split()))]
-    labels = [False if parser.articles and not b.article else first_pass(b, text) for b, text in blocks]
+    if parser.articles:
+        blocks = [(b, text) for b, text in blocks if b.article and not b.margin]
+    labels = [first_pass(b, text) for b, text in blocks]
     kept = second_pass(labels, [b.article for b, _ in blocks])
     return " ".join(text for (_, text), keep in zip(blocks, kept) if keep)
 
