@@ -58,8 +58,8 @@ def due_time(share: Column, ramp: Column) -> Column:
     return 2 * share / (1 + ramp + F.sqrt(F.greatest((1 + ramp) * (1 + ramp) - 4 * ramp * share, F.lit(0.0))))
 
 
-def plan_curriculum(documents: DataFrame, most_repeats: int = 3,
-                    schedule: list[tuple[float, float]] = SCHEDULE) -> DataFrame:
+def plan_curriculum(documents: DataFrame, most_repeats: int = 3, schedule: list[tuple[float, float]] = SCHEDULE,
+                    keep: list[str] | None = None) -> DataFrame:
     """Every row of ``documents`` with what the mix takes of it, and when.
 
     Adds ``size`` (words), ``source_size``, ``target``, ``taken`` (words taken,
@@ -68,10 +68,11 @@ def plan_curriculum(documents: DataFrame, most_repeats: int = 3,
     its target exceeds it, until the target is met; of the last document only
     the words up to the target count as taken. So taken words meet each target
     to a word. Rows of no words take nothing; a null source is a source of its
-    own. The columns of ``documents`` come as the struct ``row``.
+    own. The columns of ``documents``, or those in ``keep``, come as the struct
+    ``row``; without the text, little is shuffled.
     """
     whole = documents.select(
-        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
+        F.struct(*[F.col(f"`{c}`") for c in keep or documents.columns]).alias("row"),
         F.when(F.col("source").isNull(), "-").otherwise(F.concat(F.lit("+"), "source")).alias("source_key"),
         F.xxhash64("doc_id").alias("turn"), F.xxhash64("doc_id", "text").alias("tie"), word_count("text").alias("size"))
     source = F.when(F.col("source_key") != "-", F.substring("source_key", 2, 2**31 - 1))

@@ -50,7 +50,7 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix by source weights takes of every document, in the order of training."""
-    plan = curriculum.plan_curriculum(table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    plan = curriculum.plan_curriculum(table(spark, data_dir, "documents"), keep=["doc_id"])
     return (plan.select("row.doc_id", "size", "source_size", "target", "taken", F.get("positions", F.lit(0)).alias("position"), "tie")
             .orderBy(F.col("position").asc_nulls_last(), "tie").drop("tie"))
 
