@@ -41,8 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--catalog", default=None, help="keep layers as catalog databases <catalog>_<layer>")
     p.add_argument("--corrected", action="store_true", help="use the corrected rules")
     p.add_argument("--requests", default=None, help="table of rows to score (train)")
-    p.add_argument("--buckets", type=int, default=1024, help="current-state buckets (merge/stream)")
-    p.add_argument("--pattern", default="exam_feed*.parquet", help="feed file pattern (merge/stream)")
+    p.add_argument("--pattern", default="*.parquet", help="names of the feed files in --data-dir (merge/stream)")
     p.add_argument("--show", type=int, default=100, help="rows of the result to print")
     return p
 
@@ -51,7 +50,7 @@ def run(spark: SparkSession, argv: list[str]):
     """Run one command; returns its result DataFrame (None for a stream)."""
     args = _parser().parse_args(argv)
     ctx = RunContext(spark, args.data_dir, args.root, run_ts=args.run_ts, user=args.user, catalog=args.catalog)
-    table = CurrentStateTable(spark, f"{args.root}/dwd/current_records", buckets=args.buckets)
+    table = CurrentStateTable(spark, f"{args.root}/dwd/current_records")
     if args.command == "daily":
         return jobs.daily_warehouse_run(ctx, corrected=args.corrected)
     if args.command == "export":

@@ -21,13 +21,12 @@ def daily_events_and_persons(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
 
     Events are counted exactly: redeliveries share the original's arrival time,
     so a copy always falls on its original's day. Persons use HyperLogLog++ at
-    ``rsd`` relative standard deviation. Both come from one aggregate over one
-    scan: Spark groups by (day, event) first, carrying the person sketch
-    along, then by day.
+    ``rsd`` relative standard deviation. Copies are dropped before sketches are
+    built, so that only one sketch for each day and task is shuffled.
     """
-    days = feed.select(rules.utc_day("received_at").alias("day"), "event_id", "id")
+    days = feed.select(rules.utc_day("received_at").alias("day"), "event_id", "id").distinct()
     return days.groupBy("day").agg(
-        F.countDistinct("event_id").alias("events"),
+        F.count("event_id").alias("events"),
         F.approx_count_distinct("id", rsd).cast("double").alias("approx_persons"),
     )
 

@@ -170,14 +170,14 @@ FOREST_FEATURES = [
 ]
 
 
-def forest_pipeline(seed: int, num_trees: int = 20, max_depth: int = 5) -> Pipeline:
-    """Index labels, assemble, and fit a Gini random forest on the raw overall score."""
+def forest_pipeline(features: DataFrame, seed: int, num_trees: int = 20, max_depth: int = 5) -> Pipeline:
+    """Index labels as ranked over all of ``features``, assemble, and fit a Gini random forest on the raw overall score."""
     assembler = VectorAssembler(inputCols=FOREST_FEATURES, outputCol="features")
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=num_trees,
         maxDepth=max_depth, impurity="gini", seed=seed,
     )
-    return Pipeline(stages=[label_indexer(), assembler, forest])
+    return Pipeline(stages=[label_indexer().fit(features), assembler, forest])
 
 
 def forest_training_rows(features: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def forest_training_rows(features: DataFrame) -> DataFrame:
 
 
 def fit_forest(features: DataFrame, seed: int = 42) -> PipelineModel:
-    return forest_pipeline(seed).fit(forest_training_rows(features))
+    return forest_pipeline(features, seed).fit(forest_training_rows(features))
 
 
 def forest_predictions(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -57,15 +57,15 @@ def load_ods(ctx: RunContext, name: str, source: DataFrame | None = None) -> Dat
 def split_source(ctx: RunContext, source: DataFrame | None = None) -> DataFrame:
     """Split the wide source into the four narrow tables and append them to the source database.
 
-    Returns what was written, read back, in long form tagged by ``table_name``.
-    Appends are not idempotent: a second run adds a second copy.
+    Returns the rows of this run in long form, tagged by ``table_name``. Appends
+    are not idempotent: a second run adds a second copy.
     """
     raw = source if source is not None else readers.read_source(ctx.spark, ctx.data_dir, "cardio_data")
     run_concurrently([
         (lambda name=name, split=split: ctx.source_db.append(split(raw), name))
         for name, split in warehouse.SOURCE_SPLITS.items()
     ])
-    written = {name: ctx.source_db.read(name, S.SOURCE_SCHEMAS[name]) for name in warehouse.SOURCE_SPLITS}
+    written = {name: split(raw) for name, split in warehouse.SOURCE_SPLITS.items()}
     return warehouse.long_form(written, S.CARDIO_COLUMNS, _LONG_TYPES)
 
 
@@ -115,10 +115,10 @@ def read_mart(ctx: RunContext, name: str, etl_date: str | None = None, store: st
 
 
 def export_marts(ctx: RunContext, names: list[str] | None = None) -> dict[str, DataFrame]:
-    """Append the run's stored marts, unchanged, to the serving database."""
+    """Append the run's stored marts, unchanged, to the serving database; returns the rows of this run."""
     names = names or S.MART_NAMES
-    run_concurrently([(lambda name=name: ctx.serving.append(read_mart(ctx, name), name)) for name in names])
-    return {name: ctx.serving.read(name, S.MART_SCHEMAS[name]) for name in names}
+    run_concurrently([(lambda name=name: ctx.serving.append(read_mart(ctx, name), name, "etl_date")) for name in names])
+    return {name: read_mart(ctx, name) for name in names}
 
 
 def serving_marts(ctx: RunContext, etl_date: str | None = None) -> dict[str, DataFrame]:
@@ -188,4 +188,4 @@ def train_and_score(ctx: RunContext, requests: DataFrame, corrected: bool = Fals
         "request_id", "prediction", F.lit(acc).cast(T.DoubleType()).alias("training_accuracy")
     )
     ctx.serving.overwrite(scored, "scored_requests")
-    return ctx.spark.read.parquet(ctx.serving.path("scored_requests"))
+    return ctx.serving.read("scored_requests", scored.schema)

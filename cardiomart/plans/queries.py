@@ -360,14 +360,11 @@ def clean_csv_file(spark: SparkSession, csv_path: str, corrected: bool = False)
     return jobs.clean_csv(spark, csv_path, corrected)
 
 
-# Change feed (Structured Streaming). Each run streams the feed file of
+# Change feed (Structured Streaming). Each run streams the feed of
 # ``data_dir`` with a fresh checkpoint, to completion, and reads its sink back.
 
-_FEED_FILE = "exam_feed.parquet"
-
-
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fd.read_feed_stream(spark, data_dir, _FEED_FILE)
+    return fd.read_feed_stream(spark, f"{data_dir}/exam_feed.parquet")
 
 
 _INGEST_SCHEMA = S.struct(S.FEED_COLUMNS + ["etl_date"], {f.name: f.dataType for f in S.FEED_SCHEMA.fields})
@@ -382,45 +379,41 @@ _LABELS_SCHEMA = T.StructType(
         "bmi_category", "hypertension_risk", "diabetes_risk",
         "smoking_drinking_risk", "lifestyle_score_label")]
 )
-_COUNTS_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("bmi_category", T.StringType()), T.StructField("events", T.LongType()),
-])
 
 
 def stream_ingest_exam_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir, "stream_ingest")
     sink = ctx.path("ods", "exam_feed")
     sj.ingest_exam_feed(_feed(spark, data_dir), sink, ctx.path("checkpoints", "ingest")).awaitTermination()
-    return spark.read.schema(_INGEST_SCHEMA).parquet(sink)
+    return sj.read_landed(spark, sink, _INGEST_SCHEMA)
 
 
 def stream_dedup_exam_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir, "stream_dedup")
     sink = ctx.path("ods", "exam_feed_dedup")
     sj.dedup_exam_feed(_feed(spark, data_dir), sink, ctx.path("checkpoints", "dedup")).awaitTermination()
-    return spark.read.schema(S.FEED_SCHEMA).parquet(sink)
+    return sj.read_landed(spark, sink, S.FEED_SCHEMA)
 
 
 def stream_late_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir, "stream_quarantine")
     sink = ctx.path("ods", "exam_feed_quarantine")
     sj.quarantine_events(_feed(spark, data_dir), sink, ctx.path("checkpoints", "quarantine")).awaitTermination()
-    return spark.read.schema(_QUARANTINE_SCHEMA).parquet(sink)
+    return sj.read_landed(spark, sink, _QUARANTINE_SCHEMA)
 
 
 def stream_exam_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir, "stream_labels")
     sink = ctx.path("ads", "exam_risk_labels")
     sj.label_exam_risks(_feed(spark, data_dir), sink, ctx.path("checkpoints", "labels")).awaitTermination()
-    return spark.read.schema(_LABELS_SCHEMA).parquet(sink)
+    return sj.read_landed(spark, sink, _LABELS_SCHEMA)
 
 
 def stream_bmi_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir, "stream_bmi_counts")
     sink = ctx.path("ads", "daily_bmi_counts")
-    sj.count_bmi_categories(_feed(spark, data_dir), sink, ctx.path("checkpoints", "counts")).awaitTermination()
-    return spark.read.schema(_COUNTS_SCHEMA).parquet(sink)
+    sj.land_bmi_categories(_feed(spark, data_dir), sink, ctx.path("checkpoints", "counts")).awaitTermination()
+    return sj.daily_bmi_counts(spark, sink)
 
 
 def merge_exam_feed_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,11 +434,8 @@ def stream_upsert_current_records(spark: SparkSession, data_dir: str) -> DataFra
 def stream_cohort_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir, "stream_cohort")
     table = CurrentStateTable(spark, ctx.path("dwd", "current_records"))
-    counts = sj.CohortCounts(spark, ctx.path("ads", "cohort_bmi_counts"))
-    sj.track_cohort_distribution(
-        _feed(spark, data_dir), table, counts, ctx.path("checkpoints", "cohort")
-    ).awaitTermination()
-    return counts.distribution()
+    sj.upsert_current_records(_feed(spark, data_dir), table, ctx.path("checkpoints", "cohort")).awaitTermination()
+    return sj.cohort_distribution(table)
 
 
 # Single operators over the whole source tables.

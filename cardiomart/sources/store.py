@@ -73,6 +73,9 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        on_one_machine = spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master
+        if root.startswith(("file:", "/")) and not on_one_machine:
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; {root} is local to each machine")
     return root.rstrip("/")
 
 
@@ -82,7 +85,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/cardiomart-checkpoints")
 
 
-def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -100,15 +103,19 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return _hadoop_path_exists(self.spark, self.path(name))
+        return path_exists(self.spark, self.path(name))
 
     def replace_partitions(self, df: DataFrame, name: str, partition_col: str = "etl_date",
                            values: list[str] | None = None) -> None:
-        """Replace exactly the partitions present in ``df``; others stay intact.
+        """Replace the partitions present in ``df``, or the given ``values``; others stay intact.
 
-        ``values`` (the partitions the caller writes) is accepted for interface
-        parity with ``CatalogStore``; dynamic overwrite finds them itself.
+        A partition named in ``values`` that gets no rows becomes empty.
         """
+        for value in values or []:
+            rows = df.where(F.col(partition_col) == value).drop(partition_col)
+            rows.write.mode("overwrite").parquet(f"{self.path(name)}/{partition_col}={value}")
+        if values is not None:
+            return
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

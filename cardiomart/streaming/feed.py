@@ -1,11 +1,9 @@
 """The examination change feed as a stream, and per-event transformations.
 
-The feed arrives as Parquet files in arrival order. Each row is an insert
-('I'), update ('U') or delete ('D') of one person's examination; a
-redelivery is an exact copy of an earlier row with the same ``event_id`` and
-``received_at``. Deduplication keeps event ids in state only for a bounded
-time after their arrival (a watermark on ``received_at``), so state does not
-grow with the feed's history.
+The feed arrives as Parquet files in any order. Each row is an insert ('I'),
+update ('U') or delete ('D') of one person's examination; a redelivery is an
+exact copy of an earlier row with the same ``event_id`` and ``received_at``,
+so it always falls on its original's day of arrival.
 """
 
 from __future__ import annotations
@@ -16,27 +14,23 @@ from pyspark.sql import functions as F
 from cardiomart.functions import rules
 from cardiomart.functions import schemas as S
 
-# Copies arrive hours after their original; a day of dedup state catches them all.
-REDELIVERY_HORIZON = "1 day"
 
+def read_feed_stream(spark: SparkSession, path: str, pattern: str = "*.parquet",
+                     files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed at ``path``: one Parquet file, or a folder of part files.
 
-def read_feed_stream(
-    spark: SparkSession, source_dir: str, pattern: str = "exam_feed*.parquet",
-    files_per_trigger: int = 1,
-) -> DataFrame:
-    """Stream the feed files of ``source_dir`` matching ``pattern``, oldest first."""
-    return (
-        spark.readStream.schema(S.FEED_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", False)
-        .parquet(source_dir)
-    )
+    By default a micro-batch takes all files that have arrived;
+    ``files_per_trigger`` makes batches smaller.
+    """
+    reader = spark.readStream.schema(S.FEED_SCHEMA).option("pathGlobFilter", pattern)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")  # only as a glob may a stream's path be a single file
 
 
-def drop_redeliveries(feed: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Drop copies of an event that arrive within ``horizon`` of its original."""
-    return feed.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["event_id"])
+def arrival_day() -> Column:
+    return F.date_format(rules.utc_day("received_at"), "yyyy_MMdd").alias("etl_date")
 
 
 def is_upsert() -> Column:
@@ -48,7 +42,7 @@ def landed_events(feed: DataFrame) -> DataFrame:
     rows = feed.where(is_upsert() & rules.is_valid_record())
     return rows.withColumns({
         "age": rules.age_in_years("age"),
-        "etl_date": F.date_format(rules.utc_day("received_at"), "yyyy_MMdd"),
+        "etl_date": arrival_day(),
     }).select(*S.FEED_COLUMNS, "etl_date")
 
 
@@ -70,6 +64,7 @@ def quarantined_events(feed: DataFrame) -> DataFrame:
     out = feed.select(
         "event_id", "id", "op", "received_at", "exam_time",
         quarantine_reason().alias("reason"), lateness_seconds().alias("lateness_seconds"),
+        arrival_day(),
     )
     return out.where(F.col("reason").isNotNull())
 
@@ -86,17 +81,13 @@ def risk_labels(feed: DataFrame) -> DataFrame:
         rules.diabetes_label("gluc").alias("diabetes_risk"),
         rules.smoking_drinking_class("smoke", "alco").alias("smoking_drinking_risk"),
         rules.lifestyle_label(rules.lifestyle_points("smoke", "alco", "active")).alias("lifestyle_score_label"),
+        arrival_day(),
     )
 
 
-def daily_bmi_counts(feed: DataFrame) -> DataFrame:
-    """Valid inserts and updates with an exam time, counted per UTC exam day and BMI category."""
+def dated_categories(feed: DataFrame) -> DataFrame:
+    """Valid inserts and updates with an exam time: the UTC exam day and BMI category of each."""
     rows = feed.where(is_upsert() & F.col("exam_time").isNotNull() & rules.is_valid_record())
-    labelled = rows.select(
-        F.window("exam_time", "1 day").alias("w"),
-        rules.bmi_category(rules.bmi_value("weight", "height")).alias("bmi_category"),
-    )
-    return labelled.groupBy("w", "bmi_category").agg(F.count(F.lit(1)).alias("events")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "bmi_category", "events",
-    )
+    return rows.select("event_id", F.window("exam_time", "1 day").alias("w"), arrival_day(),
+                       rules.bmi_category(rules.bmi_value("weight", "height")).alias("bmi_category")).select(
+        "event_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "bmi_category", "etl_date")

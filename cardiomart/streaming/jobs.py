@@ -1,183 +1,104 @@
 """Structured Streaming jobs over the examination change feed.
 
-Every job reads the feed as a stream, drops redeliveries with bounded state,
-and writes through a checkpointed sink, so a stop and restart at any point
-neither loses nor repeats rows:
-
-* append-only outputs (landing, deduplicated feed, quarantine, risk labels)
-  use the Parquet file sink, whose commit log makes each micro-batch land
-  exactly once;
-* the daily BMI counts are a streaming aggregation in complete mode whose
-  state is one row per (day, category); each batch rewrites the small result
-  table, which is idempotent;
-* the current-state table and the cohort composition are maintained with
-  ``foreachBatch`` merges that are idempotent per batch id.
+Every job may be stopped and restarted at any point, and started again with a
+new checkpoint, and neither loses nor repeats rows:
+
+* landed outputs (ODS rows, deduplicated feed, quarantine, risk labels, BMI
+  categories) are partitioned by day of arrival. A copy of an event arrives on
+  its original's day, so each micro-batch is checked against the stored event
+  ids of its own days alone. However late or early an event comes, it lands;
+* the current-state table keeps each person's last event, whatever the order
+  and number of deliveries.
+
+Counts are aggregates over these tables, computed when they are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardiomart.functions import rules
+from cardiomart.sources.store import path_exists
 from cardiomart.streaming import feed as fd
 from cardiomart.streaming.current import CurrentStateTable
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
+def _for_each_batch(stream: DataFrame, write: Callable[[DataFrame], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(lambda batch, _: write(batch)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool,
-               partition_by: str | None = None) -> StreamingQuery:
-    writer = df.writeStream.format("parquet").outputMode("append").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    return _start(writer, checkpoint, available_now)
+def _land_once(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
+               available_now: bool) -> StreamingQuery:
+    """Append ``transform`` of each event to the table at ``path``, once per event id and day of arrival."""
+    def write(batch: DataFrame) -> None:
+        key = ["etl_date", "event_id"]
+        rows = transform(batch).dropDuplicates(key).persist()
+        try:
+            if path_exists(batch.sparkSession, path):
+                days = [r[0] for r in rows.select("etl_date").distinct().collect()]
+                stored = batch.sparkSession.read.schema("event_id long, etl_date string").parquet(path)
+                rows = rows.join(stored.where(F.col("etl_date").isin(days)), key, "left_anti").select(*rows.columns)
+            rows.write.mode("append").partitionBy("etl_date").parquet(path)
+        finally:
+            rows.unpersist()
+
+    return _for_each_batch(stream, write, checkpoint, available_now)
 
 
-def ingest_exam_feed(stream: DataFrame, ods_path: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
+def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` of a table that one of these jobs lands."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def ingest_exam_feed(stream: DataFrame, ods_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Land valid inserts and updates, once each, into an ODS table partitioned by arrival day."""
-    landed = fd.landed_events(fd.drop_redeliveries(stream))
-    return _file_sink(landed, ods_path, checkpoint, available_now, "etl_date")
+    return _land_once(stream, fd.landed_events, ods_path, checkpoint, available_now)
 
 
-def dedup_exam_feed(stream: DataFrame, path: str, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
+def dedup_exam_feed(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Write the feed without redelivered copies; every operation and row kept otherwise."""
-    return _file_sink(fd.drop_redeliveries(stream), path, checkpoint, available_now)
+    return _land_once(stream, lambda feed: feed.select("*", fd.arrival_day()), path, checkpoint, available_now)
 
 
-def quarantine_events(stream: DataFrame, path: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+def quarantine_events(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Divert late, exam-time-less and future-dated events into a quarantine table."""
-    return _file_sink(fd.quarantined_events(fd.drop_redeliveries(stream)), path, checkpoint, available_now)
+    return _land_once(stream, fd.quarantined_events, path, checkpoint, available_now)
 
 
-def label_exam_risks(stream: DataFrame, path: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
+def label_exam_risks(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Label each valid streamed examination with the five per-record risk classes."""
-    return _file_sink(fd.risk_labels(fd.drop_redeliveries(stream)), path, checkpoint, available_now)
+    return _land_once(stream, fd.risk_labels, path, checkpoint, available_now)
 
 
-def count_bmi_categories(stream: DataFrame, path: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Keep per-day, per-category counts of valid examinations, late arrivals included.
+def land_bmi_categories(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Land the exam day and BMI category of each valid examination, for ``daily_bmi_counts``."""
+    return _land_once(stream, fd.dated_categories, path, checkpoint, available_now)
 
-    The aggregation keeps one state row per (exam day, category) with no
-    event-time cutoff, so an event counts however late it arrives; state grows
-    with the number of days, not with events.
-    """
-    counts = fd.daily_bmi_counts(fd.drop_redeliveries(stream))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    writer = counts.writeStream.outputMode("complete").foreachBatch(write)
-    return _start(writer, checkpoint, available_now)
+def daily_bmi_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Valid examinations per exam day and BMI category, late arrivals included."""
+    landed = spark.read.schema("window_start timestamp, window_end timestamp, bmi_category string").parquet(path)
+    return landed.groupBy("window_start", "window_end", "bmi_category").agg(F.count(F.lit(1)).alias("events"))
 
 
 def upsert_current_records(stream: DataFrame, table: CurrentStateTable, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Merge each micro-batch of the feed into the current-state table."""
+    return _for_each_batch(stream, table.merge, checkpoint, available_now)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
-
-    writer = stream.writeStream.foreachBatch(merge)
-    return _start(writer, checkpoint, available_now)
-
-
-# Cohort composition maintained from per-batch deltas.
-
-COUNTS_SCHEMA = T.StructType([
-    T.StructField("bmi_category", T.StringType(), True),
-    T.StructField("count", T.LongType(), True),
-    T.StructField("version", T.LongType(), True),
-])
-
-
-def in_cohort(df: DataFrame) -> DataFrame:
-    """Current (non-deleted) diseased records that pass the validity rule."""
-    return df.where((F.col("op") != "D") & (F.col("cardio") == 1) & rules.is_valid_record())
-
-
-def category_counts(df: DataFrame) -> DataFrame:
-    cats = in_cohort(df).select(rules.bmi_category(rules.bmi_value("weight", "height")).alias("bmi_category"))
-    return cats.groupBy("bmi_category").agg(F.count(F.lit(1)).alias("count"))
-
-
-class CohortCounts:
-    """BMI-category counts of the cohort, one version per applied micro-batch.
-
-    Versions are appended, never rewritten, so a failure while writing one
-    leaves the previous version readable, and a replayed batch whose version
-    is already stored is skipped.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _table(self) -> DataFrame | None:
-        from cardiomart.sources.store import _hadoop_path_exists
-
-        if not _hadoop_path_exists(self.spark, self.path):
-            return None
-        return self.spark.read.schema(COUNTS_SCHEMA).parquet(self.path)
-
-    def last_version(self) -> int:
-        t = self._table()
-        if t is None:
-            return -1
-        v = t.agg(F.max("version")).first()[0]
-        return -1 if v is None else int(v)
-
-    def latest(self) -> DataFrame:
-        t = self._table()
-        if t is None:
-            return self.spark.createDataFrame([], COUNTS_SCHEMA).drop("version")
-        top = t.agg(F.max("version").alias("version"))
-        return t.join(top, "version", "left_semi").drop("version")
-
-    def apply(self, old: DataFrame, new: DataFrame, version: int) -> None:
-        if version <= self.last_version():
-            return
-        delta = (
-            category_counts(new)
-            .unionByName(category_counts(old).select("bmi_category", (-F.col("count")).alias("count")))
-        )
-        totals = (
-            self.latest().unionByName(delta)
-            .groupBy("bmi_category").agg(F.sum("count").cast("long").alias("count"))
-            .withColumn("version", F.lit(version).cast("long"))
-        )
-        totals.coalesce(1).write.mode("append").partitionBy("version").parquet(self.path)
-
-    def distribution(self) -> DataFrame:
-        """Categories present with their count and share of the cohort."""
-        from pyspark.sql import Window
-
-        present = self.latest().where(F.col("count") > 0)
-        total = F.sum("count").over(Window.partitionBy())
-        return present.select(
-            "bmi_category", "count",
-            rules.percent_text(F.col("count") / total * F.lit(100)).alias("percentage"),
-        )
-
-
-def track_cohort_distribution(stream: DataFrame, table: CurrentStateTable, counts: CohortCounts,
-                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain current records and the cohort's BMI composition per micro-batch."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, on_change=lambda old, new: counts.apply(old, new, batch_id))
 
-    writer = stream.writeStream.foreachBatch(merge)
-    return _start(writer, checkpoint, available_now)
+def cohort_distribution(table: CurrentStateTable) -> DataFrame:
+    """BMI categories of current, valid, diseased records, with their count and share."""
+    cohort = table.current().where((F.col("cardio") == 1) & rules.is_valid_record())
+    counts = (cohort.groupBy(rules.bmi_category(rules.bmi_value("weight", "height")).alias("bmi_category"))
+              .agg(F.count(F.lit(1)).alias("count")))
+    total = F.sum("count").over(Window.partitionBy())
+    return counts.select("bmi_category", "count", rules.percent_text(F.col("count") / total * F.lit(100)).alias("percentage"))

@@ -118,9 +118,20 @@ def test_reruns_replace_only_their_partition(spark, tiny_dir):
 
 def test_appends_are_not_idempotent(spark, tiny_dir):
     ctx = RunContext.fresh(spark, tiny_dir, "split")
-    once = jobs.split_source(ctx).count()
-    twice = jobs.split_source(ctx).count()
-    assert twice == 2 * once
+    stored = lambda: sum(ctx.source_db.read(n, S.SOURCE_SCHEMAS[n]).count() for n in S.SOURCE_SCHEMAS if ctx.source_db.exists(n))
+    first = jobs.split_source(ctx).count()
+    assert stored() == first
+    assert jobs.split_source(ctx).count() == first and stored() == 2 * first
+
+
+def test_a_rerun_without_rows_empties_its_date_alone(spark, tiny_dir):
+    ctx = RunContext.fresh(spark, tiny_dir, "empty")
+    later = RunContext(spark, tiny_dir, ctx.root, run_ts="2024-03-02 08:30:00")
+    rows = jobs.load_ods(ctx, "cardio_data").count()
+    jobs.load_ods(later, "cardio_data")
+    source = spark.read.parquet(f"{tiny_dir}/cardio_data.parquet")
+    assert jobs.load_ods(ctx, "cardio_data", source.limit(0)).count() == 0
+    assert later.ods.read("cardio_data", S.ODS_SCHEMAS["cardio_data"]).count() == rows
 
 
 def test_sorted_cohort_comes_out_in_position_order(spark, small_dir):

@@ -14,14 +14,15 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardiomart.functions import schemas as S
-from cardiomart.plans import reference_sql
+from cardiomart.plans import queries, reference_sql
 from cardiomart.streaming import feed as fd
 from cardiomart.streaming import jobs as sj
 from cardiomart.streaming.current import CurrentStateTable
 
-from helpers import assert_same, duck
+from helpers import assert_same, bag, duck
 
 T0 = dt.datetime(2024, 1, 10, 8, 0, 0)
 
@@ -83,12 +84,12 @@ def _run_in_two_phases(spark, feed_dirs, start):
 def test_ingest(spark, feed_dirs, con):
     run = _run_in_two_phases(spark, feed_dirs, lambda s, r, c: sj.ingest_exam_feed(s, f"{r}/ods", c))
     schema = S.struct(S.FEED_COLUMNS + ["etl_date"], {f.name: f.dataType for f in S.FEED_SCHEMA.fields})
-    assert_same(spark.read.schema(schema).parquet(f"{run}/ods"), con, reference_sql.STREAM_INGEST_EXAM_FEED)
+    assert_same(sj.read_landed(spark, f"{run}/ods", schema), con, reference_sql.STREAM_INGEST_EXAM_FEED)
 
 
 def test_dedup(spark, feed_dirs, con):
     run = _run_in_two_phases(spark, feed_dirs, lambda s, r, c: sj.dedup_exam_feed(s, f"{r}/out", c))
-    assert_same(spark.read.schema(S.FEED_SCHEMA).parquet(f"{run}/out"), con, reference_sql.STREAM_DEDUP_EXAM_FEED)
+    assert_same(sj.read_landed(spark, f"{run}/out", S.FEED_SCHEMA), con, reference_sql.STREAM_DEDUP_EXAM_FEED)
 
 
 def test_quarantine(spark, feed_dirs, con):
@@ -101,19 +102,19 @@ def test_quarantine(spark, feed_dirs, con):
 
 def test_risk_labels(spark, feed_dirs, con):
     run = _run_in_two_phases(spark, feed_dirs, lambda s, r, c: sj.label_exam_risks(s, f"{r}/out", c))
-    assert_same(spark.read.parquet(f"{run}/out"), con, reference_sql.STREAM_EXAM_RISK_LABELS)
+    assert_same(spark.read.parquet(f"{run}/out").drop("etl_date"), con, reference_sql.STREAM_EXAM_RISK_LABELS)
 
 
 def test_daily_counts(spark, feed_dirs, con):
-    run = _run_in_two_phases(spark, feed_dirs, lambda s, r, c: sj.count_bmi_categories(s, f"{r}/out", c))
-    assert_same(spark.read.parquet(f"{run}/out"), con, reference_sql.STREAM_BMI_CATEGORY_COUNTS)
+    run = _run_in_two_phases(spark, feed_dirs, lambda s, r, c: sj.land_bmi_categories(s, f"{r}/out", c))
+    assert_same(sj.daily_bmi_counts(spark, f"{run}/out"), con, reference_sql.STREAM_BMI_CATEGORY_COUNTS)
 
 
 def test_upsert_current(spark, feed_dirs, con):
     holder = {}
 
     def start(stream, run, checkpoint):
-        holder["table"] = CurrentStateTable(spark, f"{run}/current", buckets=4)
+        holder["table"] = CurrentStateTable(spark, f"{run}/current")
         return sj.upsert_current_records(stream, holder["table"], checkpoint)
 
     _run_in_two_phases(spark, feed_dirs, start)
@@ -126,35 +127,56 @@ def test_cohort_distribution(spark, feed_dirs, con):
     holder = {}
 
     def start(stream, run, checkpoint):
-        table = CurrentStateTable(spark, f"{run}/current", buckets=4)
-        holder["counts"] = sj.CohortCounts(spark, f"{run}/counts")
-        return sj.track_cohort_distribution(stream, table, holder["counts"], checkpoint)
+        holder["table"] = CurrentStateTable(spark, f"{run}/current", compact_after=2)
+        return sj.upsert_current_records(stream, holder["table"], checkpoint)
 
     _run_in_two_phases(spark, feed_dirs, start)
-    assert_same(holder["counts"].distribution(), con, reference_sql.STREAM_COHORT_DISTRIBUTION)
+    assert_same(sj.cohort_distribution(holder["table"]), con, reference_sql.STREAM_COHORT_DISTRIBUTION)
 
 
 def test_batch_merge_is_idempotent(spark, feed_dirs, con):
-    table = CurrentStateTable(spark, f"{feed_dirs}/merge-{uuid.uuid4().hex[:6]}", buckets=4)
+    table = CurrentStateTable(spark, f"{feed_dirs}/merge-{uuid.uuid4().hex[:6]}")
     events = spark.read.schema(S.FEED_SCHEMA).parquet(f"{feed_dirs}/all/exam_feed.parquet")
     table.merge(events)
     table.merge(events)
     assert_same(table.current(), con, reference_sql.MERGE_EXAM_FEED_CURRENT)
 
 
-def test_replayed_cohort_batch_is_skipped(spark, feed_dirs):
-    counts = sj.CohortCounts(spark, f"{feed_dirs}/counts-{uuid.uuid4().hex[:6]}")
-    table = CurrentStateTable(spark, f"{feed_dirs}/replay-{uuid.uuid4().hex[:6]}", buckets=4)
-    events = spark.createDataFrame(FILES[0], S.FEED_SCHEMA)
-    table.merge(events, on_change=lambda old, new: counts.apply(old, new, 0))
-    first = sorted(tuple(r) for r in counts.latest().collect())
-    table.merge(events, on_change=lambda old, new: counts.apply(old, new, 0))
-    assert sorted(tuple(r) for r in counts.latest().collect()) == first
+def test_half_written_compaction_is_ignored(spark, feed_dirs, con):
+    table = CurrentStateTable(spark, f"{feed_dirs}/crash-{uuid.uuid4().hex[:6]}")
+    events = spark.read.schema(S.FEED_SCHEMA).parquet(f"{feed_dirs}/all/exam_feed.parquet")
+    table.merge(events.where("event_id < 8"))
+    half = f"{table.path}/{table._new_version()}"
+    table.state().limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half)
+    reopened = CurrentStateTable(spark, table.path)
+    reopened.merge(events)
+    reopened.compact()
+    assert_same(reopened.current(), con, reference_sql.MERGE_EXAM_FEED_CURRENT)
 
 
-def test_arrival_dates_ignore_the_session_time_zone(spark, small_dir):
-    from cardiomart.plans import queries
+FEED_QUERIES = ["stream_ingest_exam_feed", "stream_dedup_exam_feed", "stream_late_row_quarantine", "stream_exam_risk_labels",
+                "stream_bmi_category_counts", "stream_upsert_current_records", "stream_cohort_distribution"]
+
+
+@pytest.mark.parametrize("name", FEED_QUERIES)
+def test_feed_as_a_folder_of_parts_gives_the_same_rows(spark, small_dir, feed_dirs, name):
+    folder = f"{feed_dirs}/parts/exam_feed.parquet"
+    if not os.path.exists(folder):
+        feed = spark.read.parquet(f"{small_dir}/exam_feed.parquet")
+        feed.repartitionByRange(4, F.desc("received_at")).write.parquet(folder)
+    assert bag(getattr(queries, name)(spark, f"{feed_dirs}/parts").collect()) == bag(getattr(queries, name)(spark, small_dir).collect())
 
+
+def test_latest_files_first_and_a_new_checkpoint_lose_and_repeat_nothing(spark, small_dir, feed_dirs):
+    run = f"{feed_dirs}/late-{uuid.uuid4().hex[:6]}"
+    feed = spark.read.parquet(f"{small_dir}/exam_feed.parquet")
+    feed.repartitionByRange(4, F.desc("received_at")).write.parquet(f"{run}/feed")
+    for checkpoint in ("one", "two"):
+        sj.dedup_exam_feed(fd.read_feed_stream(spark, f"{run}/feed", files_per_trigger=1), f"{run}/out", f"{run}/{checkpoint}").awaitTermination()
+    assert bag(sj.read_landed(spark, f"{run}/out", S.FEED_SCHEMA).collect()) == bag(feed.distinct().collect())
+
+
+def test_arrival_dates_ignore_the_session_time_zone(spark, small_dir):
     def dates():
         ingest = queries.stream_ingest_exam_feed(spark, small_dir).groupBy("etl_date").count().collect()
         days = queries.approx_distinct_persons(spark, small_dir).select("day", "events").collect()
@@ -170,12 +192,10 @@ def test_arrival_dates_ignore_the_session_time_zone(spark, small_dir):
 
 
 def test_cohort_distribution_empties_when_the_last_person_leaves(spark, feed_dirs):
-    table = CurrentStateTable(spark, f"{feed_dirs}/leave-{uuid.uuid4().hex[:6]}", buckets=4)
-    counts = sj.CohortCounts(spark, f"{feed_dirs}/leave-counts-{uuid.uuid4().hex[:6]}")
+    table = CurrentStateTable(spark, f"{feed_dirs}/leave-{uuid.uuid4().hex[:6]}")
     batches = [[_ev(100, 0, 0, "I", 9)], [_ev(101, 1, 1, "U", 9, weight=45.0)], [_ev(102, 2, 2, "D", 9)]]
     seen = []
-    for version, rows in enumerate(batches):
-        events = spark.createDataFrame(rows, S.FEED_SCHEMA)
-        table.merge(events, on_change=lambda old, new, v=version: counts.apply(old, new, v))
-        seen.append(sorted((r.bmi_category, r["count"]) for r in counts.distribution().collect()))
+    for rows in batches:
+        table.merge(spark.createDataFrame(rows, S.FEED_SCHEMA))
+        seen.append(sorted((r.bmi_category, r["count"]) for r in sj.cohort_distribution(table).collect()))
     assert seen[0] == [("正常体重", 1)] and seen[1] == [("低体重", 1)] and seen[2] == []
