@@ -390,3 +390,19 @@ def prevalence_by_age_band(records: DataFrame, width: int = 10) -> DataFrame:
         "age_band", (F.col("age_band") + F.lit(width - 1)).alias("age_band_last"),
         "records", "with_cardio", "known", _rate(), (F.col("records") / total).alias("share"),
     )
+
+
+def cohort_by_age_band(outcomes: DataFrame, records: DataFrame, width: int = 10) -> DataFrame:
+    """Per age band: persons, those of the disease cohort, their share of it, and the prevalence.
+
+    A person has landed records and a known outcome; their age is the largest
+    landed one, and one positive outcome puts them into the cohort.
+    """
+    ages = records.groupBy("id").agg(F.max("age").alias("age"))
+    diseased = outcomes.where(F.col("cardio").isin(0, 1)).groupBy("id").agg(F.max("cardio").alias("cardio"))
+    bands = (ages.join(diseased, "id")
+             .groupBy((F.floor(F.col("age") / width) * width).cast("int").alias("age_from"))
+             .agg(F.count(F.lit(1)).alias("persons"), F.sum("cardio").alias("cohort")))
+    share = F.col("cohort") / F.nullif(F.sum("cohort").over(Window.partitionBy()), F.lit(0)) * F.lit(100)
+    return bands.select("age_from", "persons", "cohort", rules.percent_text(share).alias("percentage"),
+                        (F.col("cohort") / F.col("persons")).alias("cardio_rate"))

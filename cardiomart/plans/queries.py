@@ -12,8 +12,10 @@ the default run timestamp 2024-03-01 08:30:00, so the load date is
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardiomart.functions import schemas as S
@@ -252,6 +254,28 @@ def prevalence_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.prevalence_by_age_band(warehouse.distinct_rows(_landed(spark, data_dir)))
 
 
+def cohort_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the disease cohort and prevalence per ten-year age band, counted in persons."""
+    return reports.cohort_by_age_band(_outcomes(spark, data_dir), _landed(spark, data_dir))
+
+
+def mart_partition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows unchanged, relabelled, removed and added in each mart from one load date to the next.
+
+    Stores the marts of the default run, then those of the snapshot
+    ``cardio_data_next`` a day later beside them, and compares the partitions.
+    """
+    first = _warehouse_run(spark, data_dir, "mart_diff")
+    second = RunContext(spark, data_dir, first.root, run_ts="2024-03-02 08:30:00")
+    snapshot = readers.read_parquet(spark, readers.source_path(data_dir, "cardio_data_next"), S.SOURCE_SCHEMAS["cardio_data"])
+    jobs.load_ods(second, "cardio_data", snapshot)
+    jobs.build_dwd(second)
+    jobs.build_marts(second)
+    changes = [quality.label_changes(jobs.read_mart(first, name), jobs.read_mart(second, name), S.MART_LABEL[name])
+               .select(F.lit(name).alias("table_name"), "*") for name in S.MART_NAMES]
+    return reduce(DataFrame.unionByName, changes)
+
+
 # Source quality.
 
 def source_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,21 +536,25 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISEASE_COHORT_SQL = """
-SELECT DISTINCT r.id, r.cardio, d.diabetes_risk, l.lifestyle_score_label, b.bmi_category,
-       s.smoking_drinking_risk, o.health_score_label
-FROM {outcomes} r
-JOIN {diabetes_mart} d ON r.id = d.id
-JOIN {lifestyle_mart} l ON r.id = l.id
-JOIN {bmi_mart} b ON r.id = b.id
-JOIN {habit_mart} s ON r.id = s.id
-JOIN {overall_mart} o ON r.id = o.id
-WHERE r.cardio = 1 AND r.id IN (SELECT id FROM {pressure_mart})
+WITH diseased AS (SELECT DISTINCT id, cardio FROM {outcomes} WHERE cardio = 1),
+     staged AS (SELECT DISTINCT id FROM {pressure_mart}),
+     glucose AS (SELECT DISTINCT id, diabetes_risk FROM {diabetes_mart}),
+     lifestyles AS (SELECT DISTINCT id, lifestyle_score_label FROM {lifestyle_mart}),
+     weights AS (SELECT DISTINCT id, bmi_category FROM {bmi_mart}),
+     habits AS (SELECT DISTINCT id, smoking_drinking_risk FROM {habit_mart}),
+     scores AS (SELECT DISTINCT id, health_score_label FROM {overall_mart})
+SELECT id, cardio, diabetes_risk, lifestyle_score_label, bmi_category, smoking_drinking_risk, health_score_label
+FROM diseased JOIN staged USING (id) JOIN glucose USING (id) JOIN lifestyles USING (id)
+     JOIN weights USING (id) JOIN habits USING (id) JOIN scores USING (id)
 """
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disease cohort written as Spark SQL over the marts registered as views.
 
+    Each mart is reduced to its distinct labels per id before the join, so an id
+    with many records gives its label sets and not their records' product.
+
     View names carry a per-call suffix so they never replace a caller's views.
     """
     m = _marts(spark, data_dir)
@@ -543,6 +571,8 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 __all__ = [
+    "cohort_by_age_band",
+    "mart_partition_diff",
     "age_in_years",
     "stamp_etl_date",
     "audit_columns",

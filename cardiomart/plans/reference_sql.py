@@ -295,6 +295,14 @@ SELECT age_band, age_band + 9 AS age_band_last, records, with_cardio, known,
        records / (SELECT count(*) FROM recs) AS share
 FROM (SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, {_PREV_AGGS} FROM recs GROUP BY 1)"""
 
+COHORT_BY_AGE_BAND = f"""WITH {_LANDED}, ages AS (SELECT id, max(age) AS age FROM landed GROUP BY id),
+known AS (SELECT id, max(cardio) AS cardio FROM cardio_results WHERE cardio IN (0, 1) GROUP BY id),
+bands AS (SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS age_from, count(*) AS persons, CAST(sum(cardio) AS BIGINT) AS cohort
+          FROM ages JOIN known USING (id) GROUP BY 1)
+SELECT age_from, persons, cohort,
+       printf('%.2f%%', round(CAST(CAST(cohort / nullif((SELECT sum(cohort) FROM bands), 0) * 100 AS VARCHAR) AS DECIMAL(38, 18)), 2)) AS percentage,
+       cohort / persons AS cardio_rate FROM bands"""
+
 # Source quality.
 
 SOURCE_QUALITY_PROFILE = " UNION ALL ".join(

@@ -87,9 +87,12 @@ def query_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame
     """Run Spark SQL over DataFrames named as temporary views.
 
     Each keyword names a view (``query_views(spark, "SELECT ... FROM marts", marts=df)``).
-    The views stay registered in the session so the returned (lazy) result
-    can still be evaluated; later calls with the same names replace them.
+    The query is resolved at once, so the views are dropped again before it runs.
     """
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    try:
+        return spark.sql(sql)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)

@@ -95,3 +95,21 @@ def test_sketched_profile_close_to_exact(spark, medium_dir):
         s = sketched[name]
         assert (s.non_null, s.nulls, s.min_value, s.max_value) == (e.non_null, e.nulls, e.min_value, e.max_value)
         assert abs(s.distinct_values - e.distinct_values) <= max(1, 0.05 * e.distinct_values)
+
+
+def test_label_changes_pair_equal_labels_first(spark):
+    from cardiomart.operators import quality
+
+    schema = "id long, risk string"
+    before = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (3, "c"), (3, None), (4, "x")], schema)
+    after = spark.createDataFrame([(1, "a"), (1, "b"), (1, "c"), (1, "d"), (3, None), (3, "d"), (5, "x")], schema)
+    assert tuple(quality.label_changes(before, after, "risk").first()) == (7, 7, 3, 2, 2, 2)
+    assert tuple(quality.label_changes(after, before, "risk").first()) == (7, 7, 3, 2, 2, 2)
+    assert tuple(quality.label_changes(before, after.limit(0), "risk").first()) == (7, 0, 0, 0, 7, 0)
+
+
+def test_mart_partition_diff_keeps_its_laws(spark, small_dir):
+    rows = queries.mart_partition_diff(spark, small_dir).collect()
+    assert len(rows) == 6 and any(r.relabelled for r in rows) and any(r.added for r in rows)
+    for r in rows:
+        assert r.unchanged + r.relabelled + r.removed == r.rows_before and r.unchanged + r.relabelled + r.added == r.rows_after

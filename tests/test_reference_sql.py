@@ -36,7 +36,7 @@ ODD_NAMES = [
     "cohort_report", "cohort_report_corrected", "distribution_by_hypertension",
     "duplicate_source_rows", "conflicting_source_ids", "source_quality_profile",
     "quarantine_invalid_records", "build_dwd", "merge_exam_feed_current",
-    "stream_late_row_quarantine", "stream_cohort_distribution", "prevalence_by_risk_factor",
+    "sql_over_views", "cohort_by_age_band", "stream_late_row_quarantine", "stream_cohort_distribution", "prevalence_by_risk_factor",
 ]
 
 
