@@ -156,10 +156,12 @@ def token_runs(text: str) -> Iterator[list[tuple[int, int]]]:
 
 def fit_field(documents: DataFrame, text_col: str = "text", most: int = TRAINING_TEXTS, rounds: int = 6) -> SpanField:
     """A field fitted to the patterns' matches in at most ``most`` texts that may have any, chosen by hash."""
-    sample = (documents.select(F.col(text_col).alias("text")).where(F.col("text").rlike(r"@|[0-9][0-9 .()-]{6,}[0-9]"))
-              .orderBy(F.xxhash64("text"), "text").limit(most).collect())
+    likely = (documents.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("turn"))
+              .where(F.col("text").rlike(r"@|[0-9][0-9 .()-]{6,}[0-9]")))
+    turns = [r["turn"] for r in likely.select("turn").distinct().orderBy("turn").limit(most).collect()]
+    sample = likely.where(F.col("turn") <= max(turns, default=0)).select("turn", "text").distinct().collect()
     lessons = []
-    for (text,) in sample:
+    for _, text in sorted(sample):
         base = base_spans(text)
         for tokens in token_runs(text):
             if len(tokens) <= MOST_LESSON_TOKENS:
