@@ -9,9 +9,10 @@
 Commands: ``daily`` (land, detail tables, marts; prints rows per partition),
 ``export`` (append the run's marts to the serving store), ``report`` (cohort
 size and distributions from the serving store), ``train`` (fit the
-classifier on the stored marts and score a requests table), ``merge-feed``
-(apply a change-feed folder to the current-state table) and ``stream-feed``
-(keep the current-state table up to date from a feed folder as a stream).
+classifier on the stored marts and score a requests table), ``score`` (score a
+requests table with the model saved by ``train``), ``merge-feed`` (apply a
+change-feed folder to the current-state table) and ``stream-feed`` (keep the
+current-state table up to date from a feed folder as a stream).
 The session, cluster and resources come from ``spark-submit``.
 """
 
@@ -33,14 +34,14 @@ from cardiomart.streaming.current import CurrentStateTable
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="cardiomart", description=__doc__.split("\n\n")[0])
-    p.add_argument("command", choices=["daily", "export", "report", "train", "merge-feed", "stream-feed"])
+    p.add_argument("command", choices=["daily", "export", "report", "train", "score", "merge-feed", "stream-feed"])
     p.add_argument("--data-dir", required=True, help="folder of source tables (or of feed files)")
     p.add_argument("--root", required=True, help="shared folder holding the warehouse layers")
     p.add_argument("--run-ts", default=None, help="run timestamp 'yyyy-MM-dd HH:mm:ss' (default: now)")
     p.add_argument("--user", default=DEFAULT_USER, help="audit user")
     p.add_argument("--catalog", default=None, help="keep layers as catalog databases <catalog>_<layer>")
     p.add_argument("--corrected", action="store_true", help="use the corrected rules")
-    p.add_argument("--requests", default=None, help="table of rows to score (train)")
+    p.add_argument("--requests", default=None, help="table of rows to score (train, score)")
     p.add_argument("--pattern", default="*.parquet", help="names of the feed files in --data-dir (merge/stream)")
     p.add_argument("--show", type=int, default=100, help="rows of the result to print")
     return p
@@ -58,10 +59,12 @@ def run(spark: SparkSession, argv: list[str]):
         return jobs.serving_marts(ctx)["ads_bmi_analysis"].groupBy("bmi_category").count()
     if args.command == "report":
         return jobs.cohort_report(ctx)
-    if args.command == "train":
+    if args.command in ("train", "score"):
         if not args.requests:
-            raise SystemExit("train needs --requests")
+            raise SystemExit(f"{args.command} needs --requests")
         requests = readers.read_parquet(spark, args.requests, S.SCORE_REQUEST_SCHEMA)
+        if args.command == "score":
+            return jobs.score_with_saved_model(ctx, requests)
         return jobs.train_and_score(ctx, requests, corrected=args.corrected)
     if args.command == "merge-feed":
         events = (spark.read.schema(S.FEED_SCHEMA).option("pathGlobFilter", args.pattern)

@@ -1,24 +1,28 @@
 """Model features and classifiers over the risk marts (Spark MLlib).
 
 Feature rows come from an inner join of five marts on ``id`` alone, as the
-training job defines them: repeated ids multiply. Labels are mapped to fixed
+training job defines them: repeated ids multiply. Models are fitted on the
+distinct feature rows, weighted by how often each occurs, so the product of a
+much repeated id is counted and never formed. Labels are mapped to fixed
 numeric codes with ``when`` chains, features are packed with
 ``VectorAssembler``, and models are MLlib estimators, so fitting runs as
 distributed aggregations over partitions; only model coefficients (a few
-dozen numbers) ever reach the driver.
+dozen numbers) and the label texts ever reach the driver.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiomart.functions import labels as L
@@ -27,20 +31,41 @@ from cardiomart.functions import schemas as S
 
 FEATURES = S.MODEL_FEATURES
 LABEL = "health_score_label"
+ROWS = "rows"
+
+
+# What each mart gives to a feature row. The BMI mart comes last: its values vary
+# most, so the rows of one id stay few until the final join.
+_MART_FEATURES = {
+    "ads_overall_health_score": ["overall_health_score", "health_score_label"],
+    "ads_hypertension_risk": ["hypertension_risk"],
+    "ads_health_risk_analysis": ["healthy_lifestyle_score"],
+    "ads_smoking_drinking_risk": ["smoking_drinking_risk"],
+    "ads_bmi_analysis": ["bmi"],
+}
+_FEATURE_COLUMNS = FEATURES + ["health_score_label"]
 
 
 def feature_table(marts: dict[str, DataFrame]) -> DataFrame:
     """One training row per combination of matching rows of five marts (no dedup)."""
-    bmi = marts["ads_bmi_analysis"].select("id", "bmi")
-    overall = marts["ads_overall_health_score"].select("id", "overall_health_score", "health_score_label")
-    pressure = marts["ads_hypertension_risk"].select("id", "hypertension_risk")
-    life = marts["ads_health_risk_analysis"].select("id", "healthy_lifestyle_score")
-    habit = marts["ads_smoking_drinking_risk"].select("id", "smoking_drinking_risk")
-    joined = bmi.join(overall, "id").join(pressure, "id").join(life, "id").join(habit, "id")
-    return joined.select(
-        "id", "bmi", "overall_health_score", "hypertension_risk",
-        "healthy_lifestyle_score", "smoking_drinking_risk", "health_score_label",
-    )
+    parts = [marts[name].select("id", *columns) for name, columns in _MART_FEATURES.items()]
+    return reduce(lambda left, right: left.join(right, "id"), parts).select("id", *_FEATURE_COLUMNS)
+
+
+def weighted_features(marts: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows of ``feature_table`` without their ids; ``rows`` says how often each occurs there.
+
+    Each mart is counted per id and value before the join, and the counts are
+    multiplied, so an id repeated n times in every mart costs its distinct
+    values and not n to the fifth power.
+    """
+    parts = [
+        marts[name].groupBy("id", *columns).agg(F.count(F.lit(1)).alias(f"_{name}"))
+        for name, columns in _MART_FEATURES.items()
+    ]
+    joined = reduce(lambda left, right: left.join(right, "id"), parts)
+    times = reduce(lambda a, b: a * b, [F.col(f"_{name}") for name in _MART_FEATURES])
+    return joined.groupBy(*_FEATURE_COLUMNS).agg(F.sum(times).alias(ROWS))
 
 
 def encode_labels(features: DataFrame, corrected: bool = False) -> DataFrame:
@@ -50,15 +75,14 @@ def encode_labels(features: DataFrame, corrected: bool = False) -> DataFrame:
     shares code 4 with unknown; corrected mode gives it the medium code 1.
     """
     smoking = L.SMOKING_CODES_CORRECTED if corrected else L.SMOKING_CODES
-    return features.select(
-        "id",
-        F.col("bmi").cast("double").alias("bmi"),
-        F.col("overall_health_score").cast("double").alias("overall_health_score"),
-        rules.code_of("hypertension_risk", L.HYPERTENSION_CODES).alias("hypertension_risk"),
-        F.col("healthy_lifestyle_score").cast("double").alias("healthy_lifestyle_score"),
-        rules.code_of("smoking_drinking_risk", smoking).alias("smoking_drinking_risk"),
-        rules.code_of("health_score_label", L.HEALTH_CODES).alias("health_score_label"),
-    )
+    return features.withColumns({
+        "bmi": F.col("bmi").cast("double"),
+        "overall_health_score": F.col("overall_health_score").cast("double"),
+        "hypertension_risk": rules.code_of("hypertension_risk", L.HYPERTENSION_CODES),
+        "healthy_lifestyle_score": F.col("healthy_lifestyle_score").cast("double"),
+        "smoking_drinking_risk": rules.code_of("smoking_drinking_risk", smoking),
+        "health_score_label": rules.code_of("health_score_label", L.HEALTH_CODES),
+    })
 
 
 def complete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -69,11 +93,17 @@ def complete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-def assemble_features(encoded: DataFrame, label: str = LABEL, features: list[str] = FEATURES) -> DataFrame:
-    """Pack the five features into a vector beside the label; incomplete rows are left out."""
+def assemble_features(encoded: DataFrame, label: str = LABEL, features: list[str] = FEATURES,
+                      keep: str = "id") -> DataFrame:
+    """Pack the five features into a vector beside ``keep`` and the label; incomplete rows are left out."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
     rows = complete_rows(encoded, features)
-    return assembler.transform(rows).select("id", "features", F.col(label).alias("label"))
+    return assembler.transform(rows).select(keep, "features", F.col(label).alias("label"))
+
+
+def training_rows(marts: dict[str, DataFrame], corrected: bool = False) -> DataFrame:
+    """Distinct assembled training rows with their counts, for the weighted fit."""
+    return assemble_features(encode_labels(weighted_features(marts), corrected), keep=ROWS)
 
 
 def as_arrays(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -85,13 +115,20 @@ def fit_logistic(train: DataFrame, max_iter: int = 10, reg: float = 0.01,
                  elastic_net: float = 0.8) -> LogisticRegressionModel:
     """Regularised logistic regression of ``label`` on ``features``.
 
-    Multinomial when more than two classes occur (family ``auto``).
+    Multinomial when more than two classes occur (family ``auto``). A ``rows``
+    column, if there is one, says how many training rows each row stands for.
     """
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=max_iter,
         regParam=reg, elasticNetParam=elastic_net, family="auto",
     )
-    return lr.fit(train)
+    return (lr.setWeightCol(ROWS) if ROWS in train.columns else lr).fit(train)
+
+
+def _row_count(df: DataFrame, condition: Column | None = None) -> Column:
+    """Rows that ``df`` stands for, all or those that meet a condition."""
+    each = F.col(ROWS) if ROWS in df.columns else F.lit(1).cast("bigint")
+    return F.coalesce(F.sum(each if condition is None else F.when(condition, each)), F.lit(0).cast("bigint"))
 
 
 def logistic_parameters(model: LogisticRegressionModel, train: DataFrame) -> DataFrame:
@@ -110,7 +147,7 @@ def logistic_parameters(model: LogisticRegressionModel, train: DataFrame) -> Dat
         coef = [float(x) for x in model.coefficients.toArray()]
         params = [(0.0, 0.0, [0.0] * len(coef)), (1.0, float(model.intercept), coef)]
     table = spark.createDataFrame(params, "label double, intercept double, coefficients array<double>")
-    counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
+    counts = train.groupBy("label").agg(_row_count(train).alias("rows"))
     # One row per class: bounded by the number of classes, not by the data.
     return counts.join(F.broadcast(table), "label").select("label", "rows", "intercept", "coefficients")
 
@@ -126,8 +163,8 @@ def predict(model, rows: DataFrame) -> DataFrame:
 def accuracy(predictions: DataFrame) -> DataFrame:
     """Share of rows whose prediction equals the label (NULL for no rows)."""
     return predictions.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("prediction") == F.col("label"), 1)).alias("correct"),
+        _row_count(predictions).alias("rows"),
+        _row_count(predictions, F.col("prediction") == F.col("label")).alias("correct"),
     ).select(
         "rows", "correct",
         F.when(F.col("rows") > 0, F.col("correct") / F.col("rows")).alias("accuracy"),
@@ -150,17 +187,27 @@ def score_requests(model, requests: DataFrame, features: list[str] = FEATURES) -
 INDEXED_LABELS = ["health_score_label", "hypertension_risk", "smoking_drinking_risk"]
 
 
-def label_indexer(columns: list[str] = INDEXED_LABELS) -> StringIndexer:
-    """Index label strings by frequency, most frequent first, ties by string order."""
-    return StringIndexer(
-        inputCols=columns, outputCols=[f"{c}_index" for c in columns],
-        stringOrderType="frequencyDesc", handleInvalid="error",
+def label_indexer(weighted: DataFrame, columns: list[str] = INDEXED_LABELS) -> StringIndexerModel:
+    """Index label strings by frequency, most frequent first, ties by string order.
+
+    ``weighted`` holds distinct feature rows and their counts. A label column
+    has a handful of texts, so the ranking itself is small.
+    """
+    label = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("text")) for c in columns
+    ])).alias("label")
+    counts = (weighted.select(label, ROWS).where("label.text IS NOT NULL")
+              .groupBy("label.column", "label.text").agg(F.sum(ROWS).alias(ROWS)).collect())
+    ranked = sorted(counts, key=lambda r: (-r[ROWS], r["text"]))
+    return StringIndexerModel.from_arrays_of_labels(
+        [[r["text"] for r in ranked if r["column"] == c] for c in columns],
+        inputCols=columns, outputCols=[f"{c}_index" for c in columns], handleInvalid="error",
     )
 
 
-def index_labels(features: DataFrame, columns: list[str] = INDEXED_LABELS) -> DataFrame:
+def index_labels(features: DataFrame, weighted: DataFrame, columns: list[str] = INDEXED_LABELS) -> DataFrame:
     """Add ``<label>_index`` columns ranked by frequency (a NULL label fails the row)."""
-    indexed = label_indexer(columns).fit(features).transform(features)
+    indexed = label_indexer(weighted, columns).transform(features)
     return indexed.select("id", *columns, *[f"{c}_index" for c in columns])
 
 
@@ -170,14 +217,14 @@ FOREST_FEATURES = [
 ]
 
 
-def forest_pipeline(features: DataFrame, seed: int, num_trees: int = 20, max_depth: int = 5) -> Pipeline:
-    """Index labels as ranked over all of ``features``, assemble, and fit a Gini random forest on the raw overall score."""
+def forest_pipeline(weighted: DataFrame, seed: int, num_trees: int = 20, max_depth: int = 5) -> Pipeline:
+    """Index labels as ranked over all of ``weighted``, assemble, and fit a Gini random forest on the raw overall score."""
     assembler = VectorAssembler(inputCols=FOREST_FEATURES, outputCol="features")
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="label", numTrees=num_trees,
+        featuresCol="features", labelCol="label", weightCol=ROWS, numTrees=num_trees,
         maxDepth=max_depth, impurity="gini", seed=seed,
     )
-    return Pipeline(stages=[label_indexer().fit(features), assembler, forest])
+    return Pipeline(stages=[label_indexer(weighted), assembler, forest])
 
 
 def forest_training_rows(features: DataFrame) -> DataFrame:
@@ -186,8 +233,9 @@ def forest_training_rows(features: DataFrame) -> DataFrame:
     return rows.withColumn("label", F.col("overall_health_score").cast("double"))
 
 
-def fit_forest(features: DataFrame, seed: int = 42) -> PipelineModel:
-    return forest_pipeline(features, seed).fit(forest_training_rows(features))
+def fit_forest(weighted: DataFrame, seed: int = 42) -> PipelineModel:
+    """The forest over distinct feature rows and their counts."""
+    return forest_pipeline(weighted, seed).fit(forest_training_rows(weighted))
 
 
 def forest_predictions(model: PipelineModel, features: DataFrame) -> DataFrame:

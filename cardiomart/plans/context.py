@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from cardiomart.sources.store import CatalogStore, TableStore, ensure_checkpoint_dir, shared_root
+from cardiomart.sources.store import CatalogStore, JdbcStore, TableStore, ensure_checkpoint_dir, shared_root
 
 DEFAULT_RUN_TS = "2024-03-01 08:30:00"
 DEFAULT_USER = "default_user"
@@ -54,7 +54,8 @@ class RunContext:
     source split writes to, and ``models``.
 
     With ``catalog`` set, every layer is instead a catalog database named
-    ``<catalog>_<layer>`` whose tables live under ``root``.
+    ``<catalog>_<layer>`` whose tables live under ``root``. ``stores`` puts single
+    layers elsewhere, for example ``{"serving": JdbcStore(...)}``.
     """
 
     spark: SparkSession
@@ -63,6 +64,7 @@ class RunContext:
     run_ts: str | None = DEFAULT_RUN_TS
     user: str = DEFAULT_USER
     catalog: str | None = None
+    stores: dict[str, TableStore | CatalogStore | JdbcStore] = field(default_factory=dict)
     _ts: dt.datetime = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
@@ -88,7 +90,9 @@ class RunContext:
     def audit_time(self) -> str:
         return self._ts.strftime("%Y-%m-%d %H:%M:%S")
 
-    def store(self, layer: str) -> TableStore | CatalogStore:
+    def store(self, layer: str) -> TableStore | CatalogStore | JdbcStore:
+        if layer in self.stores:
+            return self.stores[layer]
         if self.catalog:
             return CatalogStore(self.spark, f"{self.catalog}_{layer}", f"{self.root}/{layer}")
         return TableStore(self.spark, f"{self.root}/{layer}")

@@ -9,6 +9,7 @@ same tables and other dates stay intact.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,6 +172,13 @@ def clean_csv(spark, path: str, corrected: bool = False, sep: str = ",") -> Data
     return cleaning.clean_csv_records(readers.read_csv(spark, path, sep), corrected)
 
 
+def fit_and_save(ctx: RunContext, train: DataFrame) -> LogisticRegressionModel:
+    """Fit the classifier and save it under the run's ``models`` folder."""
+    model = ml.fit_logistic(train)
+    model.write().overwrite().save(ctx.path("models", "logistic"))
+    return model
+
+
 def train_and_score(ctx: RunContext, requests: DataFrame, corrected: bool = False) -> DataFrame:
     """The training job: stored marts to features, fit, training accuracy, scored requests.
 
@@ -179,13 +187,22 @@ def train_and_score(ctx: RunContext, requests: DataFrame, corrected: bool = Fals
     read back with the training accuracy on every row.
     """
     stored = {name: read_mart(ctx, name) for name in S.MART_NAMES}
-    encoded = ml.encode_labels(ml.feature_table(stored), corrected)
-    train = ml.assemble_features(encoded)
-    model = ml.fit_logistic(train)
-    model.write().overwrite().save(ctx.path("models", "logistic"))
-    acc = ml.accuracy(ml.predict(model, train)).first()["accuracy"]
+    train = ml.training_rows(stored, corrected).checkpoint()
+    model = fit_and_save(ctx, train)
+    acc = ml.accuracy(model.transform(train)).first()["accuracy"]
     scored = ml.score_requests(model, requests).select(
         "request_id", "prediction", F.lit(acc).cast(T.DoubleType()).alias("training_accuracy")
     )
     ctx.serving.overwrite(scored, "scored_requests")
     return ctx.serving.read("scored_requests", scored.schema)
+
+
+def score_with_saved_model(ctx: RunContext, requests: DataFrame) -> DataFrame:
+    """Score requests with the classifier that the last training saved; nothing is fitted.
+
+    The scores go to ``new_scores`` in the serving database, in place of earlier ones.
+    """
+    model = LogisticRegressionModel.load(ctx.path("models", "logistic"))
+    scored = ml.score_requests(model, requests).select("request_id", "prediction")
+    ctx.serving.overwrite(scored, "new_scores")
+    return ctx.serving.read("new_scores", scored.schema)

@@ -332,11 +332,10 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, data_dir: str, label: str):
+    """The classifier, saved in a new run's folder, and the weighted rows it was fitted on."""
     ctx = _ctx(spark, data_dir, label)
-    train = _training_rows(spark, data_dir)
-    model = ml.fit_logistic(train)
-    model.write().overwrite().save(ctx.path("models", "logistic"))
-    return model, train
+    train = ml.training_rows(_marts(spark, data_dir)).checkpoint()
+    return jobs.fit_and_save(ctx, train), train
 
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,13 +345,13 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, train = _fitted(spark, data_dir, "logistic_predict")
-    return ml.predict(model, train)
+    model, _ = _fitted(spark, data_dir, "logistic_predict")
+    return ml.predict(model, _training_rows(spark, data_dir))
 
 
 def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     model, train = _fitted(spark, data_dir, "classification_accuracy")
-    return ml.accuracy(ml.predict(model, train))
+    return ml.accuracy(model.transform(train))
 
 
 def score_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,16 +366,17 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ml.index_labels(feature_table(spark, data_dir))
+    marts = _marts(spark, data_dir)
+    return ml.index_labels(ml.feature_table(marts), ml.weighted_features(marts))
 
 
 def random_forest_health_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest over BMI, lifestyle score and three label indexes (model saved)."""
     ctx = _ctx(spark, data_dir, "random_forest")
-    features = feature_table(spark, data_dir)
-    model = ml.fit_forest(features, seed=42)
+    marts = _marts(spark, data_dir)
+    model = ml.fit_forest(ml.weighted_features(marts).checkpoint(), seed=42)
     model.write().overwrite().save(ctx.path("models", "forest"))
-    return ml.forest_predictions(model, features)
+    return ml.forest_predictions(model, ml.feature_table(marts))
 
 
 def clean_csv_file(spark: SparkSession, csv_path: str, corrected: bool = False) -> DataFrame:

@@ -206,6 +206,10 @@ class JdbcStore:
     def append(self, df: DataFrame, name: str, partition_col: str | None = None) -> None:
         df.write.jdbc(self.url, name, mode="append", properties=self.properties)
 
+    def overwrite(self, df: DataFrame, name: str) -> None:
+        """Replace the rows of a table; the table itself, its grants and its indexes stay."""
+        df.write.option("truncate", "true").jdbc(self.url, name, mode="overwrite", properties=self.properties)
+
     def read(self, name: str, schema: T.StructType, etl_date: str | None = None,
              partition_col: str = "etl_date",
              split: tuple[str, int, int, int] | None = None) -> DataFrame:

@@ -16,5 +16,7 @@ def test_daily_export_report_train_and_merge(spark, small_dir):
     assert [r["count"] for r in report if r.report == "cohort_size"][0] > 0
     scored = run(spark, ["train", *base, "--requests", f"{small_dir}/score_requests.parquet"]).collect()
     assert scored and scored[0].training_accuracy > 0
+    again = run(spark, ["score", *base, "--requests", f"{small_dir}/score_requests.parquet"])
+    assert again.count() == len(scored)
     current = run(spark, ["merge-feed", *base, "--pattern", "exam_feed.parquet"])
     assert current.count() > 0

@@ -9,7 +9,9 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from cardiomart.operators import ml
-from cardiomart.plans import queries
+from cardiomart.plans import jobs, queries
+from cardiomart.plans.context import RunContext, new_run_root
+from cardiomart.sources.store import TableStore
 
 
 @pytest.fixture(scope="module")
@@ -50,24 +52,58 @@ def test_parameters_per_class(train, model):
         assert all(math.isfinite(c) for c in r.coefficients)
 
 
-def test_saved_model_and_scoring(spark, small_dir):
+def test_equal_requests_get_equal_predictions(spark, small_dir):
     scored = queries.score_new_records(spark, small_dir)
     requests = spark.read.parquet(f"{small_dir}/score_requests.parquet")
     complete = requests.dropna(subset=ml.FEATURES)
     assert scored.count() == complete.count()
-    same = scored.groupBy("bmi", "overall_health_score").agg(F.countDistinct("prediction").alias("n"))
-    assert same.agg(F.max("n")).first()[0] <= 2
-
-
-def test_train_and_score_job(spark, small_dir):
-    out = queries.train_and_score(spark, small_dir)
-    rows = out.collect()
-    assert rows and len({r.training_accuracy for r in rows}) == 1
+    same = (scored.select("request_id", "prediction").join(complete, "request_id")
+            .groupBy(*ml.FEATURES).agg(F.countDistinct("prediction").alias("n")))
+    assert same.agg(F.max("n")).first()[0] == 1
+
+
+def test_weighted_rows_stand_for_the_whole_product(spark, small_dir):
+    marts = queries._marts(spark, small_dir)
+    columns = ml.FEATURES + ["health_score_label"]
+    product = ml.feature_table(marts).groupBy(*columns).agg(F.count("*").alias("rows"))
+    weighted = ml.weighted_features(marts).select(*columns, "rows")
+    assert weighted.exceptAll(product).count() == product.exceptAll(weighted).count() == 0
+
+
+def test_weighted_fit_agrees_with_plain_fit(spark, small_dir, train, model):
+    weighted = ml.training_rows(queries._marts(spark, small_dir)).cache()
+    fitted = ml.fit_logistic(weighted)
+    plain = ml.accuracy(ml.predict(model, train)).first()
+    counted = ml.accuracy(fitted.transform(weighted)).first()
+    assert counted.rows == plain.rows == train.count()
+    assert counted.accuracy == pytest.approx(plain.accuracy, abs=0.01)
+    assert fitted.coefficientMatrix.toArray() == pytest.approx(model.coefficientMatrix.toArray(), rel=0.05, abs=0.01)
+
+
+def test_models_fit_where_one_id_repeats_in_every_mart(spark, odd_dir):
+    classes = queries.logistic_fit(spark, odd_dir).collect()
+    accuracy = queries.classification_accuracy(spark, odd_dir).first()
+    assert accuracy.rows == sum(r.rows for r in classes) > 10**10
+    assert accuracy.accuracy == accuracy.correct / accuracy.rows >= max(r.rows for r in classes) / accuracy.rows
+    forest = ml.fit_forest(ml.weighted_features(queries._marts(spark, odd_dir)))
+    assert forest.stages[-1].getNumTrees == 20
+
+
+def test_train_then_score_again_with_the_saved_model(spark, small_dir, train):
+    ctx = queries._warehouse_run(spark, small_dir, "train")
+    elsewhere = TableStore(spark, new_run_root(spark, "other-database"))
+    ctx = RunContext(spark, small_dir, ctx.root, stores={"serving": elsewhere})
+    requests = spark.read.parquet(f"{small_dir}/score_requests.parquet")
+    rows = jobs.train_and_score(ctx, requests).collect()
+    accuracy = queries.classification_accuracy(spark, small_dir).first().accuracy
+    assert rows and all(r.training_accuracy == pytest.approx(accuracy) for r in rows)
+    assert accuracy >= _majority_share(train)
+    again = jobs.score_with_saved_model(ctx, requests).collect()
+    assert {(r.request_id, r.prediction) for r in again} == {(r.request_id, r.prediction) for r in rows}
+    assert elsewhere.exists("scored_requests") and elsewhere.exists("new_scores")
 
 
 def test_logistic_fit_saves_model(spark, small_dir, scratch):
-    from cardiomart.plans.context import RunContext
-
     ctx = RunContext.fresh(spark, small_dir, "save")
     train = ml.assemble_features(queries.encode_labels(spark, small_dir))
     fitted = ml.fit_logistic(train)
