@@ -32,6 +32,8 @@ ad ads advert advertisement advertising sponsored promo banner breadcrumb breadc
 footer cookie cookies consent notice popup modal newsletter subscribe share sharing social related comment comments
 disqus reply replies respond complementary contentinfo search widget
 """.split())
+#: Elements around the whole page: their classes tell which parts it has, such as "with-sidebar".
+WHOLE_PAGE = frozenset(("html", "body"))
 #: Elements that run inside a line; all others end a block.
 INLINE = frozenset("""
 a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span
@@ -79,7 +81,8 @@ class BlockParser(HTMLParser):
             skipped, margin, article = self.state()
             names = {n for key, value in attrs if key in ("class", "id", "role") and value
                      for n in re.split(r"[^a-z]+", value.lower())}
-            margin = margin or tag in MARGINS or bool(names & MARGIN_NAMES) or (tag == "header" and not article)
+            named = bool(names & MARGIN_NAMES) and tag not in WHOLE_PAGE
+            margin = margin or tag in MARGINS or named or (tag == "header" and not article)
             if tag in ("article", "main") and not margin:
                 self.articles += not article
                 article = article or self.articles

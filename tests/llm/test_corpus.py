@@ -32,6 +32,7 @@ def test_main_text_of_a_marked_article():
     <aside>Related</aside><form><p>Mail me</p></form><script>var t="</p>";</script><section id="comments"><p>Nice post, I like it.</p></section>
     <p>End.</article><aside>More</aside><footer>&copy; me</footer></body></html>"""
     assert main_text.main_text(page) == "Title A & b cd Short. End."
+    assert main_text.main_text(page.replace("<body>", "<body class='with-sidebar'>")) == "Title A & b cd Short. End."
     assert [main_text.main_text(x) for x in (None, "", "<nav>x</nav>", "<p")] == ["", "", "", ""]
 
 
