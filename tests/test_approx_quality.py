@@ -41,9 +41,17 @@ def test_bmi_quartiles_within_rank_error(spark, medium_dir):
             assert _rank_ok(vs, q, v)
 
 
-def test_pressure_quantiles_ordered(spark, small_dir):
-    for r in queries.approx_pressure_quantiles(spark, small_dir).collect():
-        assert r.hi_p50 <= r.hi_p90 and r.lo_p50 <= r.lo_p90
+def test_pressure_quantiles_within_rank_error(spark, small_dir):
+    values = {}
+    for r in queries.hypertension_risk(spark, small_dir).collect():
+        values.setdefault(r.hypertension_risk, []).append(r)
+    rows = queries.approx_pressure_quantiles(spark, small_dir).collect()
+    assert {r.hypertension_risk: r.rows for r in rows} == {k: len(v) for k, v in values.items()}
+    for r in rows:
+        for column, median, ninetieth in (("ap_hi", r.hi_p50, r.hi_p90), ("ap_lo", r.lo_p50, r.lo_p90)):
+            known = [float(v[column]) for v in values[r.hypertension_risk] if v[column] is not None]
+            assert median <= ninetieth if known else median is ninetieth is None
+            assert not known or _rank_ok(known, 0.5, median) and _rank_ok(known, 0.9, ninetieth)
 
 
 def test_profile_counts_add_up(spark, odd_dir):

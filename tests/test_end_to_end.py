@@ -85,6 +85,33 @@ def test_cohort_and_reports(spark, tiny_dir):
     assert positions == [(1, 2), (2, 3), (3, 4)]
 
 
+def test_prevalence_by_age_band(spark, tiny_dir):
+    bands = queries.prevalence_by_age_band(spark, tiny_dir).collect()
+    assert sorted((r.age_band, r.age_band_last, r.records, r.with_cardio, r.known, r.share) for r in bands) == [
+        (40, 49, 1, 1, 1, 0.25), (50, 59, 2, 1, 2, 0.5), (60, 69, 1, 1, 1, 0.25)]
+
+
+def test_narrow_tables_land_by_their_own_rules(spark, tiny_dir):
+    ctx = RunContext.fresh(spark, tiny_dir, "narrow")
+    people = spark.createDataFrame(
+        [(1, 50, 1, 170, 65.0), (2, 0, 1, 170, 65.0), (3, 50, 2, 251, 70.0)], S.SOURCE_SCHEMAS["user_info"])
+    landed = jobs.load_ods(ctx, "user_info", people).collect()
+    assert [(r.id, r.age, r.etl_date) for r in landed] == [(1, 50, "20240229")]
+    metrics = spark.createDataFrame([(1, -5, 70, 1, 1), (2, None, 80, 9, 0)], S.SOURCE_SCHEMAS["health_metrics"])
+    landed = jobs.load_ods(ctx, "health_metrics", metrics).collect()
+    assert sorted((r.id, r.ap_hi, r.gluc) for r in landed) == [(1, -5, 1), (2, None, 0)]
+
+
+def test_source_split_by_hand(spark, tiny_dir):
+    ctx = RunContext.fresh(spark, tiny_dir, "split-by-hand")
+    returned = jobs.split_source(ctx).groupBy("table_name").count().collect()
+    stored = {name: ctx.source_db.read(name, S.SOURCE_SCHEMAS[name]) for name in ("user_info", "lifestyle", "cardio_results")}
+    assert {tuple(r) for r in stored["cardio_results"].collect()} == {(r[0], r[12]) for r in RECORDS}
+    assert {tuple(r) for r in stored["lifestyle"].select("id", "smoke", "alco", "active").collect()} == {
+        (r[0], r[9], r[10], r[11]) for r in RECORDS}
+    assert {r.table_name: r["count"] for r in returned}["user_info"] == stored["user_info"].count()
+
+
 def test_corrected_mode(spark, tiny_dir):
     overall = queries.overall_health_score_corrected(spark, tiny_dir)
     assert _by_id(overall, "health_score_label")[1] == L.HEALTH_EXCELLENT
