@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 #: White space at the ends of a line that does not matter.
 BLANKS = " \t\n\x0b\x0c\r"
 SLOTS = 4
+#: Very common lines are cut into parts of at most one in so many of all references.
+PARTS = 1000
 FILTER = "shard int, slots binary"
 
 
@@ -171,9 +173,16 @@ class LineIndex:
         self.update(keys.join(self.exact(keys), "key", "left_anti"), forget=True)
 
     def repeated(self, least_documents: int) -> DataFrame:
-        """``key`` and ``last``, the largest id, of lines that at least so many documents hold."""
-        return (self.exact().groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last"))
-                .where(F.col("documents") >= least_documents).select("key", "last"))
+        """``key``, ``last`` (the largest id) and ``parts`` of lines that at least so many documents hold.
+
+        A line is dealt with in as many parts as it has thousandths of all
+        references, so fewer than ``PARTS`` lines have more than one.
+        """
+        references = self.spark.read.parquet(*self.references).count()
+        lines = (self.exact().groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last"))
+                 .where(F.col("documents") >= least_documents))
+        parts = F.ceil(F.col("documents") * PARTS / max(references, 1))
+        return self.spark.read.parquet(self.write(lines.select("key", "last", parts.alias("parts")), "repeated"))
 
     def clean(self, documents: DataFrame, least_documents: int = 3) -> DataFrame:
         """``documents`` with ``kept``, the text without its repeated lines, ``n_lines`` and ``n_dropped``.
@@ -182,7 +191,12 @@ class LineIndex:
         the one with the largest id. A null or empty text is one empty line;
         rows with equal ids count as one document and are all cleaned.
         """
-        held = self.exact().join(self.repeated(least_documents), "key")
+        repeated = self.repeated(least_documents)
+        common = repeated.where("parts > 1").select("key", F.col("parts").alias("cut_into"))
+        part = F.pmod(F.xxhash64("doc_id"), F.coalesce("cut_into", F.lit(1)))
+        held = (self.exact().join(F.broadcast(common), "key", "left").select("key", "doc_id", part.alias("part"))
+                .join(repeated.select("key", "last", F.explode(F.sequence(F.lit(1), "parts")).alias("part"))
+                      .withColumn("part", F.col("part") - 1), ["key", "part"]))
         drops = (held.where(F.col("doc_id").isNull() | (F.col("doc_id") < F.col("last")))
                  .groupBy("doc_id").agg(F.collect_list("key").alias("drop")).withColumnRenamed("doc_id", "drop_id"))
         least = self.least_chars
