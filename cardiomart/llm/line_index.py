@@ -110,12 +110,16 @@ class LineIndex:
                         lambda x: F.length(F.btrim(x, F.lit(BLANKS))) >= self.least_chars)
         return documents.select("doc_id", F.explode(F.array_distinct(F.transform(long, line_key))).alias("key"))
 
-    def exact(self, keys: DataFrame | None = None) -> DataFrame:
-        """``key`` and ``doc_id`` of all references that hold, or those of ``keys``."""
-        log = self.spark.read.parquet(*self.references)
-        if keys is not None:
-            log = log.join(keys.select("key"), "key", "left_semi")
-        return log.groupBy("key", "doc_id").agg(F.sum("change").alias("held")).where("held > 0").drop("held")
+    def log(self) -> DataFrame:
+        return self.spark.read.parquet(*self.references)
+
+    def exact(self) -> DataFrame:
+        """``key`` and ``doc_id`` of all references that hold."""
+        return self.log().groupBy("key", "doc_id").agg(F.sum("change").alias("held")).where("held > 0").drop("held")
+
+    def held_keys(self) -> DataFrame:
+        """The ``key`` of every line that some document holds, by its number of references."""
+        return self.log().groupBy("key").agg(F.sum("change").alias("held")).where("held > 0").select("key")
 
     def sharded(self, keys: DataFrame) -> DataFrame:
         """Distinct ``keys`` with their shard and the 64 bits that the filters use."""
@@ -132,7 +136,7 @@ class LineIndex:
 
         likely = (self.sharded(keys).groupBy("shard").cogroup(self.spark.read.parquet(self.filters).groupBy("shard"))
                   .applyInPandas(probe, "key binary"))
-        return self.exact(likely).select("key").distinct()
+        return self.held_keys().join(likely, "key", "left_semi")
 
     def update(self, keys: DataFrame, forget: bool = False) -> None:
         """Write new filters that know ``keys`` too, or no longer. A full filter gets another one beside it."""
@@ -170,7 +174,7 @@ class LineIndex:
         gone = self.write(self.lines(documents).withColumn("change", F.lit(-1)), "references")
         self.references.append(gone)
         keys = self.spark.read.parquet(gone).select("key").distinct()
-        self.update(keys.join(self.exact(keys), "key", "left_anti"), forget=True)
+        self.update(keys.join(self.held_keys(), "key", "left_anti"), forget=True)
 
     def repeated(self, least_documents: int) -> DataFrame:
         """``key``, ``last`` (the largest id) and ``parts`` of lines that at least so many documents hold.
@@ -178,7 +182,7 @@ class LineIndex:
         A line is dealt with in as many parts as it has thousandths of all
         references, so fewer than ``PARTS`` lines have more than one.
         """
-        references = self.spark.read.parquet(*self.references).count()
+        references = self.log().count()
         lines = (self.exact().groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last"))
                  .where(F.col("documents") >= least_documents))
         parts = F.ceil(F.col("documents") * PARTS / max(references, 1))
