@@ -68,13 +68,16 @@ def bounded_loads(counts: np.ndarray, owners: np.ndarray, quotas: list[int]) ->
 
 
 def shard_documents(documents: DataFrame, shards: int = 24, virtual_nodes: int = 64,
-                    id_col: str = "doc_id", group_col: str = "text") -> DataFrame:
+                    id_col: str = "doc_id", group_col: str = "text", time_col: str | None = None) -> DataFrame:
     """Every row of ``documents`` with its ``shard`` and its ``slot`` in the shard.
 
     Slots count from 0 without gaps. Rows with equal ``group_col`` share a
     shard unless its quota ends among them. Nulls are values like any other;
     repeated rows get slots of their own; an empty table gives an empty result. Existing columns named ``shard`` or ``slot`` are
     replaced, all others are kept.
+
+    With ``time_col``, a column of times from 0 to 1, the slots of each shard
+    follow these times, nulls last. The shards stay the same.
     """
     points, owners = ring_points(shards, virtual_nodes)
 
@@ -82,9 +85,12 @@ def shard_documents(documents: DataFrame, shards: int = 24, virtual_nodes: int =
     def home(position: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(points, position.to_numpy()) % len(points))
 
+    # Rows alike in hash, turn and time can change places: whichever comes first, the shards get the same times.
+    time = F.coalesce(F.col(f"`{time_col}`").cast("double"), F.lit(1.5)) if time_col else F.lit(0.5)
     rows = documents.select(
         F.struct(*[F.col(f"`{c}`") for c in documents.columns if c not in ("shard", "slot")]).alias("row"),
         F.xxhash64(group_col).alias("position"), F.xxhash64(id_col, group_col).alias("turn"), F.lit(1).alias("one"),
+        ((time - 0.5) * F.lit(2.0**62)).cast("long").alias("time"),
     ).withColumn("point", home("position"))
     counts = np.zeros(len(points), dtype=np.int64)
     for point, n in rows.groupBy("point").count().collect():
@@ -100,6 +106,8 @@ def shard_documents(documents: DataFrame, shards: int = 24, virtual_nodes: int =
         at = np.searchsorted(ranges[:, 0], row, side="right") - 1
         return pd.DataFrame({"shard": ranges[at, 1], "slot": ranges[at, 2] + row - ranges[at, 0]})
 
-    numbered = running_totals(rows, "point", ["position", "turn"], "one", "before", cell_bits(total), cut_by=2)
-    return (numbered.withColumn("place", place("point", "before"))
-            .select("row.*", "place.shard", "place.slot"))
+    numbered = running_totals(rows, "point", ["position", "turn", "time"], "one", "before", cell_bits(total), cut_by=2)
+    placed = numbered.withColumn("place", place("point", "before")).select("row", "turn", "time", "one", "place.shard", "place.slot")
+    if time_col:
+        placed = running_totals(placed.drop("slot"), "shard", ["time", "turn"], "one", "slot", cell_bits(total) + 2)
+    return placed.select("row.*", "shard", "slot")

@@ -36,15 +36,15 @@ def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix reads them, in the order of training."""
+    """Documents as often as the mix reads them, in the order of training, with their ``position`` in it from 0 to 1."""
     plan = curriculum.plan_curriculum(docs)
     return (plan.select("row", "tie", F.explode("positions").alias("position"))
-            .orderBy("position", "tie").select("row.*"))
+            .orderBy("position", "tie").select("row.*", "position"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their training shard and their slot in it."""
-    return ring.shard_documents(docs)
+    """Documents with their training shard and their slot in it; the slots of a shard keep the order of training."""
+    return ring.shard_documents(docs, time_col="position")
 
 
 STAGES = [

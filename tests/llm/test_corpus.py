@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cardiomart.llm import (benchmark_leaks, cap_filters, components, curriculum, line_index, main_text, passage_quality,
                             personal_data, random_secrets, ring, simhash)
 
@@ -150,6 +151,19 @@ def test_shards_are_level_and_keep_equal_texts(spark):
     assert ring.shard_documents(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_shards_keep_the_order_of_training(spark):
+    texts = [f"text {i} " + "word " * (i % 9) for i in range(150)]
+    mixed = corpus_pipeline.mix(spark, documents(spark, texts, ["a", "b", "c"]), "")
+    rows = corpus_pipeline.shard(spark, mixed, "").collect()
+    assert len(rows) == mixed.count() > len({r["doc_id"] for r in rows})
+    shards = collections.defaultdict(list)
+    for r in sorted(rows, key=lambda r: r["slot"]):
+        shards[r["shard"]].append(r)
+    for held in shards.values():
+        assert [r["slot"] for r in held] == list(range(len(held)))
+        assert [r["position"] for r in held] == sorted(r["position"] for r in held)
+
+
 def test_fingerprints_and_groups(spark):
     random = np.random.default_rng(2)
     words = [f"w{i}" for i in range(50)]
