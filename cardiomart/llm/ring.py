@@ -101,13 +101,15 @@ def shard_documents(documents: DataFrame, shards: int = 24, virtual_nodes: int =
     starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
 
     @F.pandas_udf("shard int, slot long")
-    def place(point: pd.Series, before: pd.Series) -> pd.DataFrame:
-        row = starts[point.to_numpy()] + before.to_numpy()
+    def place(point: pd.Series, before: pd.Series, among: pd.Series) -> pd.DataFrame:
+        row = starts[point.to_numpy()] + before.to_numpy() + among.to_numpy()
         at = np.searchsorted(ranges[:, 0], row, side="right") - 1
         return pd.DataFrame({"shard": ranges[at, 1], "slot": ranges[at, 2] + row - ranges[at, 0]})
 
-    numbered = running_totals(rows, "point", ["position", "turn", "time"], "one", "before", cell_bits(total), cut_by=2)
-    placed = numbered.withColumn("place", place("point", "before")).select("row", "turn", "time", "one", "place.shard", "place.slot")
+    groups = rows.groupBy("point", "position").agg(F.sum("one").alias("size"))
+    groups = running_totals(groups, "point", ["position"], "size", "before", cell_bits(total)).select("position", "before")
+    numbered = running_totals(rows, "position", ["turn", "time"], "one", "among", cell_bits(total), of_group=groups)
+    placed = numbered.withColumn("place", place("point", "before", "among")).select("row", "turn", "time", "one", "place.shard", "place.slot")
     if time_col:
         placed = running_totals(placed.drop("slot"), "shard", ["time", "turn"], "one", "slot", cell_bits(total) + 2)
     return placed.select("row.*", "shard", "slot")

@@ -151,6 +151,14 @@ def test_shards_are_level_and_keep_equal_texts(spark):
     assert ring.shard_documents(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_few_equal_texts_are_split_between_shards(spark):
+    rows = ring.shard_documents(documents(spark, [f"text {i % 400}" for i in range(4000)]), shards=5, virtual_nodes=1).collect()
+    homes = collections.defaultdict(set)
+    for r in rows:
+        homes[r["text"]].add(r["shard"])
+    assert len(rows) == 4000 and sum(len(h) > 1 for h in homes.values()) <= 2 * 5  # a border for each shard and each ring point
+
+
 def test_shards_keep_the_order_of_training(spark):
     texts = [f"text {i} " + "word " * (i % 9) for i in range(150)]
     mixed = corpus_pipeline.mix(spark, documents(spark, texts, ["a", "b", "c"]), "")
