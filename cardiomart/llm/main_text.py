@@ -34,6 +34,8 @@ disqus reply replies respond complementary contentinfo search widget
 """.split())
 #: Elements around the whole page: their classes tell which parts it has, such as "with-sidebar".
 WHOLE_PAGE = frozenset(("html", "body"))
+#: All that may stand in a head; any other element ends it, as HTML allows to leave out the end tag.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
 #: Elements that run inside a line; all others end a block.
 INLINE = frozenset("""
 a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span
@@ -74,7 +76,14 @@ class BlockParser(HTMLParser):
         _, margin, article = self.state()
         self.blocks.append(Block(margin=margin, article=article))
 
+    def close_head(self) -> None:
+        depth = next((i for i, x in enumerate(self.open) if x[0] == "head"), None)
+        if depth is not None:
+            del self.open[depth:]
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in HEAD_PARTS:
+            self.close_head()
         if tag in IMPLIED_END and self.open and self.open[-1][0] == tag:
             self.open.pop()
         if tag not in VOID:

@@ -37,6 +37,14 @@ def test_main_text_of_a_marked_article():
     assert [main_text.main_text(x) for x in (None, "", "<nav>x</nav>", "<p")] == ["", "", "", ""]
 
 
+PROSE = "This is the text of the article and it is long enough to be judged by the words that are in it."
+
+
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<div>"])
+def test_a_head_may_lack_its_end_tag(start):
+    assert main_text.main_text(f"<html><head><title>T</title><meta charset=utf-8><style>p{{}}</style>{start}{PROSE}") == PROSE
+
+
 def test_short_blocks_follow_their_neighbours():
     prose = "This is the text of the article and it is long enough to be judged by the words that are in it."
     page = f"<div><a href=a>Home</a> <a href=b>News</a></div><div>Menu</div><p>{prose}</p><h3>Next</h3><p>{prose}</p><div>Up</div><div><a href=c>About this site</a></div>"
