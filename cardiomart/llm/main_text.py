@@ -9,6 +9,7 @@ decided neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -52,11 +53,15 @@ SHORT, STOP_SHARE = 70, 0.25
 
 @dataclass
 class Block:
-    """Text between two block borders, with the characters that are links and the part of the page it is in."""
+    """Text between two block borders, with the characters that are links and the part of the page it is in.
+
+    ``named`` is the number of the innermost element around it that is named like a margin.
+    """
 
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     margin: bool = False
+    named: int = 0
     article: int = 0
 
 
@@ -66,15 +71,16 @@ class BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block()]
-        self.open: list[tuple[str, bool, bool, int]] = []  # element, skipped, margin, number of the article
+        self.open: list[tuple[str, bool, bool, int, int]] = []  # element, skipped, margin, number of the name and the article
+        self.around = [0]  # for each element named like a margin, the next one around it
         self.articles = self.links = 0
 
-    def state(self) -> tuple[bool, bool, int]:
-        return self.open[-1][1:] if self.open else (False, False, 0)
+    def state(self) -> tuple[bool, bool, int, int]:
+        return self.open[-1][1:] if self.open else (False, False, 0, 0)
 
     def border(self) -> None:
-        _, margin, article = self.state()
-        self.blocks.append(Block(margin=margin, article=article))
+        _, margin, named, article = self.state()
+        self.blocks.append(Block(margin=margin, named=named, article=article))
 
     def close_head(self) -> None:
         depth = next((i for i, x in enumerate(self.open) if x[0] == "head"), None)
@@ -87,15 +93,17 @@ class BlockParser(HTMLParser):
         if tag in IMPLIED_END and self.open and self.open[-1][0] == tag:
             self.open.pop()
         if tag not in VOID:
-            skipped, margin, article = self.state()
+            skipped, margin, named, article = self.state()
             names = {n for key, value in attrs if key in ("class", "id", "role") and value
                      for n in re.split(r"[^a-z]+", value.lower())}
-            named = bool(names & MARGIN_NAMES) and tag not in WHOLE_PAGE
-            margin = margin or tag in MARGINS or named or (tag == "header" and not article)
+            if names & MARGIN_NAMES and tag not in WHOLE_PAGE:
+                self.around.append(named)
+                named = len(self.around) - 1
+            margin = margin or tag in MARGINS or (tag == "header" and not article)
             if tag in ("article", "main") and not margin:
                 self.articles += not article
                 article = article or self.articles
-            self.open.append((tag, skipped or tag in SKIPPED, margin, article))
+            self.open.append((tag, skipped or tag in SKIPPED, margin, named, article))
             self.links += tag == "a"
         if tag not in INLINE:
             self.border()
@@ -128,6 +136,32 @@ def first_pass(block: Block, text: str) -> bool | None:
     return True if block.article else None
 
 
+def mark_named_margins(blocks: list[tuple[Block, str]], around: list[int]) -> None:
+    """Make blocks in elements named like a margin margins, but for wrappers of the story.
+
+    A class such as "with-sidebar" tells what a wrapper has, not what it is. Of
+    the elements with such names, the one with the most long text right in it,
+    in one article or in none, may be such a wrapper. It is if less long text
+    has no such name around it; outside an article, if less than a third has
+    none and the element holds half of all text. The elements around it are
+    wrappers too.
+    """
+    size, long = Counter(), Counter()
+    for b, text in blocks:
+        if not b.margin:
+            size[b.named] += len(text)
+            long[b.named, b.article] += len(text) if first_pass(b, text) else 0
+    free = sum(n for (named, _), n in long.items() if not named)
+    story, article = max((x for x in long if x[0]), key=long.get, default=(0, 0))
+    wrappers = {0}
+    if long[story, article] > free * (1 if article else 3) and (article or 2 * size[story] >= size.total()):
+        while story:
+            wrappers.add(story)
+            story = around[story]
+    for b, _ in blocks:
+        b.margin = b.margin or b.named not in wrappers
+
+
 def second_pass(labels: list[bool | None], articles: list[int]) -> list[bool]:
     """Give open blocks the label of the nearest decided block before or after them.
 
@@ -160,7 +194,8 @@ def main_text(html: str | None) -> str:
     if not parser.rawdata.startswith("<"):  # the rest of a page cut off inside a tag is no text
         parser.close()
     blocks = [(b, text) for b in parser.blocks if (text := " ".join("".join(b.parts).split()))]
-    if parser.articles:
+    mark_named_margins(blocks, parser.around)
+    if any(b.article and not b.margin for b, _ in blocks):
         blocks = [(b, text) for b, text in blocks if b.article and not b.margin]
     labels = [first_pass(b, text) for b, text in blocks]
     kept = second_pass(labels, [b.article for b, _ in blocks])

@@ -45,6 +45,19 @@ def test_a_head_may_lack_its_end_tag(start):
     assert main_text.main_text(f"<html><head><title>T</title><meta charset=utf-8><style>p{{}}</style>{start}{PROSE}") == PROSE
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content with-sidebar'><div>{0}</div><div class=sidebar><p>{1}</p></div></div>",
+    "<div class='site has-sidebar'><div class='content has-comments'><p>{0}</p></div></div><div class=sidebar>{1}</div>",
+    "<article class='post category-newsletter'><p>{0}</p></article><div class=comments><article class=comment>{1}</article></div>",
+    "<div class='content with-sidebar'><main><p>{0}</p></main><div class=sidebar>{1}</div></div>",
+    "<article><p>{0}</p></article><div class=comments>" + 9 * "<article class=comment><p>{1}</p></article>" + "</div>",
+])
+def test_a_wrapper_named_after_a_margin_is_none(page):
+    other = "You are here for the first time and it is good that you will read what others say."
+    assert main_text.main_text(page.format(f"{PROSE} {PROSE}", other)) == f"{PROSE} {PROSE}"
+    assert main_text.main_text(f"<div>Home</div><div class=comments>{PROSE}</div><p>{other}</p>").endswith(other)
+
+
 def test_short_blocks_follow_their_neighbours():
     prose = "This is the text of the article and it is long enough to be judged by the words that are in it."
     page = f"<div><a href=a>Home</a> <a href=b>News</a></div><div>Menu</div><p>{prose}</p><h3>Next</h3><p>{prose}</p><div>Up</div><div><a href=c>About this site</a></div>"
