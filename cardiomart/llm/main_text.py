@@ -162,6 +162,15 @@ def mark_named_margins(blocks: list[tuple[Block, str]], around: list[int]) -> No
         b.margin = b.margin or b.named not in wrappers
 
 
+def article_holds_story(blocks: list[tuple[Block, str]]) -> bool:
+    """Whether an article has at least as much long text as all that is outside of articles."""
+    long = Counter()
+    for b, text in blocks:
+        if not b.margin:
+            long[b.article] += len(text) if first_pass(b, text) else 0
+    return any(article and n >= long[0] for article, n in long.items())
+
+
 def second_pass(labels: list[bool | None], articles: list[int]) -> list[bool]:
     """Give open blocks the label of the nearest decided block before or after them.
 
@@ -186,8 +195,9 @@ def second_pass(labels: list[bool | None], articles: list[int]) -> list[bool]:
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by one space; empty if there is none.
 
-    Where a page marks an article, blocks outside it and inserts such as adverts
-    and comments are left out before the others are judged.
+    Where a page marks its story as an article, blocks outside it and inserts
+    such as adverts and comments are left out before the others are judged.
+    Marks on lesser parts, such as teasers beside the story, do not count.
     """
     parser = BlockParser()
     parser.feed(html or "")
@@ -195,8 +205,11 @@ def main_text(html: str | None) -> str:
         parser.close()
     blocks = [(b, text) for b in parser.blocks if (text := " ".join("".join(b.parts).split()))]
     mark_named_margins(blocks, parser.around)
-    if any(b.article and not b.margin for b, _ in blocks):
+    if article_holds_story(blocks):
         blocks = [(b, text) for b, text in blocks if b.article and not b.margin]
+    else:
+        for b, _ in blocks:
+            b.article = 0
     labels = [first_pass(b, text) for b, text in blocks]
     kept = second_pass(labels, [b.article for b, _ in blocks])
     return " ".join(text for (_, text), keep in zip(blocks, kept) if keep)

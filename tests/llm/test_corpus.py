@@ -58,6 +58,13 @@ def test_a_wrapper_named_after_a_margin_is_none(page):
     assert main_text.main_text(f"<div>Home</div><div class=comments>{PROSE}</div><p>{other}</p>").endswith(other)
 
 
+def test_teasers_marked_as_articles_do_not_replace_the_story():
+    cards = 6 * "<article><a href=x>Read what else is new in the town and in the country, and why it is so</a></article>"
+    assert main_text.main_text(f"<div><p>{PROSE}</p><p>{PROSE}</p></div>{cards}") == f"{PROSE} {PROSE}"
+    cards = 6 * "<article><h3>More</h3><p>It is the first of the days on which all that was new is now old.</p></article>"
+    assert f"{PROSE} {PROSE}" in main_text.main_text(f"<div><p>{PROSE}</p><p>{PROSE}</p></div>{cards}")
+
+
 def test_short_blocks_follow_their_neighbours():
     prose = "This is the text of the article and it is long enough to be judged by the words that are in it."
     page = f"<div><a href=a>Home</a> <a href=b>News</a></div><div>Menu</div><p>{prose}</p><h3>Next</h3><p>{prose}</p><div>Up</div><div><a href=c>About this site</a></div>"
