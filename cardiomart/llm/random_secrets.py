@@ -3,7 +3,8 @@
 Keys and tokens are random strings. A battery of tests looks for order in each
 long string with digits: are its symbols equally frequent, do they cross the
 middle of the alphabet as often as chance has it, does a symbol depend on the
-one before? Strings with clear order are let go, the others are reported.
+one before? Strings with clear order are let go, the others are reported. Of
+a path with clear order, the parts between slashes are tested as well.
 Everything is a DataFrame expression.
 """
 
@@ -20,11 +21,13 @@ PATTERNS = {
 }
 #: A string to test: at least 20 symbols of an encoding, with a digit among them.
 TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+"
+#: The same between slashes, for keys in paths.
+PART = TOKEN.replace("/", "")
 #: Encodings by their symbols in order; the first that has all symbols of a string is taken.
 HEX, UPPER_HEX = "0123456789abcdef", "0123456789ABCDEF"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE62 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
-ENCODINGS = [HEX, UPPER_HEX, BASE32, BASE62, BASE62 + "+/", BASE62 + "-_"]
+ENCODINGS = [HEX, UPPER_HEX, BASE32, BASE62, BASE62 + "+/", BASE62 + "-_", BASE62 + "+/-_"]
 
 
 def matches(text: Column, pattern: str, group: int = 1) -> Column:
@@ -57,7 +60,7 @@ def let(value: Column, use) -> Column:
 
 
 def order_found(token: Column) -> Column:
-    """How clearly a string is ordered: -10 log10 of the battery's p-value, rounded down; null for unknown symbols."""
+    """How clearly a string is ordered: -10 log10 of the battery's p-value, rounded down; null for symbols not in TOKEN."""
     alphabet = F.coalesce(*[F.when(token.rlike(f"^[{a.replace('-', '')}{'-' * ('-' in a)}]+$"), F.lit(a)) for a in ENCODINGS])
 
     def battery(codes: Column) -> Column:
@@ -91,7 +94,9 @@ def order_limits(documents: DataFrame, text_col: str, false_share: float) -> lis
     p-values rounded up to tenths of a power of ten). All documents count; the
     driver receives one number for each class.
     """
-    tokens = documents.select(F.explode(F.regexp_extract_all(text_col, F.lit(TOKEN), F.lit(0))).alias("token"))
+    whole = documents.select(F.explode(F.regexp_extract_all(text_col, F.lit(TOKEN), F.lit(0))).alias("token"))
+    parts = F.when(F.col("token").contains("/"), F.regexp_extract_all("token", F.lit(PART), F.lit(0))).otherwise(F.array())
+    tokens = whole.select(F.explode(F.concat(F.array("token"), parts)).alias("token"))
     steps = (tokens.select(length_class(F.col("token")).alias("length"), order_found(F.col("token")).alias("step"))
              .where("step is not null").groupBy("length", "step").count())
     of_class = Window.partitionBy("length")
@@ -121,7 +126,16 @@ def find_secrets(documents: DataFrame, false_share: float = 0.05,
     text = F.coalesce(text_col, F.lit(""))
     base = [spans(kind, rank, F.filter(matches(text, pattern, group), lambda m: F.length(m["value"]) >= least))
             for rank, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())]
-    tokens = F.filter(matches(text, TOKEN), lambda m: order_found(m["value"]) < limits[length_class(m["value"])])
+
+    def not_ordered(token: Column) -> Column:
+        """The string itself if it passes as random, else those of its parts between slashes that do."""
+        parts = F.transform(matches(token["value"], PART), lambda m: F.struct(
+            (token["start"] + m["start"]).alias("start"), (token["start"] + m["end"]).alias("end"), m["value"].alias("value")))
+        strings = F.when(token["value"].contains("/"), F.concat(F.array(token), parts)).otherwise(F.array(token))
+        random = F.filter(strings, lambda m: order_found(m["value"]) < limits[length_class(m["value"])])
+        return let(random, lambda found: F.when(F.get(found, F.lit(0)) == token, F.array(token)).otherwise(found))
+
+    tokens = F.flatten(F.transform(matches(text, TOKEN), not_ordered))
     return (documents.select(F.col(id_col), F.array_sort(F.concat(*base)).alias("base"),
                              spans("random", len(PATTERNS), tokens).alias("random"))
             .select(id_col, "base", F.filter("random", lambda r: ~F.exists(

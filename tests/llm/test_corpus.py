@@ -304,3 +304,16 @@ def test_patterns_and_random_strings_as_secrets(spark):
     found = [bool(rows[i]["added"]) for i in range(120)]
     assert np.mean(found[:60]) > 0.85 and not any(found[60:])
     assert random_secrets.find_secrets(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_random_strings_in_paths_are_secrets(spark):
+    random = np.random.default_rng(7)
+    keys = ["".join(random.choice(list(random_secrets.BASE62 + "-_"), 40)) + "_7" for _ in range(60)]  # made up for the test
+    slugs = [f"aaaaaaaaaaaaaaabbbbbbbbbbbbbbbbbbbcccccccccccccc{i}" for i in range(60)]
+    path = "a" * 60 + "/" + "b" * 60 + "/"
+    texts = [f"https://site.com/v1/reset/{k} now" for k in keys] + [f"see {path}{k} now" for k in keys] + slugs + [f"{path}a_1"] * 9
+    rows = {r["doc_id"]: r["added"] for r in random_secrets.find_secrets(documents(spark, texts)).collect()}
+    held = [any(texts[i][s["start"]:s["end"]].endswith(keys[i % 60]) for s in rows[i]) for i in range(120)]
+    assert np.mean(held[:60]) > 0.85 and np.mean(held[60:]) > 0.85
+    assert all(s["end"] - s["start"] == 42 for i in range(60, 120) for s in rows[i])
+    assert not any(rows[i] for i in range(120, len(texts)))
