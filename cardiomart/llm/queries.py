@@ -8,13 +8,14 @@ returned as digests.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiomart.llm import (benchmark_leaks, cap_filters, curriculum, line_index, main_text, passage_quality, personal_data,
-                            random_secrets, ring, simhash)
+                            random_secrets, ring, simhash, threshold_search, token_alignment, whitening)
 from cardiomart.sources.store import shared_root
 
 QUALITY_THRESHOLD = 0.3
@@ -111,3 +112,34 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = random_secrets.find_secrets(table(spark, data_dir, "documents"))
     return found.select("doc_id", *map(count_of, random_secrets.PATTERNS), F.sha2(joined("base"), 256).alias("base_sha256"),
                         joined(F.array_sort(F.concat("base", "added"))).alias("spans"))
+
+
+def align_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary cover each other in every document.
+
+    ``tokenizers`` is the folder of their files, by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokenizers(table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+
+def on_grid(vectors: DataFrame, steps: int, origin: int = 0) -> DataFrame:
+    """Usable embeddings as whole numbers: ``steps`` to a unit, counted from ``origin``.
+
+    Vectors that are null or hold null or non-finite components are left out.
+    Components too large for a long count as the largest ones.
+    """
+    most = 4e18
+    step = F.transform("embedding", lambda x: F.floor(F.greatest(F.lit(-most), F.least(F.lit(most), x.cast("double") * steps))) + origin)
+    return vectors.where(threshold_search.usable(F.col("embedding"))).select("vec_id", step.alias("vector"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the sixteen leading principal components, with unit variance on each."""
+    return whitening.whiten(on_grid(table(spark, data_dir, "embeddings"), 64, 1_000_000))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth one."""
+    rows = on_grid(table(spark, data_dir, "embeddings"), 256)
+    return threshold_search.highest_products(rows.where("vec_id % 50 = 0"), rows)
