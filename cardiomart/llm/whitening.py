@@ -135,6 +135,7 @@ def whiten(vectors: DataFrame, components: int = 16, id_col: str = "vec_id", vec
     off = F.zip_with("vector", F.array(*[F.lit(str(t)).cast(number) for t in totals]), lambda x, total: F.lit(n).cast(number) * x.cast(number) - total)
     deviation = F.aggregate(off, F.lit(0).cast(number), lambda sum_, x: F.try_add(sum_, F.try_multiply(x, x).cast(number)).cast(number))
     whitened = project("vector") if kept else F.array().cast("array<double>")
-    return (rows.select("id", deviation.try_cast("long").alias("deviation"), F.posexplode(whitened).alias("at", "whitened"))
+    placed = rows.select("id", deviation.try_cast("long").alias("deviation"), whitened.alias("whitened"))
+    return (placed.select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
             .select(F.col("id").alias(id_col), (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
                     F.get(F.array(*map(F.lit, share)).cast("array<double>"), "at").alias("explained"), F.lit(error).alias("identity_error")))
