@@ -28,6 +28,10 @@ from cardiomart.streaming import feed as fd
 from cardiomart.streaming.current import CurrentStateTable
 
 
+#: Rows of a day of arrival that a micro-batch writes into one file.
+ROWS_PER_FILE = 5_000_000
+
+
 def _for_each_batch(stream: DataFrame, write: Callable[[DataFrame], None], checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(lambda batch, _: write(batch)).option("checkpointLocation", checkpoint)
     if available_now:
@@ -42,11 +46,16 @@ def _land_once(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], p
         key = ["etl_date", "event_id"]
         rows = transform(batch).dropDuplicates(key).persist()
         try:
+            days = {r["etl_date"]: r["count"] for r in rows.groupBy("etl_date").count().collect()}
+            new = rows
             if path_exists(batch.sparkSession, path):
-                days = [r[0] for r in rows.select("etl_date").distinct().collect()]
                 stored = batch.sparkSession.read.schema("event_id long, etl_date string").parquet(path)
-                rows = rows.join(stored.where(F.col("etl_date").isin(days)), key, "left_anti").select(*rows.columns)
-            rows.write.mode("append").partitionBy("etl_date").parquet(path)
+                new = rows.join(stored.where(F.col("etl_date").isin(list(days))), key, "left_anti").select(*rows.columns)
+            # A day's rows go to one task and one file, those of a large day to a few.
+            files = max([n // ROWS_PER_FILE + 1 for n in days.values()], default=1)
+            large = F.col("etl_date").isin([day for day, n in days.items() if n > ROWS_PER_FILE])
+            part = F.when(large, F.pmod(F.xxhash64("event_id"), F.lit(files))).otherwise(0)
+            new.repartition("etl_date", part).write.mode("append").partitionBy("etl_date").parquet(path)
         finally:
             rows.unpersist()
 
