@@ -22,7 +22,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiomart.functions import labels as L
@@ -32,6 +32,7 @@ from cardiomart.functions import schemas as S
 FEATURES = S.MODEL_FEATURES
 LABEL = "health_score_label"
 ROWS = "rows"
+_EXACT = "decimal(38,0)"
 
 
 # What each mart gives to a feature row. The BMI mart comes last: its values vary
@@ -57,14 +58,15 @@ def weighted_features(marts: dict[str, DataFrame]) -> DataFrame:
 
     Each mart is counted per id and value before the join, and the counts are
     multiplied, so an id repeated n times in every mart costs its distinct
-    values and not n to the fifth power.
+    values and not n to the fifth power. The products are decimals: those of a
+    few thousand rows in each mart exceed a long.
     """
     parts = [
         marts[name].groupBy("id", *columns).agg(F.count(F.lit(1)).alias(f"_{name}"))
         for name, columns in _MART_FEATURES.items()
     ]
     joined = reduce(lambda left, right: left.join(right, "id"), parts)
-    times = reduce(lambda a, b: a * b, [F.col(f"_{name}") for name in _MART_FEATURES])
+    times = reduce(lambda a, b: (a * b).cast(_EXACT), [F.col(f"_{name}").cast(_EXACT) for name in _MART_FEATURES])
     return joined.groupBy(*_FEATURE_COLUMNS).agg(F.sum(times).alias(ROWS))
 
 
@@ -127,12 +129,12 @@ def fit_logistic(train: DataFrame, max_iter: int = 10, reg: float = 0.01,
 
 def _row_count(df: DataFrame, condition: Column | None = None) -> Column:
     """Rows that ``df`` stands for, all or those that meet a condition."""
-    each = F.col(ROWS) if ROWS in df.columns else F.lit(1).cast("bigint")
-    return F.coalesce(F.sum(each if condition is None else F.when(condition, each)), F.lit(0).cast("bigint"))
+    each = (F.col(ROWS) if ROWS in df.columns else F.lit(1)).cast(_EXACT)
+    return F.coalesce(F.sum(each if condition is None else F.when(condition, each)), F.lit(0).cast(_EXACT)).cast(_EXACT)
 
 
 def logistic_parameters(model: LogisticRegressionModel, train: DataFrame) -> DataFrame:
-    """Per class present in training: its row count, intercept and coefficients.
+    """Per class present in training: its row count (NULL beyond a long), intercept and coefficients.
 
     A binomial model is written in the same per-class form: class 1 carries
     the fitted margin and class 0 a zero margin, which gives the same
@@ -147,7 +149,7 @@ def logistic_parameters(model: LogisticRegressionModel, train: DataFrame) -> Dat
         coef = [float(x) for x in model.coefficients.toArray()]
         params = [(0.0, 0.0, [0.0] * len(coef)), (1.0, float(model.intercept), coef)]
     table = spark.createDataFrame(params, "label double, intercept double, coefficients array<double>")
-    counts = train.groupBy("label").agg(_row_count(train).alias("rows"))
+    counts = train.groupBy("label").agg(_row_count(train).try_cast("bigint").alias("rows"))
     # One row per class: bounded by the number of classes, not by the data.
     return counts.join(F.broadcast(table), "label").select("label", "rows", "intercept", "coefficients")
 
@@ -161,18 +163,18 @@ def predict(model, rows: DataFrame) -> DataFrame:
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
-    """Share of rows whose prediction equals the label (NULL for no rows)."""
+    """Share of rows whose prediction equals the label (NULL for no rows); counts beyond a long are NULL."""
     return predictions.agg(
         _row_count(predictions).alias("rows"),
         _row_count(predictions, F.col("prediction") == F.col("label")).alias("correct"),
     ).select(
-        "rows", "correct",
-        F.when(F.col("rows") > 0, F.col("correct") / F.col("rows")).alias("accuracy"),
+        F.col("rows").try_cast("bigint").alias("rows"), F.col("correct").try_cast("bigint").alias("correct"),
+        F.when(F.col("rows") > 0, F.col("correct").cast("double") / F.col("rows").cast("double")).alias("accuracy"),
     )
 
 
 def score_requests(model, requests: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """Predict a class for each request whose features are all present.
+    """The probability of every class and the most likely one for each request whose features are all present.
 
     Features are used as given, as doubles and without range checks.
     """
@@ -181,7 +183,34 @@ def score_requests(model, requests: DataFrame, features: list[str] = FEATURES) -
     assembled = VectorAssembler(
         inputCols=[f"_f_{c}" for c in features], outputCol="features"
     ).transform(typed)
-    return model.transform(assembled).select("request_id", "bmi", "overall_health_score", "prediction")
+    return model.transform(assembled).select("request_id", "bmi", "overall_health_score",
+                                             vector_to_array(F.col("probability")).alias("probability"), "prediction")
+
+
+def feature_drift(marts: dict[str, DataFrame], requests: DataFrame) -> DataFrame:
+    """How far the requests' values of each feature are from those the classifier learns from.
+
+    ``drift`` is the largest difference between the shares of values up to any
+    point, from 0 for equal distributions to 1; NULL if a side has no values.
+    Both sides are counted per value first, so the running sums go over the
+    different values of a feature, not over rows.
+    """
+    codes = {"hypertension_risk": L.HYPERTENSION_CODES, "smoking_drinking_risk": L.SMOKING_CODES}
+    given = requests.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("float").cast("double").alias("value")) for c in FEATURES]))).withColumn("side", F.lit("requests"))
+    learned = [marts[name].select(F.lit(c).alias("feature"), (rules.code_of(c, codes[c]) if c in codes else F.col(c).cast("double")).alias("value"),
+                                  F.lit("training").alias("side"))
+               for name, columns in _MART_FEATURES.items() for c in columns if c in FEATURES]
+    counts = (reduce(DataFrame.unionByName, learned, given).groupBy("feature", "value")
+              .agg(F.count_if(F.col("side") == "requests").alias("requests"), F.count_if(F.col("side") == "training").alias("training")))
+    feature = Window.partitionBy("feature")
+    known = F.col("value").isNotNull()
+    shares = [F.sum(F.when(known, F.col(c))).over(feature.orderBy("value")) / F.nullif(F.sum(F.when(known, F.col(c))).over(feature), F.lit(0))
+              for c in ("requests", "training")]
+    return counts.withColumn("apart", F.when(known, F.abs(shares[0] - shares[1]))).groupBy("feature").agg(
+        F.coalesce(F.sum(F.when(known, F.col("requests"))), F.lit(0)).alias("requests"),
+        F.coalesce(F.sum(F.when(~known, F.col("requests"))), F.lit(0)).alias("missing"),
+        F.coalesce(F.sum(F.when(known, F.col("training"))), F.lit(0)).alias("training"), F.max("apart").alias("drift"))
 
 
 INDEXED_LABELS = ["health_score_label", "hypertension_risk", "smoking_drinking_risk"]

@@ -9,6 +9,8 @@ same tables and other dates stay intact.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from cardiomart.functions import schemas as S
 from cardiomart.operators import cleaning, marts, ml, reports, warehouse
 from cardiomart.plans.context import NARROW_DATE_PATTERN, WIDE_DATE_PATTERN, RunContext
 from cardiomart.sources import readers
-from cardiomart.sources.store import run_concurrently
+from cardiomart.sources.store import CatalogStore, JdbcStore, TableStore, run_concurrently
+from cardiomart.streaming.current import latest_events
 
 # Per source table: does landing apply the validity rule, convert age, and which date pattern.
 ODS_RULES = {
@@ -55,6 +58,18 @@ def load_ods(ctx: RunContext, name: str, source: DataFrame | None = None) -> Dat
     return ctx.ods.read(name, S.ODS_SCHEMAS[name], etl_date)
 
 
+def append_run(store: TableStore | CatalogStore | JdbcStore, df: DataFrame, name: str, schema: T.StructType,
+               etl_date: str | None = None) -> DataFrame:
+    """Append rows to a table and return what this run stored there, read back.
+
+    A ``run_id`` column beside the data tells the runs apart.
+    """
+    run_id = uuid.uuid4().hex
+    store.append(df.withColumn("run_id", F.lit(run_id)), name, "etl_date" if etl_date else None)
+    stored = store.read(name, T.StructType([*schema.fields, T.StructField("run_id", T.StringType())]), etl_date)
+    return stored.where(F.col("run_id") == run_id).drop("run_id")
+
+
 def split_source(ctx: RunContext, source: DataFrame | None = None) -> DataFrame:
     """Split the wide source into the four narrow tables and append them to the source database.
 
@@ -62,12 +77,11 @@ def split_source(ctx: RunContext, source: DataFrame | None = None) -> DataFrame:
     are not idempotent: a second run adds a second copy.
     """
     raw = source if source is not None else readers.read_source(ctx.spark, ctx.data_dir, "cardio_data")
-    run_concurrently([
-        (lambda name=name, split=split: ctx.source_db.append(split(raw), name))
+    written = run_concurrently([
+        (lambda name=name, split=split: append_run(ctx.source_db, split(raw), name, S.SOURCE_SCHEMAS[name]))
         for name, split in warehouse.SOURCE_SPLITS.items()
     ])
-    written = {name: split(raw) for name, split in warehouse.SOURCE_SPLITS.items()}
-    return warehouse.long_form(written, S.CARDIO_COLUMNS, _LONG_TYPES)
+    return warehouse.long_form(dict(zip(warehouse.SOURCE_SPLITS, written)), S.CARDIO_COLUMNS, _LONG_TYPES)
 
 
 def read_ods_partition(ctx: RunContext) -> DataFrame:
@@ -116,10 +130,35 @@ def read_mart(ctx: RunContext, name: str, etl_date: str | None = None, store: st
 
 
 def export_marts(ctx: RunContext, names: list[str] | None = None) -> dict[str, DataFrame]:
-    """Append the run's stored marts, unchanged, to the serving database; returns the rows of this run."""
+    """Append the run's stored marts, unchanged, to the serving database; returns the rows of this run, read back."""
     names = names or S.MART_NAMES
-    run_concurrently([(lambda name=name: ctx.serving.append(read_mart(ctx, name), name, "etl_date")) for name in names])
-    return {name: read_mart(ctx, name) for name in names}
+    etl_date = ctx.etl_date(WIDE_DATE_PATTERN)
+    return dict(zip(names, run_concurrently([
+        (lambda name=name: append_run(ctx.serving, read_mart(ctx, name), name, S.MART_SCHEMAS[name], etl_date)) for name in names])))
+
+
+def refresh_marts(ctx: RunContext, feed: DataFrame, since: str) -> dict[str, DataFrame]:
+    """Store the run's marts from those of the load date ``since`` and the changes of the feed.
+
+    Only persons whom the feed mentions are worked out anew, each from the one
+    current record that is left after their last event; the stored rows of all
+    others are carried over under the new load date. The earlier date stays.
+    """
+    etl_date = ctx.etl_date(WIDE_DATE_PATTERN)
+    latest = latest_events(feed).select("op", *S.CARDIO_COLUMNS).checkpoint()
+    landed = land(latest.where("op != 'D'"), "cardio_data", etl_date)
+    details = warehouse.build_detail_tables(landed, ctx.user, ctx.audit_time)
+    changed = marts.build_marts(details["dim_user_info"], details["dim_health_metrics"], details["dim_lifestyle"])
+
+    def store(name: str) -> DataFrame:
+        kept = read_mart(ctx, name, since).join(latest.select("id"), "id", "left_anti").withColumn("etl_date", F.lit(etl_date))
+        rows = kept.unionByName(changed[name]).select(*S.MART_SCHEMAS[name].fieldNames())
+        if isinstance(ctx.ads, CatalogStore):
+            rows = rows.checkpoint()  # Spark refuses to overwrite a catalog table that it reads
+        ctx.ads.replace_partitions(rows, name, values=[etl_date])
+        return read_mart(ctx, name)
+
+    return dict(zip(S.MART_NAMES, run_concurrently([(lambda name=name: store(name)) for name in S.MART_NAMES])))
 
 
 def serving_marts(ctx: RunContext, etl_date: str | None = None) -> dict[str, DataFrame]:
@@ -200,9 +239,10 @@ def train_and_score(ctx: RunContext, requests: DataFrame, corrected: bool = Fals
 def score_with_saved_model(ctx: RunContext, requests: DataFrame) -> DataFrame:
     """Score requests with the classifier that the last training saved; nothing is fitted.
 
-    The scores go to ``new_scores`` in the serving database, in place of earlier ones.
+    The scores, with the probability of every class, go to ``new_scores`` in the
+    serving database, in place of earlier ones.
     """
     model = LogisticRegressionModel.load(ctx.path("models", "logistic"))
-    scored = ml.score_requests(model, requests).select("request_id", "prediction")
+    scored = ml.score_requests(model, requests)
     ctx.serving.overwrite(scored, "new_scores")
     return ctx.serving.read("new_scores", scored.schema)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardiomart.functions import schemas as S
-from cardiomart.operators import approx, cleaning, marts, ml, quality, reports, warehouse
+from cardiomart.operators import (approx, cleaning, histories, marts, matching, ml, outcomes, persons, quality,
+                                  reports, warehouse)
 from cardiomart.plans import jobs
 from cardiomart.plans.context import (
     DEFAULT_RUN_TS,
@@ -259,6 +260,14 @@ def cohort_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cohort_by_age_band(_outcomes(spark, data_dir), _landed(spark, data_dir))
 
 
+def refresh_marts_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the default run's marts up to date a month later, from the change feed alone."""
+    first = _warehouse_run(spark, data_dir, "refresh_marts")
+    later = RunContext(spark, data_dir, first.root, run_ts="2024-04-01 08:30:00")
+    feed = readers.read_source(spark, data_dir, "exam_feed")
+    return marts.marts_long_form(jobs.refresh_marts(later, feed, since=first.etl_date()))
+
+
 def mart_partition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows unchanged, relabelled, removed and added in each mart from one load date to the next.
 
@@ -290,6 +299,23 @@ def conflicting_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conflicting_ids(readers.read_source(spark, data_dir, "cardio_data"))
 
 
+def reconcile_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each column of the narrow source tables, the persons on whom they and the wide table agree or differ."""
+    wide = readers.read_source(spark, data_dir, "cardio_data")
+    return reduce(DataFrame.unionByName, [
+        quality.value_differences(readers.read_source(spark, data_dir, name), split(wide), ("only_narrow", "only_wide"))
+        .select(F.lit(name).alias("table_name"), "*") for name, split in warehouse.SOURCE_SPLITS.items()])
+
+
+def person_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored record per person out of the wide and the four narrow source tables."""
+    ctx = _ctx(spark, data_dir, "person_master")
+    narrow = {name: readers.read_source(spark, data_dir, name) for name in warehouse.SOURCE_SPLITS}
+    master = persons.person_master(readers.read_source(spark, data_dir, "cardio_data"), narrow)
+    ctx.dwd.overwrite(master, "person_master")
+    return ctx.dwd.read("person_master", master.schema)
+
+
 # Approximate aggregates.
 
 def approx_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,7 +382,29 @@ def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _ = _fitted(spark, data_dir, "score_new_records")
-    return ml.score_requests(model, readers.read_source(spark, data_dir, "score_requests"))
+    return ml.score_requests(model, readers.read_source(spark, data_dir, "score_requests")).drop("probability")
+
+
+def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the classifier, then score the requests in a run that knows only where it was saved."""
+    training = _ctx(spark, data_dir, "score_with_saved_model")
+    jobs.fit_and_save(training, ml.training_rows(_marts(spark, data_dir)).checkpoint())
+    scoring = RunContext(spark, data_dir, training.root)
+    return jobs.score_with_saved_model(scoring, readers.read_source(spark, data_dir, "score_requests"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the requests to score still look like the training data, feature by feature."""
+    return ml.feature_drift(_marts(spark, data_dir), readers.read_source(spark, data_dir, "score_requests"))
+
+
+def predict_disease(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of disease for every distinct landed record, by models that have not seen its person."""
+    ctx = _ctx(spark, data_dir, "predict_disease")
+    scored, model = outcomes.predict_disease(warehouse.distinct_rows(_landed(spark, data_dir)))
+    if model is not None:
+        model.write().overwrite().save(ctx.path("models", "disease"))
+    return scored
 
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,6 +510,33 @@ def stream_cohort_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return sj.cohort_distribution(table)
 
 
+# Persons over time, from the change feed.
+
+def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each person's record with the time during which it held, from the stored history table."""
+    ctx = _ctx(spark, data_dir, "person_history")
+    history = histories.person_history(readers.read_source(spark, data_dir, "exam_feed"))
+    ctx.dwd.overwrite(history, "person_history")
+    return ctx.dwd.read("person_history", history.schema)
+
+
+def hypertension_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.hypertension_transitions(readers.read_source(spark, data_dir, "exam_feed"))
+
+
+def prevalence_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.prevalence_over_time(readers.read_source(spark, data_dir, "exam_feed"))
+
+
+def time_to_disease(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.time_to_disease(readers.read_source(spark, data_dir, "exam_feed"))
+
+
+def matched_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current persons with disease, each beside the most similar healthy one."""
+    return matching.matched_comparison(merge_exam_feed_current(spark, data_dir))
+
+
 # Single operators over the whole source tables.
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -570,7 +645,19 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, DISEASE_COHORT_SQL.format(**names), **{names[k]: df for k, df in frames.items()}
     )
 
+
 __all__ = [
+    "feature_drift",
+    "person_master",
+    "refresh_marts_from_feed",
+    "reconcile_source_tables",
+    "predict_disease",
+    "score_with_saved_model",
+    "person_history",
+    "hypertension_transitions",
+    "prevalence_over_time",
+    "time_to_disease",
+    "matched_comparison",
     "cohort_by_age_band",
     "mart_partition_diff",
     "age_in_years",

@@ -441,3 +441,123 @@ FACT_CARDIO_RESULTS = f"WITH {_LANDED} SELECT DISTINCT id, cardio, etl_date, {_A
 PARTITIONED_APPEND = LOAD_ODS_CARDIO_DATA
 TABLE_SCAN = LOAD_ODS_CARDIO_DATA
 SQL_OVER_VIEWS = DISEASE_COHORT
+
+# Persons over time.
+
+_AT = "coalesce(exam_time, received_at)"
+_IN_TURN = f"(PARTITION BY id ORDER BY {_AT}, event_id)"
+
+PERSON_HISTORY = f"""WITH {_EVENTS},
+seen AS (SELECT *, {_AT} AS moment, row({_MEASURES}) AS now, lag(row({_MEASURES})) OVER {_IN_TURN} AS was,
+                lag(op) OVER {_IN_TURN} AS op_before FROM events),
+turns AS (SELECT *, op <> 'D' AS starts FROM seen
+          WHERE CASE WHEN op = 'D' THEN op_before <> 'D' ELSE op_before IS NULL OR op_before = 'D' OR now IS DISTINCT FROM was END),
+spans AS (SELECT *, lead(moment) OVER {_IN_TURN} AS until,
+                 count(*) FILTER (WHERE starts) OVER {_IN_TURN[:-1]} ROWS UNBOUNDED PRECEDING) AS version FROM turns)
+SELECT id, CAST(version AS INTEGER) AS version, moment AS valid_from, until AS valid_to, event_id, {_MEASURES} FROM spans WHERE starts"""
+
+HYPERTENSION_TRANSITIONS = f"""WITH {_EVENTS}, {_UPSERTS},
+staged AS (SELECT id, {_stage()} AS to_stage, lag({_stage()}) OVER {_IN_TURN} AS from_stage FROM upserts)
+SELECT from_stage, to_stage, count(*) AS transitions, count(DISTINCT id) AS persons,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_stage) AS share
+FROM staged WHERE from_stage IS NOT NULL GROUP BY from_stage, to_stage"""
+
+PREVALENCE_OVER_TIME = f"""WITH {_EVENTS},
+timed AS (SELECT *, CAST(timezone('UTC', {_AT}) AS DATE) AS on_day, {_AT} AS moment FROM events),
+days AS (SELECT CAST(unnest(generate_series(min(on_day), max(on_day), INTERVAL 1 DAY)) AS DATE) AS day FROM timed),
+last AS (SELECT day, id, arg_max(op, (moment, event_id)) AS op, arg_max(row(cardio), (moment, event_id))[1] AS cardio
+         FROM days JOIN timed ON on_day <= day GROUP BY day, id)
+SELECT day, count(*) FILTER (WHERE op <> 'D') AS persons, count(*) FILTER (WHERE op <> 'D' AND cardio IN (0, 1)) AS known,
+       count(*) FILTER (WHERE op <> 'D' AND cardio = 1) AS with_cardio, with_cardio / nullif(known, 0) AS cardio_rate
+FROM days LEFT JOIN last USING (day) GROUP BY day"""
+
+TIME_TO_DISEASE = f"""WITH {_EVENTS}, {_UPSERTS},
+seen AS (SELECT 'disease' AS outcome, id, event_id, {_AT} AS moment, cardio = 1 AS shows FROM upserts WHERE cardio IN (0, 1)
+         UNION ALL SELECT 'hypertension', id, event_id, {_AT}, {_stage()} = '高血压2级' FROM upserts),
+persons AS (SELECT outcome, id, min(moment) AS first, max(moment) AS last, min(moment) FILTER (WHERE shows) AS shown
+            FROM seen GROUP BY outcome, id HAVING NOT arg_min(shows, (moment, event_id))),
+followed AS (SELECT outcome, shown IS NOT NULL AS event,
+                    CAST(floor((epoch_us(coalesce(shown, last)) - epoch_us(first)) / 86400000000) AS INTEGER) AS day FROM persons),
+days AS (SELECT outcome, day, count(*) FILTER (WHERE event) AS events, count(*) FILTER (WHERE NOT event) AS censored
+         FROM followed GROUP BY outcome, day),
+risks AS (SELECT d.*, (SELECT count(*) FROM followed f WHERE f.outcome = d.outcome AND f.day >= d.day) AS at_risk FROM days d)
+SELECT outcome, day, at_risk, events, censored,
+       (SELECT product(1 - r.events / r.at_risk) FROM risks r WHERE r.outcome = risks.outcome AND r.day <= risks.day) AS free
+FROM risks"""
+
+_COMPARED = "ap_hi, ap_lo, cholesterol, gluc, smoke, alco, active"
+
+MATCHED_COMPARISON = f"""WITH {_CURRENT},
+placed AS (SELECT *, CAST(round(age / 365.0) AS INTEGER) AS years, CAST(round(round({_bmi()}, 2) * 100) AS BIGINT) AS bmi
+           FROM current_rows WHERE {_VALID}),
+pairs AS (SELECT a.id, b.id AS control_id, abs(a.years - b.years) * 100 + abs(a.bmi - b.bmi) AS distance
+          FROM placed a JOIN placed b ON a.gender = b.gender AND a.cardio = 1 AND b.cardio = 0 AND a.bmi IS NOT NULL AND b.bmi IS NOT NULL),
+nearest AS (SELECT id, min((distance, control_id)) AS best FROM pairs GROUP BY id)
+SELECT c.id, k.id AS control_id, n.best[1] / 100 AS distance, {", ".join(f"c.{x}" for x in _COMPARED.split(", "))},
+       {", ".join(f"k.{x} AS control_{x}" for x in _COMPARED.split(", "))}
+FROM placed c LEFT JOIN nearest n ON n.id = c.id LEFT JOIN placed k ON k.id = n.best[2] WHERE c.cardio = 1"""
+
+# Upkeep and comparison of tables.
+
+REFRESH_MARTS_FROM_FEED = f"""WITH {_CURRENT},
+changed AS (SELECT {_COLS} FROM cardio_data WHERE id NOT IN (SELECT id FROM exam_feed) UNION ALL SELECT {_COLS} FROM current_rows),
+{_marts().replace("FROM cardio_data", "FROM changed").replace(_RUN_DATE, "'2024_0331'")} {_MARTS_LONG}"""
+
+_SPLITS = {"user_info": "id, CAST(round(age / 365.0) AS INTEGER) AS age, gender, height, weight",
+           "health_metrics": "id, ap_hi, ap_lo, cholesterol, gluc", "lifestyle": "id, smoke, ap_lo, alco, active", "cardio_results": "id, cardio"}
+
+
+def _reconciled(table: str, column: str) -> str:
+    """Persons by whether one table alone holds them, or both with equal or different sets of values in a column."""
+    values = f"list_sort(list(DISTINCT coalesce(CAST({column} AS VARCHAR), 'none'))) AS v"
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) FILTER (WHERE w.v IS NULL) AS only_narrow,
+        count(*) FILTER (WHERE n.v IS NULL) AS only_wide, count(*) FILTER (WHERE n.v = w.v) AS agreeing, count(*) FILTER (WHERE n.v <> w.v) AS differing
+        FROM (SELECT id, {values} FROM {table} GROUP BY id) n
+        FULL JOIN (SELECT id, {values} FROM (SELECT {_SPLITS[table]} FROM cardio_data) GROUP BY id) w ON n.id = w.id"""
+
+
+RECONCILE_SOURCE_TABLES = " UNION ALL ".join(
+    _reconciled(table, column.split()[-1]) for table, columns in _SPLITS.items()
+    for column in columns.replace("CAST(round(age / 365.0) AS INTEGER) AS age", "age").split(", ")[1:])
+
+
+def _master() -> str:
+    """Each column by itself: the wide table's value at the greatest age, else the greatest of a narrow table."""
+    sources = {"age": ["user_info"], "gender": ["user_info"], "height": ["user_info"], "weight": ["user_info"], "ap_hi": ["health_metrics"],
+               "ap_lo": ["health_metrics", "lifestyle"], "cholesterol": ["health_metrics"], "gluc": ["health_metrics"], "smoke": ["lifestyle"],
+               "alco": ["lifestyle"], "active": ["lifestyle"], "cardio": ["cardio_results"]}
+    possible = {"age": "age > 0", "height": "height BETWEEN 50 AND 250"}
+    tables = ["cardio_data", "user_info", "health_metrics", "lifestyle", "cardio_results"]
+    own, other = {}, {}
+    for c, narrow in sources.items():
+        where = f"id = i.id AND {c} IS NOT NULL AND {possible.get(c, 'true')}"
+        value = "CAST(round(age / 365.0) AS INTEGER)" if c == "age" else c
+        order = f"CASE WHEN age > 0 THEN age END DESC NULLS LAST, {c} DESC"
+        own[c] = f"(SELECT {value} FROM cardio_data WHERE {where} ORDER BY {order} LIMIT 1)"
+        other[c] = f"coalesce({', '.join(f'(SELECT max({c}) FROM {t} WHERE {where})' for t in narrow)})"
+    ids = " UNION ".join(f"SELECT id FROM {t}" for t in tables)
+    columns = ", ".join(f"{own[c]} AS own_{c}, {other[c]} AS other_{c}" for c in sources)
+    chosen = ", ".join(f"coalesce(own_{c}, other_{c}) AS {c}" for c in sources)
+    filled = " + ".join(f"CAST(own_{c} IS NULL AND other_{c} IS NOT NULL AS INTEGER)" for c in sources)
+    return f"WITH found AS (SELECT id, {columns} FROM ({ids}) i) SELECT id, {chosen}, {filled} AS filled FROM found"
+
+
+PERSON_MASTER = _master()
+
+
+def _drift(feature: str, mart: str, value: str) -> str:
+    """The largest difference of the two shares of values up to each value that occurs."""
+    return f"""SELECT '{feature}' AS feature, (SELECT count(v) FROM r) AS requests, (SELECT count(*) - count(v) FROM r) AS missing,
+        (SELECT count(v) FROM t) AS training, (SELECT max(abs(a - b)) FROM (
+          SELECT (SELECT count(*) FROM r WHERE r.v <= x.v) / nullif((SELECT count(v) FROM r), 0) AS a,
+                 (SELECT count(*) FROM t WHERE t.v <= x.v) / nullif((SELECT count(v) FROM t), 0) AS b
+          FROM (SELECT v FROM r UNION SELECT v FROM t) x WHERE x.v IS NOT NULL)) AS drift
+        FROM (SELECT 1)""".replace("FROM r", f"FROM (SELECT CAST({feature} AS FLOAT) AS v FROM score_requests) r").replace(
+        "FROM t", f"FROM (SELECT {value} AS v FROM {mart}) t")
+
+
+FEATURE_DRIFT = f"WITH {_marts()} " + " UNION ALL ".join(_drift(*x) for x in [
+    ("bmi", "ads_bmi", "bmi"), ("overall_health_score", "ads_overall", "overall_health_score"),
+    ("hypertension_risk", "ads_hyper", "CASE hypertension_risk WHEN '正常' THEN 0 WHEN '高血压前期' THEN 1 WHEN '高血压1级' THEN 2 WHEN '高血压2级' THEN 3 ELSE 4 END"),
+    ("healthy_lifestyle_score", "ads_life", "healthy_lifestyle_score"),
+    ("smoking_drinking_risk", "ads_habit", "CASE smoking_drinking_risk WHEN '低风险' THEN 0 WHEN '中风险（饮酒）' THEN 1 WHEN '高风险' THEN 2 ELSE 4 END")])

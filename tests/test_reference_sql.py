@@ -37,6 +37,8 @@ ODD_NAMES = [
     "duplicate_source_rows", "conflicting_source_ids", "source_quality_profile",
     "quarantine_invalid_records", "build_dwd", "merge_exam_feed_current",
     "sql_over_views", "cohort_by_age_band", "stream_late_row_quarantine", "stream_cohort_distribution", "prevalence_by_risk_factor",
+    "person_history", "prevalence_over_time", "time_to_disease", "matched_comparison", "refresh_marts_from_feed", "reconcile_source_tables",
+    "person_master", "feature_drift",
 ]
 
 
