@@ -27,7 +27,9 @@ al como con del el ella en era es esta la las lo los más no o para pero por que
 #: Elements that never hold article text.
 SKIPPED = frozenset("script style noscript template head svg math canvas iframe object audio video select textarea button".split())
 #: Elements around an article, and tokens of class, id or role that mark such parts.
-MARGINS = frozenset("nav footer aside form dialog menu".split())
+MARGINS = frozenset("nav footer aside dialog menu".split())
+#: An element judged like those named after a margin, as some pages are one form from top to bottom.
+FORM = "form"
 MARGIN_NAMES = frozenset("""
 ad ads advert advertisement advertising sponsored promo banner breadcrumb breadcrumbs nav navigation navbar menu sidebar
 footer cookie cookies consent notice popup modal newsletter subscribe share sharing social related comment comments
@@ -47,15 +49,22 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 IMPLIED_END = frozenset("p li dt dd tr td th option".split())
 
 PUNCTUATION = ".,;:!?()\"'"
+#: What ends a sentence in most scripts.
+SENTENCE_END = re.compile(r"[.!?…。！？؟।](?=\s|[\"'»”」』)]|$|[⺀-鿿])")
+#: Ideographs and the like, which say as much as several letters.
+WIDE = re.compile(r"[⺀-鿿가-힯]")
 MOST_LINKS = 0.5
 SHORT, STOP_SHARE = 70, 0.25
+#: Below this share of stop words in all its long blocks, a page is in a language that STOP_WORDS lacks.
+KNOWN_SHARE = 0.05
 
 
 @dataclass
 class Block:
     """Text between two block borders, with the characters that are links and the part of the page it is in.
 
-    ``named`` is the number of the innermost element around it that is named like a margin.
+    ``named`` is the number of the innermost element around it that is named like a margin;
+    ``foreign`` tells that its page is in a language without known stop words.
     """
 
     parts: list[str] = field(default_factory=list)
@@ -63,6 +72,7 @@ class Block:
     margin: bool = False
     named: int = 0
     article: int = 0
+    foreign: bool = False
 
 
 class BlockParser(HTMLParser):
@@ -74,6 +84,7 @@ class BlockParser(HTMLParser):
         self.open: list[tuple[str, bool, bool, int, int]] = []  # element, skipped, margin, number of the name and the article
         self.around = [0]  # for each element named like a margin, the next one around it
         self.articles = self.links = 0
+        self.kinds = Counter()  # the open elements by name
 
     def state(self) -> tuple[bool, bool, int, int]:
         return self.open[-1][1:] if self.open else (False, False, 0, 0)
@@ -82,21 +93,25 @@ class BlockParser(HTMLParser):
         _, margin, named, article = self.state()
         self.blocks.append(Block(margin=margin, named=named, article=article))
 
-    def close_head(self) -> None:
-        depth = next((i for i, x in enumerate(self.open) if x[0] == "head"), None)
-        if depth is not None:
-            del self.open[depth:]
+    def end(self, tag: str) -> None:
+        """End the innermost open element of this name, if there is one, and all in it."""
+        while self.kinds[tag]:
+            last = self.open.pop()[0]
+            self.kinds[last] -= 1
+            self.links -= last == "a"
+            if last == tag:
+                break
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in HEAD_PARTS:
-            self.close_head()
+            self.end("head")
         if tag in IMPLIED_END and self.open and self.open[-1][0] == tag:
-            self.open.pop()
+            self.end(tag)
         if tag not in VOID:
             skipped, margin, named, article = self.state()
             names = {n for key, value in attrs if key in ("class", "id", "role") and value
                      for n in re.split(r"[^a-z]+", value.lower())}
-            if names & MARGIN_NAMES and tag not in WHOLE_PAGE:
+            if (names & MARGIN_NAMES or tag == FORM) and tag not in WHOLE_PAGE:
                 self.around.append(named)
                 named = len(self.around) - 1
             margin = margin or tag in MARGINS or (tag == "header" and not article)
@@ -105,14 +120,12 @@ class BlockParser(HTMLParser):
                 article = article or self.articles
             self.open.append((tag, skipped or tag in SKIPPED, margin, named, article))
             self.links += tag == "a"
+            self.kinds[tag] += 1
         if tag not in INLINE:
             self.border()
 
     def handle_endtag(self, tag: str) -> None:
-        depth = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if depth is not None:
-            self.links -= sum(x[0] == "a" for x in self.open[depth:])
-            del self.open[depth:]
+        self.end(tag)
         if tag not in INLINE:
             self.border()
 
@@ -122,18 +135,41 @@ class BlockParser(HTMLParser):
             self.blocks[-1].link_chars += len(data.strip()) if self.links else 0
 
 
+def is_short(text: str) -> bool:
+    return len(text) < SHORT and len(text) + 2 * len(WIDE.findall(text)) < SHORT
+
+
+def stop_share(text: str) -> float:
+    words = [w.strip(PUNCTUATION).lower() for w in text.split()]
+    return sum(w in STOP_WORDS for w in words) / len(words)
+
+
+def mark_foreign(blocks: list[tuple[Block, str]]) -> None:
+    """Tell the blocks of a page whose long texts have next to no known stop words."""
+    long = " ".join(text for b, text in blocks if not b.margin and b.link_chars <= MOST_LINKS * len(text) and not is_short(text))
+    foreign = bool(long) and stop_share(long) < KNOWN_SHARE
+    for b, _ in blocks:
+        b.foreign = foreign
+
+
 def first_pass(block: Block, text: str) -> bool | None:
-    """Whether a block is main text, judged by itself; None if that is open."""
+    """Whether a block is main text, judged by itself; None if that is open.
+
+    Prose is long and has many stop words, or whole sentences where the stop
+    words of the language are not known. In an article, prose that is mostly a
+    link is left open.
+    """
     if block.margin:
         return False
-    if block.link_chars > MOST_LINKS * len(text):
+    linked = block.link_chars > MOST_LINKS * len(text)
+    if linked and not block.article:
         return False
-    if len(text) < SHORT:
-        return None
-    words = [w.strip(PUNCTUATION).lower() for w in text.split()]
-    if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
-        return True
-    return True if block.article else None
+    if is_short(text):
+        return False if linked else None
+    prose = bool(SENTENCE_END.search(text)) if block.foreign else stop_share(text) >= STOP_SHARE
+    if linked:
+        return None if prose and SENTENCE_END.search(text[-2:]) else False
+    return True if prose or block.article else None
 
 
 def mark_named_margins(blocks: list[tuple[Block, str]], around: list[int]) -> None:
@@ -204,6 +240,7 @@ def main_text(html: str | None) -> str:
     if not parser.rawdata.startswith("<"):  # the rest of a page cut off inside a tag is no text
         parser.close()
     blocks = [(b, text) for b in parser.blocks if (text := " ".join("".join(b.parts).split()))]
+    mark_foreign(blocks)
     mark_named_margins(blocks, parser.around)
     if article_holds_story(blocks):
         blocks = [(b, text) for b, text in blocks if b.article and not b.margin]

@@ -29,6 +29,37 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE62 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 ENCODINGS = [HEX, UPPER_HEX, BASE32, BASE62, BASE62 + "+/", BASE62 + "-_", BASE62 + "+/-_"]
 
+#: Values that ``running`` merges by themselves.
+BLOCK = 256
+
+
+def let(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, start: int, merge) -> Column:
+    """Whole numbers merged up to each one, such as running sums or maxima.
+
+    An array that grows is copied with each step, so blocks are merged by
+    themselves first: thousands of values then cost little more than their number.
+    """
+    none = F.array().cast("array<int>")
+
+    def fold(items: Column) -> Column:
+        return F.aggregate(items, none, lambda done, x: F.concat(done, F.array(
+            merge(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(start)), x))))
+
+    def joined(blocks: Column) -> Column:
+        return let(fold(F.transform(blocks, lambda b: F.try_element_at(b, F.lit(-1)))), lambda totals: F.flatten(F.transform(
+            blocks, lambda b, i: let(F.coalesce(F.get(totals, i - 1), F.lit(start)), lambda before: F.transform(b, lambda x: merge(before, x))))))
+
+    def cut(items: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / BLOCK).cast("int"))
+        return let(F.transform(numbers, lambda i: fold(F.slice(items, i * BLOCK + 1, F.lit(BLOCK)))), joined)
+
+    return let(values, cut)
+
 
 def matches(text: Column, pattern: str, group: int = 1) -> Column:
     """``start``, ``end`` (code points) and ``value`` of the leftmost matches of ``pattern`` in ``text``.
@@ -36,17 +67,12 @@ def matches(text: Column, pattern: str, group: int = 1) -> Column:
     ``value`` is the given group, counting the whole match as group 1.
     """
     walk = F.lit(rf"(?s)\G.*?({pattern})")
-    ends = F.regexp_extract_all(text, walk, F.lit(0))
-    parts = F.arrays_zip(F.transform(ends, F.length).alias("step"), F.regexp_extract_all(text, walk, F.lit(1)).alias("match"),
+    steps = F.transform(F.regexp_extract_all(text, walk, F.lit(0)), F.length)
+    parts = F.arrays_zip(running(steps, 0, lambda a, b: a + b).alias("end"), F.regexp_extract_all(text, walk, F.lit(1)).alias("match"),
                          F.regexp_extract_all(text, walk, F.lit(group)).alias("value"))
-    empty = F.array().cast("array<struct<start: int, end: int, value: string>>")
-
-    def add(done: Column, part: Column) -> Column:
-        end = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + part["step"]
-        return F.concat(done, F.array(F.struct(
-            (end - F.length(part["match"])).alias("start"), end.alias("end"), part["value"].alias("value"))))
-
-    return F.when(text.rlike(pattern), F.aggregate(parts, empty, add)).otherwise(empty)
+    found = F.transform(parts, lambda p: F.struct(
+        (p["end"] - F.length(p["match"])).alias("start"), p["end"].alias("end"), p["value"].alias("value")))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start: int, end: int, value: string>>"))
 
 
 def normal_tail(z: Column) -> Column:
@@ -54,32 +80,29 @@ def normal_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(1.5976 * z + 0.070566 * z * z * z, F.lit(600.0))))
 
 
-def let(value: Column, use) -> Column:
-    """``use(value)``, with ``value`` computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def order_found(token: Column) -> Column:
     """How clearly a string is ordered: -10 log10 of the battery's p-value, rounded down; null for symbols not in TOKEN."""
-    alphabet = F.coalesce(*[F.when(token.rlike(f"^[{a.replace('-', '')}{'-' * ('-' in a)}]+$"), F.lit(a)) for a in ENCODINGS])
+    fitting = F.coalesce(*[F.when(token.rlike(f"^[{a.replace('-', '')}{'-' * ('-' in a)}]+$"), F.lit(a)) for a in ENCODINGS])
 
-    def battery(codes: Column) -> Column:
-        n, k = F.size(codes).cast("double"), F.length(alphabet).cast("double")
+    def battery(k: Column, middle: Column, symbols: Column, codes: Column) -> Column:
+        n = F.size(codes).cast("double")
         pairs = F.sequence(F.lit(1), F.size(codes) - 1)
-        squares = F.aggregate(F.array_distinct(codes), F.lit(0.0),
-                              lambda total, v: total + F.pow(F.size(F.filter(codes, lambda x: x == v)), F.lit(2.0)))
+        squares = F.aggregate(F.array_distinct(symbols), F.lit(0.0),
+                              lambda total, v: total + F.pow(n - F.length(F.replace(token, v, F.lit(""))), F.lit(2.0)))
         uneven = (k / n * squares - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
-        crossings = F.size(F.filter(pairs, lambda i: (codes[i] >= k / 2) != (codes[i - 1] >= k / 2)))
+        crossings = F.size(F.filter(pairs, lambda i: (codes[i] > middle) != (codes[i - 1] > middle)))
         runs = F.abs(crossings - (n - 1) / 2) * 2 / F.sqrt(n - 1)
-        middle = (k - 1) / 2
         products = F.aggregate(pairs, F.lit(0.0), lambda total, i: total + (codes[i] - middle) * (codes[i - 1] - middle))
         serial = F.abs(products) * 12 / (k * k - 1) / F.sqrt(n - 1)
         p = 3 * F.least(normal_tail(uneven), 2 * normal_tail(runs), 2 * normal_tail(serial))
         return F.floor(-10 * F.log10(F.least(p, F.lit(1.0)))).cast("int")
 
-    codes = F.transform(F.sequence(F.lit(1), F.length(token)),
-                        lambda i: F.instr(alphabet, F.substr(token, i, F.lit(1))) - 1)
-    return F.when(alphabet.isNotNull(), let(codes, battery))
+    def coded(alphabet: Column, symbols: Column) -> Column:
+        size = F.length(alphabet).cast("double")
+        return let(F.transform(symbols, lambda x: F.instr(alphabet, x) - 1),
+                   lambda codes: let(size, lambda k: let((k - 1) / 2, lambda middle: battery(k, middle, symbols, codes))))
+
+    return let(fitting, lambda alphabet: F.when(alphabet.isNotNull(), let(F.split(token, F.lit("")), lambda symbols: coded(alphabet, symbols))))
 
 
 def length_class(token: Column) -> Column:
@@ -136,7 +159,15 @@ def find_secrets(documents: DataFrame, false_share: float = 0.05,
         return let(random, lambda found: F.when(F.get(found, F.lit(0)) == token, F.array(token)).otherwise(found))
 
     tokens = F.flatten(F.transform(matches(text, TOKEN), not_ordered))
-    return (documents.select(F.col(id_col), F.array_sort(F.concat(*base)).alias("base"),
-                             spans("random", len(PATTERNS), tokens).alias("random"))
-            .select(id_col, "base", F.filter("random", lambda r: ~F.exists(
-                "base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"]))).alias("added")))
+    def apart(all_: Column) -> Column:
+        """The random strings among all spans, sorted by start, that end before the next known pattern and start after the last."""
+        known = lambda span: span["rank"] < len(PATTERNS)
+        ends = running(F.transform(all_, lambda x: F.when(known(x), x["end"]).otherwise(0)), 0, F.greatest)
+        starts = F.transform(F.reverse(all_), lambda x: F.when(known(x), x["start"]).otherwise(2**31 - 1))
+        placed = F.arrays_zip(all_.alias("span"), ends.alias("end"), F.reverse(running(starts, 2**31 - 1, F.least)).alias("next"))
+        return F.transform(F.filter(placed, lambda p: ~known(p["span"]) & (p["end"] <= p["span"]["start"]) & (p["span"]["end"] <= p["next"])),
+                           lambda p: p["span"])
+
+    found = documents.select(F.col(id_col), F.array_sort(F.concat(*base)).alias("base"), spans("random", len(PATTERNS), tokens).alias("random"))
+    both = (F.size("base") > 0) & (F.size("random") > 0)
+    return found.select(id_col, "base", F.when(both, let(F.array_sort(F.concat("base", "random")), apart)).otherwise(F.col("random")).alias("added"))

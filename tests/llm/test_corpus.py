@@ -317,3 +317,39 @@ def test_random_strings_in_paths_are_secrets(spark):
     assert np.mean(held[:60]) > 0.85 and np.mean(held[60:]) > 0.85
     assert all(s["end"] - s["start"] == 42 for i in range(60, 120) for s in rows[i])
     assert not any(rows[i] for i in range(120, len(texts)))
+
+
+def test_long_strings_and_many_matches_take_linear_time(spark):
+    """An image embedded as text, and a text with tens of thousands of made-up passwords, beside short ones."""
+    symbols = np.array(list(random_secrets.BASE62 + "+/"))
+    image = "".join(np.random.default_rng(1).choice(symbols, 60_000))
+    texts = [f"see {image} end", "password=abcdefgh1 " * 30_000, "a path-like_name/with-1-dash+plus/Zk3_9xQ-7Lm2+VbT8/rYwEo5sNd", None]
+    found = {r["doc_id"]: r for r in random_secrets.find_secrets(documents(spark, texts)).collect()}
+    assert [(s["start"], s["end"]) for s in found[0]["added"]] == [(4, 60_004)]
+    assert [s["start"] for s in found[1]["base"]] == [19 * i for i in range(30_000)] and found[1]["added"] == []
+    assert len(found[2]["added"]) > 0 and found[3]["base"] == found[3]["added"] == []
+
+
+def test_running_values_across_blocks(spark):
+    values = np.random.default_rng(5).integers(0, 9, 700).tolist()
+    row = spark.createDataFrame([(values, []), ([3], None)], "many array<int>, none array<int>")
+    found = row.select(random_secrets.running(F.col("many"), 0, lambda a, b: a + b), random_secrets.running(F.col("many"), 0, F.greatest),
+                       random_secrets.running(F.col("none"), 0, F.greatest)).collect()
+    assert [list(x) for x in found[0]] == [np.cumsum(values).tolist(), np.maximum.accumulate(values).tolist(), []]
+    assert found[1][0] == [3]
+
+
+RUSSIAN = "Сегодня утром в городе открылась новая библиотека, и жители пришли посмотреть на залы. Книги стоят на полках до потолка."
+CHINESE = "今天早上，城市里开了一座新的图书馆，居民们都来参观。书架一直延伸到天花板，孩子们坐在窗边看书。"
+
+
+def test_stories_in_forms_other_languages_and_links(spark):
+    linked = "It is also worth it to read the full report that the office has written on all of this."
+    pages = [f"<form action=x><div><a href=a>Home</a></div><p>{PROSE}</p><p>{PROSE}</p><input name=q></form>",
+             *(f"<div><a href=a>Menu</a></div><div><p>{x}</p><p>{x}</p></div><div><a href=b>Contact and other facts on this site</a></div>" for x in (RUSSIAN, CHINESE)),
+             f"<article><p>{PROSE}</p><p><a href=r>{linked}</a></p><p>{PROSE}</p></article>", f"<p>{PROSE}</p><form><p>Mail me the news that you have.</p></form>",
+             "<div>" * 20_000 + "</b></i>" * 20_000]
+    rows = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    texts = [r["text"] for r in main_text.extract_pages(rows).orderBy("page_id").collect()]
+    assert texts == [f"{PROSE} {PROSE}", f"{RUSSIAN} {RUSSIAN}", f"{CHINESE} {CHINESE}", f"{PROSE} {linked} {PROSE}", PROSE, ""]
+    assert main_text.extract_pages(rows.where("false")).count() == 0
