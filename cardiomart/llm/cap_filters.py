@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from cardiomart.llm.components import connected_components, local_roots
 from cardiomart.sources.store import ensure_checkpoint_dir
 
-#: Independent codes, and the filters of each that catch a vector on average. Of random
-#: pairs at a cosine of 0.95, these find 99.9% among 50,000 vectors and 95% among 5 million;
-#: more of either find more.
-CODES, FILTERS_PER_CODE = 8, 4
+#: Independent codes at least, and the filters of each that catch a vector on average in a table of up to SMALL vectors.
+#: In larger tables filters are narrower: both numbers grow, so that the same share of near pairs is found.
+CODES, FILTERS_PER_CODE, SMALL = 8, 4, 50_000
+#: The share of pairs at exactly the wanted similarity that filters must find, tried on so many random pairs.
+RECALL, TRIED = 0.99, 500
 #: Distinct vectors that a filter catches, on average; the number of filters follows from it.
 VECTORS_PER_FILTER = 512
 #: Larger buckets are compared in pairs of blocks of this many vectors.
@@ -44,6 +45,7 @@ class ProductCode:
             norms = np.linalg.norm(words, axis=1, keepdims=True)
             self.words.append(words / np.where(norms > 0, norms, 1) * math.sqrt(width))
         self.first = seed * size**2
+        self.filters = self.first + size**2  # all numbers of its filters are below this one
         self.threshold = NormalDist().inv_cdf(1 - min(0.5, hits / size**2))
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +63,23 @@ class ProductCode:
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def choose_codes(dims: int, vectors: int, similarity: float) -> list[ProductCode]:
+    """As many codes as find RECALL of random pairs at ``similarity`` in a table of so many vectors."""
+    hits = FILTERS_PER_CODE * max(1.0, vectors / SMALL) ** 0.25
+    size = max(8, math.ceil(math.sqrt(hits * vectors / VECTORS_PER_FILTER)))
+    one, other = np.random.default_rng(dims).standard_normal((2, TRIED, dims))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-300)
+    other = similarity * one + math.sqrt(max(0.0, 1 - similarity**2)) * other
+    codes, found = [], np.zeros(TRIED, bool)
+    while len(codes) < CODES or found.mean() < RECALL and len(codes) < 32 * CODES:
+        codes.append(ProductCode(dims, size, hits, len(codes)))
+        caught = [rows * codes[-1].filters + filters for rows, filters in map(codes[-1].decode, (one, other))]
+        found[np.intersect1d(*caught) // codes[-1].filters] = True
+    return codes
+
+
 def unit_rows(vectors: pd.Series) -> np.ndarray:
     """Unit vectors in double precision; none of ``vectors`` may be zero."""
     made = np.array(vectors.tolist(), dtype=np.float64)
@@ -89,8 +108,8 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95,
     ``n_links`` counts the other rows with a cosine of at least ``similarity``
     that the filters find; ``component_id`` is the smallest id reachable by
     such links, and ``kept`` marks the row that has it. Vectors that are null,
-    zero, of another length than most, or hold null or non-finite components
-    link with nothing. Copies are compared once and counted by number. A
+    zero, or hold null or non-finite components link with nothing, others only
+    with vectors of their own length. Copies are compared once and counted by number. A
     repeated id keeps all its rows. An empty table gives an empty result.
     """
     spark = vectors.sparkSession
@@ -98,30 +117,35 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95,
     plain = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     whole = (F.col("vector").isNotNull() & F.exists("vector", lambda x: x != 0)
              & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    length = plain.where(whole).groupBy(F.size("vector").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    dims = length["dims"] if length else 1
-    usable = F.coalesce(whole & (F.size("vector") == dims), F.lit(False))
+    usable = F.coalesce(whole, F.lit(False))
     classes = (plain.where(usable).groupBy("vector")
                .agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.min(F.xxhash64("vector")).alias("key"))
                .select("key", "first", "copies", "vector").checkpoint())
-    size = max(8, math.ceil(math.sqrt(FILTERS_PER_CODE * classes.count() / VECTORS_PER_FILTER)))
-    codes = [ProductCode(dims, size, FILTERS_PER_CODE, seed) for seed in range(CODES)]
+    lengths = {r["dims"]: r["count"] for r in classes.groupBy(F.size("vector").alias("dims")).count().collect()}
+    codes = {dims: choose_codes(dims, n, similarity) for dims, n in lengths.items() if n > BLOCK}
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<long>")
     def filters(batch: pd.Series) -> pd.Series:
-        units = unit_rows(batch)
-        rows, found = map(np.concatenate, zip(*(code.decode(units) for code in codes)))
-        order = np.lexsort((found, rows))
-        return pd.Series(np.split(found[order].astype(np.int32), np.searchsorted(rows[order], np.arange(1, len(batch)))))
+        """The filters of each vector; the few vectors of a rare length share one."""
+        out = [np.zeros(1, np.int64)] * len(batch)
+        sizes = batch.map(len).to_numpy()
+        for dims in set(sizes.tolist()) & set(codes):
+            own = np.flatnonzero(sizes == dims)
+            units = unit_rows(batch.iloc[own])
+            rows, found = map(np.concatenate, zip(*(code.decode(units) for code in codes[dims])))
+            order = np.lexsort((found, rows))
+            for i, caught in zip(own, np.split(found[order], np.searchsorted(rows[order], np.arange(1, len(own))))):
+                out[i] = caught
+        return pd.Series(out)
 
     caught = classes.withColumn("filters", filters("vector"))
-    spread = caught.select("*", F.explode("filters").alias("filter"))
-    blocks = spread.groupBy("filter").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    spread = caught.select("*", F.size("vector").alias("dims"), F.explode("filters").alias("filter"))
+    blocks = spread.groupBy("dims", "filter").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("key"), "blocks").cast("int")
     meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                            lambda other: F.struct(F.least("mine", other).alias("a"), F.greatest("mine", other).alias("b")))
-    dealt = (spread.join(blocks, "filter").withColumn("mine", mine)
-             .select("key", "copies", "vector", "filters", "filter", "mine", F.explode(meetings).alias("meeting"))
+    dealt = (spread.join(blocks, ["dims", "filter"]).withColumn("mine", mine)
+             .select("key", "copies", "vector", "filters", "dims", "filter", "mine", F.explode(meetings).alias("meeting"))
              .select("*", "meeting.a", "meeting.b").drop("meeting"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -144,7 +168,7 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95,
         kept = links > 0
         return pa.table({"key": keys[kept], "links": links[kept], "root": keys[roots[kept]]})
 
-    found = dealt.groupBy("filter", "a", "b").applyInArrow(compare, "key long, links long, root long").checkpoint()
+    found = dealt.groupBy("dims", "filter", "a", "b").applyInArrow(compare, "key long, links long, root long").checkpoint()
     counted = found.groupBy("key").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("key", "root")).withColumnRenamed("node", "key")
     named = (classes.select("key", "first", "copies").join(counted, "key", "left").join(roots, "key", "left")

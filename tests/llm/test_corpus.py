@@ -353,3 +353,26 @@ def test_stories_in_forms_other_languages_and_links(spark):
     texts = [r["text"] for r in main_text.extract_pages(rows).orderBy("page_id").collect()]
     assert texts == [f"{PROSE} {PROSE}", f"{RUSSIAN} {RUSSIAN}", f"{CHINESE} {CHINESE}", f"{PROSE} {linked} {PROSE}", PROSE, ""]
     assert main_text.extract_pages(rows.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("vectors", [50_000, 5_000_000, 100_000_000, 1_000_000_000])
+def test_filters_find_near_pairs_in_tables_of_any_size(vectors):
+    random = np.random.default_rng(11)
+    one, other = random.standard_normal((2, 400, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    near = 0.95 * one + np.sqrt(1 - 0.95**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    found, caught = set(), 0
+    for code in cap_filters.choose_codes(64, vectors, 0.95):
+        first, second = (set(zip(*map(np.ndarray.tolist, code.decode(v)))) for v in (one, near))
+        found |= {row for row, _ in first & second}
+        caught += len(first) / len(one)
+    assert len(found) >= 0.95 * len(one) and caught < 64
+
+
+def test_vectors_link_within_their_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.01, 0.0]), (5, [1.0]), (6, [0.0, 0.0]), (7, [])]
+    rows += [(10 + i, [float(x) for x in np.random.default_rng(i).standard_normal(8)]) for i in range(600)]
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in cap_filters.near_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [found[i] for i in range(1, 8)] == [(1, 1), (1, 1), (1, 3), (1, 3), (0, 5), (0, 6), (0, 7)]
