@@ -72,10 +72,12 @@ def near_links(prints: DataFrame, radius: int, parts: int = 4) -> DataFrame:
     steps = [s for s in itertools.product(range(-radius, radius + 1), repeat=parts)
              if sum(map(abs, s)) <= radius and s >= (0,) * parts]
     near = F.explode(F.array(*[F.array(*[F.col("tile")[i] + s[i] for i in range(parts)]) for s in steps]))
-    left = tiles.select(near.alias("other"), F.col("tile").alias("from"), F.col("block").alias("from_block"),
-                        F.col("prints").alias("left"))
+    # Blocks meet by tile and number, so the pairs of the commonest tile are spread over as many tasks as it has blocks.
+    met = blocks.select(F.col("tile").alias("other"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    left = tiles.select(near.alias("other"), F.col("tile").alias("from"), F.col("block").alias("from_block"), F.col("prints").alias("left"))
     right = tiles.select(F.col("tile").alias("other"), "block", F.col("prints").alias("right"))
-    pairs = left.join(right, "other").where("from != other or from_block <= block").select("left", "right")
+    pairs = (left.join(met, "other").where("from != other or from_block <= block")
+             .join(right, ["other", "block"]).select("left", "right"))
 
     def links(batches):
         for batch in batches:

@@ -222,6 +222,15 @@ def test_fingerprints_and_groups(spark):
     assert simhash.simhash_groups(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_blocks_of_one_tile_all_meet(spark, monkeypatch):
+    """Fingerprints with the same population counts, in blocks of a few rows."""
+    monkeypatch.setattr(simhash, "TILE_ROWS", 4)
+    prints = [(0b11 << i) | (1 << j) for i in range(12) for j in range(12)]
+    links = simhash.near_links(spark.createDataFrame([(p,) for p in sorted(set(prints))], "print long"), 2)
+    roots = {r["root"] for r in components.connected_components(links).collect()}
+    assert roots == {min(prints)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(200, 200)]
     roots = {r["node"]: r["root"] for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
