@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from cardiomart.functions import schemas as S
 from cardiomart.operators import (approx, cleaning, histories, marts, matching, ml, outcomes, persons, quality,
-                                  reports, warehouse)
+                                  release, reports, warehouse)
 from cardiomart.plans import jobs
 from cardiomart.plans.context import (
     DEFAULT_RUN_TS,
@@ -316,6 +316,14 @@ def person_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx.dwd.read("person_master", master.schema)
 
 
+def release_anonymised_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct landed records as stored for researchers: ranges shared by ten persons or more, and no ids."""
+    ctx = _ctx(spark, data_dir, "release")
+    released = release.anonymise(warehouse.distinct_rows(_landed(spark, data_dir)))
+    ctx.serving.overwrite(released, "released_records")
+    return ctx.serving.read("released_records", released.schema)
+
+
 # Approximate aggregates.
 
 def approx_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -647,6 +655,7 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "release_anonymised_records",
     "feature_drift",
     "person_master",
     "refresh_marts_from_feed",
