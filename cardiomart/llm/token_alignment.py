@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from functools import cache
 from hashlib import sha256
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ from cardiomart.sources.store import shared_root
 
 #: A space between words: both tokenizers begin a token there, so words are encoded once each.
 WORD_CUT = re.compile(r"(?<=[\w!-~]) (?=[\w!-~])")
+#: A word that others may stand beside without a change to its tokens, and how many are encoded as one text.
+PLAIN_WORD, TOGETHER = re.compile(r"[\w!-~](?:.*[\w!-~])?", re.S), 1000
 #: Words that a task remembers with their tokens before it starts anew.
 KNOWN_WORDS = 500_000
 #: Characters of text that are aligned at once, and that share one list of linked pairs; a longer text goes alone.
@@ -77,7 +79,7 @@ class Vocabulary:
         model.encode_special_tokens = True
         names = {i: token for token, i in model.get_vocab().items()}
         pieces = [bytes(byte_alphabet().get(c, 0) for c in names.get(i, "")) for i in range(max(names) + 1)]
-        return cls(lambda texts: [e.ids for e in model.encode_batch([" " + t for t in texts], add_special_tokens=False)], pieces)
+        return cls(lambda texts: [e.ids for e in model.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)], pieces)
 
     @classmethod
     def sentence_pieces(cls, file: bytes) -> Vocabulary:
@@ -95,7 +97,7 @@ class Words:
         self.vocabularies = vocabularies
         # A piece that goes on after a space could join two words; then whole texts count as words.
         joined = any(re.search(r"[\w!-~] ", piece.decode(errors="ignore")) for v in vocabularies for piece in v.pieces)
-        self.split = (lambda text: [text]) if joined else WORD_CUT.split
+        self.split = None if joined else WORD_CUT.split
         self.forget()
 
     def forget(self) -> None:
@@ -104,24 +106,58 @@ class Words:
         self.sizes = [np.zeros(0, np.int64) for _ in self.vocabularies]
         self.whole = np.zeros(0, bool)
 
+    def encode_together(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]] | None:
+        """Per vocabulary the tokens of all words and their number in each; None unless both give back every word's bytes."""
+        text, found = " ".join(words), []
+        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        for vocabulary in self.vocabularies:
+            ids = vocabulary.encode([text])[0]
+            if b"".join(map(vocabulary.pieces.__getitem__, ids)) != b" " + text.encode():
+                return None
+            ids = np.array(ids, np.int32)
+            token_ends = np.cumsum(vocabulary.lengths[ids])
+            last = np.searchsorted(token_ends, ends)
+            if (token_ends[last] != ends).any():
+                return None
+            found.append((ids, np.diff(last, prepend=-1)))
+        return found
+
+    def encode_apart(self, word: str) -> tuple[list[tuple[np.ndarray, np.ndarray]], bool]:
+        """The same for a single word, and whether both vocabularies give back its bytes."""
+        ids = [v.encode([word])[0] for v in self.vocabularies]
+        whole = all(b"".join(map(v.pieces.__getitem__, i)) == b" " + word.encode() for v, i in zip(self.vocabularies, ids))
+        return [(np.array(i, np.int32), np.array([len(i)])) for i in ids], whole
+
     def learn(self, words: list[str]) -> None:
-        """Encode new words; ``whole`` tells whether both vocabularies give back the bytes of a word."""
+        """Encode new words, plain ones many at a time."""
         if len(self.numbers) > KNOWN_WORDS:
             self.forget()
         new = [w for w in dict.fromkeys(words) if w not in self.numbers]
-        self.numbers.update(zip(new, count(len(self.numbers))))
-        whole = np.ones(len(new), bool)
-        for k, vocabulary in enumerate(self.vocabularies):
-            found = vocabulary.encode(new) if new else []
-            piece = vocabulary.pieces.__getitem__
-            whole &= np.fromiter((b"".join(map(piece, ids)) == b" " + w.encode() for ids, w in zip(found, new)), bool, len(new))
-            self.ids[k] = np.concatenate([self.ids[k], np.fromiter(chain.from_iterable(found), np.int32)])
-            self.sizes[k] = np.concatenate([self.sizes[k], np.fromiter(map(len, found), np.int64, len(new))])
-        self.whole = np.concatenate([self.whole, whole])
+        plain = [w for w in new if PLAIN_WORD.fullmatch(w)] if self.split is not None else []
+        apart = [w for w in new if not PLAIN_WORD.fullmatch(w)] if plain else new
+        order, found, whole = [], [], []
+        for start in range(0, len(plain), TOGETHER):
+            some = plain[start:start + TOGETHER]
+            together = self.encode_together(some)
+            if together is None:
+                apart += some
+            else:
+                order, whole = order + some, whole + [True] * len(some)
+                found.append(together)
+        for word in apart:
+            tokens, complete = self.encode_apart(word)
+            order.append(word)
+            found.append(tokens)
+            whole.append(complete)
+        self.numbers.update(zip(order, count(len(self.numbers))))
+        for k in range(len(self.vocabularies)):
+            self.ids[k] = np.concatenate([self.ids[k], *(tokens[k][0] for tokens in found)])
+            self.sizes[k] = np.concatenate([self.sizes[k], *(tokens[k][1] for tokens in found)])
+        self.whole = np.concatenate([self.whole, np.array(whole, bool)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
         """Of each text whether it has tokens; then, by vocabulary, the tokens of all texts and their number in each."""
-        words = [self.split(t) if t else [] for t in texts]
+        words = [[] if not t else [t] if self.split is None else self.split(t) for t in texts]
         flat = [w for ws in words for w in ws]
         self.learn(flat)
         at = np.fromiter(map(self.numbers.__getitem__, flat), np.int64, len(flat))
