@@ -189,16 +189,21 @@ def daily_warehouse_run(ctx: RunContext, corrected: bool = False) -> DataFrame:
     return partition_counts(ctx)
 
 
-def partition_counts(ctx: RunContext) -> DataFrame:
-    """Rows in the run's partition of every stored table (ODS, detail, marts)."""
-    etl_date = ctx.etl_date(WIDE_DATE_PATTERN)
+def stored_tables(ctx: RunContext) -> list[tuple[str, TableStore | CatalogStore | JdbcStore, str, T.StructType]]:
+    """Every table that a daily run stores: its label, store, name there and schema."""
     tables = [("ods_cardio_data", ctx.ods, "cardio_data", S.ODS_SCHEMAS["cardio_data"])]
     tables += [(n, ctx.dwd, n, s) for n, s in S.DWD_SCHEMAS.items()]
     tables += [(n, ctx.ads, n, s) for n, s in S.MART_SCHEMAS.items()]
+    return tables
+
+
+def partition_counts(ctx: RunContext) -> DataFrame:
+    """Rows in the run's partition of every stored table (ODS, detail, marts)."""
+    etl_date = ctx.etl_date(WIDE_DATE_PATTERN)
     counts = [
         store.read(name, schema, etl_date).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(label).alias("table_name"), F.lit(etl_date).alias("etl_date"), "rows")
-        for label, store, name, schema in tables
+        for label, store, name, schema in stored_tables(ctx)
     ]
     out = counts[0]
     for c in counts[1:]:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from cardiomart.functions import schemas as S
 from cardiomart.operators import (approx, cleaning, histories, marts, matching, ml, outcomes, persons, quality,
                                   release, reports, warehouse)
-from cardiomart.plans import jobs
+from cardiomart.plans import erasure, jobs
 from cardiomart.plans.context import (
     DEFAULT_RUN_TS,
     DEFAULT_USER,
@@ -33,7 +33,7 @@ from cardiomart.plans.context import (
 from cardiomart.sources import readers, sinks
 from cardiomart.streaming import feed as fd
 from cardiomart.streaming import jobs as sj
-from cardiomart.streaming.current import CurrentStateTable
+from cardiomart.streaming.current import CurrentStateTable, latest_events
 
 
 def _ctx(spark: SparkSession, data_dir: str, label: str) -> RunContext:
@@ -268,18 +268,27 @@ def refresh_marts_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.marts_long_form(jobs.refresh_marts(later, feed, since=first.etl_date()))
 
 
-def mart_partition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows unchanged, relabelled, removed and added in each mart from one load date to the next.
-
-    Stores the marts of the default run, then those of the snapshot
-    ``cardio_data_next`` a day later beside them, and compares the partitions.
-    """
-    first = _warehouse_run(spark, data_dir, "mart_diff")
+def _two_warehouse_runs(spark: SparkSession, data_dir: str, label: str) -> tuple[RunContext, RunContext]:
+    """The default run, and beside it that of the snapshot ``cardio_data_next`` a day later."""
+    first = _warehouse_run(spark, data_dir, label)
     second = RunContext(spark, data_dir, first.root, run_ts="2024-03-02 08:30:00")
     snapshot = readers.read_parquet(spark, readers.source_path(data_dir, "cardio_data_next"), S.SOURCE_SCHEMAS["cardio_data"])
     jobs.load_ods(second, "cardio_data", snapshot)
     jobs.build_dwd(second)
     jobs.build_marts(second)
+    return first, second
+
+
+def erase_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase persons whose last event in the change feed is a delete from two stored load dates."""
+    _, later = _two_warehouse_runs(spark, data_dir, "erase_persons")
+    events = latest_events(readers.read_source(spark, data_dir, "exam_feed"))
+    return erasure.erase_persons(later, events.where("op = 'D'"))
+
+
+def mart_partition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows unchanged, relabelled, removed and added in each mart from one load date to the next."""
+    first, second = _two_warehouse_runs(spark, data_dir, "mart_diff")
     changes = [quality.label_changes(jobs.read_mart(first, name), jobs.read_mart(second, name), S.MART_LABEL[name])
                .select(F.lit(name).alias("table_name"), "*") for name in S.MART_NAMES]
     return reduce(DataFrame.unionByName, changes)
