@@ -36,15 +36,22 @@ def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix reads them, in the order of training, with their ``position`` in it from 0 to 1."""
+    """Documents as often as the mix reads them, in the order of training.
+
+    A last column, ``position``, tells their place in it from 0 to 1. Where the
+    documents have a column of that name, it gets underscores in front.
+    """
+    position = "position"
+    while position.lower() in map(str.lower, docs.columns):
+        position = f"_{position}"
     plan = curriculum.plan_curriculum(docs)
-    return (plan.select("row", "tie", F.explode("positions").alias("position"))
-            .orderBy("position", "tie").select("row.*", "position"))
+    return (plan.select("row", "tie", F.explode("positions").alias("_due"))
+            .orderBy("_due", "tie").select("row.*", F.col("_due").alias(position)))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their training shard and their slot in it; the slots of a shard keep the order of training."""
-    return ring.shard_documents(docs, time_col="position")
+    return ring.shard_documents(docs, time_col=docs.columns[-1])
 
 
 STAGES = [
