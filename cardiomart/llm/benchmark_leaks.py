@@ -7,6 +7,10 @@ item of n shingles that may miss m of them is looked up by its m + 1 smallest
 hashes. A document that contains enough of the item has at least one of these,
 whatever its own length. Items of one size class share the number of hashes.
 What is found is then checked against the shingles themselves.
+
+An item shorter than a shingle is one run of its own length, and documents are
+searched for runs of that length too. Scripts that put no spaces between words
+are cut into characters.
 """
 
 from __future__ import annotations
@@ -21,11 +25,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"\w+")
+#: Thai to Burmese, Khmer, kana, and Han: letters of scripts without spaces, one word each.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
+WORDS_OR_LETTERS = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+")
+ANY_UNSPACED = re.compile(f"[{UNSPACED}]")
+#: Items of fewer words, such as "yes", say nothing inside a longer document.
+LEAST_WORDS = 3
 #: Characters of benchmark text searched for in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 FOUND = "array<struct<item_id: long, containment: double>>"
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words of a text in lower case, without punctuation."""
+    text = (text or "").lower()
+    return (WORDS_OR_LETTERS if ANY_UNSPACED.search(text) else WORDS).findall(text)
+
+
 def shingle_hashes(words: list[str], length: int) -> np.ndarray:
     """A hash for each run of ``length`` words; fewer words are one run. Valid in this process only."""
     codes = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
@@ -45,7 +61,7 @@ class ItemIndex:
         self.length, self.containment = length, containment
         self.items, keys, owners = [], [], []
         for item_id, text in items:
-            words = WORDS.findall(text.lower())
+            words = words_of(text)
             hashes = np.unique(shingle_hashes(words, length))
             if not len(hashes):
                 continue
@@ -53,27 +69,30 @@ class ItemIndex:
             lookups = min(len(hashes), int((1 - containment) * largest_of_class + 1e-9) + 1)
             keys.append(hashes[:lookups])
             owners.append(np.full(lookups, len(self.items)))
-            self.items.append((item_id, hashes, self.shingles(words, range(max(1, len(words) - length + 1)))))
+            run = min(length, len(words))
+            self.items.append((item_id, run, hashes, {tuple(words[i:i + run]) for i in range(len(words) - run + 1)}))
+        self.short_runs = {run for _, run, _, _ in self.items if LEAST_WORDS <= run < length}
         keys, owners = np.concatenate([*keys, np.zeros(0, np.uint64)]), np.concatenate([*owners, np.zeros(0, int)])
         order = np.argsort(keys, kind="stable")
         self.keys, self.owners = keys[order], owners[order]
         self.likely = np.zeros(1 << 20, bool)
         self.likely[self.keys & np.uint64((1 << 20) - 1)] = True
 
-    def shingles(self, words: list[str], starts) -> set[tuple[str, ...]]:
-        return {tuple(words[i:i + self.length]) for i in starts}
-
     def search(self, text: str | None) -> list[dict]:
         """Items that ``text`` contains, with the share of their shingles that it has."""
-        words = WORDS.findall((text or "").lower())
-        hashes = shingle_hashes(words, self.length)
-        probes = np.unique(hashes[self.likely[hashes & np.uint64((1 << 20) - 1)]])
-        first, last = np.searchsorted(self.keys, probes), np.searchsorted(self.keys, probes, side="right")
+        words = words_of(text)
+        whole = min(self.length, len(words))
+        hashes = {run: shingle_hashes(words, run) for run in {whole, *(r for r in self.short_runs if r < whole)}}
+        owners = set()
+        for of_run in hashes.values():
+            probes = np.unique(of_run[self.likely[of_run & np.uint64((1 << 20) - 1)]])
+            first, last = np.searchsorted(self.keys, probes), np.searchsorted(self.keys, probes, side="right")
+            owners |= {int(x) for a, b in zip(first, last) for x in self.owners[a:b]}
         found = []
-        for i in sorted({int(x) for a, b in zip(first, last) for x in self.owners[a:b]}):
-            item_id, item_hashes, item_shingles = self.items[i]
-            here = self.shingles(words, np.flatnonzero(np.isin(hashes, item_hashes)).tolist())
-            share = len(here & item_shingles) / len(item_shingles)
+        for i in sorted(owners):
+            item_id, run, item_hashes, item_shingles = self.items[i]
+            starts = np.flatnonzero(np.isin(hashes[run], item_hashes)).tolist() if run in hashes else []
+            share = len({tuple(words[at:at + run]) for at in starts} & item_shingles) / len(item_shingles)
             if share >= self.containment:
                 found.append({"item_id": item_id, "containment": share})
         return found
@@ -96,10 +115,10 @@ def leaked_items(benchmark: DataFrame, text: str, words: int = 5, containment: f
                  id_col: str = "item_id", text_col: str = "text") -> Column:
     """A column with the benchmark items that the column ``text`` contains.
 
-    Words are compared in lower case, without punctuation. A text shorter than
-    ``words`` words is a single shingle, so such an item is found only in an
-    equal document; texts that are null or have no words contain nothing and
-    are contained in nothing. Repeated items are found each time; an empty
+    Words are compared in lower case, without punctuation. An item shorter than
+    ``words`` words is found wherever its words stand in a row; one of fewer than
+    ``LEAST_WORDS`` only in an equal document. Texts that are null or have no
+    words contain nothing and are contained in nothing. Repeated items are found each time; an empty
     benchmark gives an empty array.
     """
     context = benchmark.sparkSession.sparkContext

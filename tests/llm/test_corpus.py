@@ -121,16 +121,26 @@ def test_leaks_match_brute_force(spark):
             texts.append(" ".join([*random.choice(words, 400), *part[: len(part) - cut], *random.choice(words, 50)]).upper())
     benchmark = spark.createDataFrame([*enumerate(items), (98, None), (99, " ")], "item_id long, text string")
 
-    def shingles(text):
+    def shingles(text, length):
         w = re.findall(r"\w+", (text or "").lower())
-        return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+        return {tuple(w[i:i + length]) for i in range(max(1, len(w) - length + 1))} if w else set()
 
-    expected = {(d, i) for d, t in enumerate(texts) for i, x in enumerate(items) if len(shingles(x) & shingles(t)) >= 0.8 * len(shingles(x))}
+    expected = {(d, i) for d, t in enumerate(texts) for i, x in enumerate(items) for n in [min(5, len(x.split()))]
+                if len(shingles(x, n) & shingles(t, n)) >= 0.8 * len(shingles(x, n))}
     found = benchmark_leaks.find_leaks(documents(spark, texts), benchmark).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == expected and len(found) == len(expected) > 15
     assert benchmark_leaks.without_leaks(documents(spark, texts), benchmark.limit(0)).count() == len(texts)
 
 
+def test_short_questions_are_found_inside_longer_texts(spark):
+    """Questions made up for the test; one-word items count only as whole documents."""
+    items = ["What is photosynthesis?", "光合作用是什么？", "Yes.", "写诗"]
+    texts = ["Quiz of the week. What is photosynthesis? Answer below.", "今天的问题：光合作用是什么？请回答。", "yes", "Yes, he said so.",
+             "Photosynthesis is what plants do.", "光合作用很重要。", "他喜欢写诗。", None, "what IS photosynthesis"]
+    found = benchmark_leaks.find_leaks(documents(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 0), (1, 1), (2, 2), (8, 0)}
+
+
 def brute_targets(sizes, weights, most=3):
     target, free = dict.fromkeys(sizes, 0.0), set(sizes)
     left = float(sum(sizes.values()))
@@ -200,6 +210,12 @@ def test_shards_keep_the_order_of_training(spark):
         assert [r["position"] for r in held] == sorted(r["position"] for r in held)
 
 
+def test_mix_and_shards_keep_clashing_columns(spark):
+    docs = documents(spark, ["one two", "three", "four"]).withColumn("position", F.lit("mine")).withColumn("_position", F.lit(7))
+    rows = corpus_pipeline.shard(spark, corpus_pipeline.mix(spark, docs, ""), "").collect()
+    assert len(rows) >= 3 and {(r["position"], r["_position"]) for r in rows} == {("mine", 7)}
+
+
 def test_fingerprints_and_groups(spark):
     random = np.random.default_rng(2)
     words = [f"w{i}" for i in range(50)]
