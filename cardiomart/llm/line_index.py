@@ -19,12 +19,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardiomart.sources.store import path_exists
+
 #: White space at the ends of a line that does not matter.
 BLANKS = " \t\n\x0b\x0c\r"
 SLOTS = 4
 #: Very common lines are cut into parts of at most one in so many of all references.
 PARTS = 1000
-FILTER = "shard int, slots binary"
+#: A shard's filter and the number of lines it knows; without slots it is too full.
+FILTER = "shard int, keys long, slots binary"
+#: Filters are built anew beyond this share of their places.
+FULLEST = 0.8
+BATCH = "batch int, references string, filters string"
 
 
 class CuckooFilter:
@@ -89,37 +95,53 @@ def line_key(line: Column) -> Column:
 class LineIndex:
     """Lines of at least ``least_chars`` code points, and the documents that hold them.
 
-    Tables lie under ``root``, a shared folder that is new or holds an index.
-    ``shards`` sets the number of filters; one shard's lines of a batch must fit
-    in a task. Documents without an id count as one document.
+    Tables lie under ``root``, a shared folder that is new or holds an index,
+    which is then continued with its own number of shards. A batch counts once
+    its last table is written, so one that failed may be repeated. One index
+    object at a time may write. ``shards`` sets the number of filters; one
+    shard's lines must fit in a task. Documents without an id count as one
+    document.
     """
 
     def __init__(self, spark: SparkSession, root: str, shards: int, least_chars: int = 20):
         self.spark, self.root, self.shards, self.least_chars = spark, root.rstrip("/"), shards, least_chars
         self.references: list[str] = []
         self.filters: str | None = None
+        stored = path_exists(spark, f"{self.root}/batches")
+        batches = spark.read.schema(BATCH).parquet(f"{self.root}/batches").orderBy("batch").collect() if stored else []
+        if batches:
+            self.references = [f"{self.root}/{b['references']}" for b in batches]
+            self.filters = f"{self.root}/{batches[-1]['filters']}"
+            self.shards = spark.read.parquet(self.filters).count()
 
     def write(self, rows: DataFrame, name: str) -> str:
         path = f"{self.root}/{name}-{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return path
 
+    def remember(self, references: str, filters: str) -> None:
+        """Make a batch part of the index, now and when it is opened again."""
+        names = [path.removeprefix(f"{self.root}/") for path in (references, filters)]
+        self.spark.createDataFrame([(len(self.references), *names)], BATCH).coalesce(1).write.mode("append").parquet(f"{self.root}/batches")
+        self.references.append(references)
+        self.filters = filters
+
     def lines(self, documents: DataFrame) -> DataFrame:
         """``key`` and ``doc_id`` for each different long line of each document."""
         long = F.filter(F.split(F.coalesce("text", F.lit("")), "\n", -1),
                         lambda x: F.length(F.btrim(x, F.lit(BLANKS))) >= self.least_chars)
         return documents.select("doc_id", F.explode(F.array_distinct(F.transform(long, line_key))).alias("key"))
 
-    def log(self) -> DataFrame:
-        return self.spark.read.parquet(*self.references)
+    def log(self, *more: str) -> DataFrame:
+        return self.spark.read.parquet(*self.references, *more)
 
     def exact(self) -> DataFrame:
         """``key`` and ``doc_id`` of all references that hold."""
         return self.log().groupBy("key", "doc_id").agg(F.sum("change").alias("held")).where("held > 0").drop("held")
 
-    def held_keys(self) -> DataFrame:
+    def held_keys(self, *more: str) -> DataFrame:
         """The ``key`` of every line that some document holds, by its number of references."""
-        return self.log().groupBy("key").agg(F.sum("change").alias("held")).where("held > 0").select("key")
+        return self.log(*more).groupBy("key").agg(F.sum("change").alias("held")).where("held > 0").select("key")
 
     def sharded(self, keys: DataFrame) -> DataFrame:
         """Distinct ``keys`` with their shard and the 64 bits that the filters use."""
@@ -138,27 +160,44 @@ class LineIndex:
                   .applyInPandas(probe, "key binary"))
         return self.held_keys().join(likely, "key", "left_semi")
 
-    def update(self, keys: DataFrame, forget: bool = False) -> None:
-        """Write new filters that know ``keys`` too, or no longer. A full filter gets another one beside it."""
+    def changed(self, keys: DataFrame, references: str, forget: bool = False) -> str:
+        """Write filters that know the distinct ``keys`` too, or no longer.
+
+        Every held line has exactly one mark in its shard's only filter, so
+        taking out a mark never makes the filter forget another line. A filter
+        that gets too full is built anew, with room for as many lines again,
+        from all lines held after the batch ``references``.
+        """
         def change(shard: tuple, keys: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
             bits = keys["bits"].to_numpy(np.int64).view(np.uint64)
-            old = [CuckooFilter(slots=s) for s in filters["slots"]]
+            known, held = CuckooFilter(slots=filters["slots"].iloc[0]), int(filters["keys"].iloc[0])
             if forget:
-                for f in old:
-                    here = f.knows(bits)
-                    f.remove(bits[here])
-                    bits = bits[~here]
-            elif len(bits):
-                size = 2 * len(bits)
-                old.append(CuckooFilter(size))
-                while not old[-1].add(bits):
-                    size *= 2
-                    old[-1] = CuckooFilter(size)
-            return pd.DataFrame({"shard": shard[0], "slots": [f.slots.tobytes() for f in old]})
-
-        before = self.spark.read.parquet(self.filters) if self.filters else self.spark.createDataFrame([], FILTER)
-        self.filters = self.write(self.sharded(keys).groupBy("shard").cogroup(before.groupBy("shard"))
-                                  .applyInPandas(change, FILTER), "filters")
+                known.remove(bits)
+                held, fits = held - len(bits), True
+            else:
+                held += len(bits)
+                fits = held <= known.slots.size * FULLEST and known.add(bits)
+            return pd.DataFrame({"shard": shard[0], "keys": held, "slots": [known.slots.tobytes() if fits else None]})
+
+        def build(shard: tuple, keys: pd.DataFrame, _: pd.DataFrame) -> pd.DataFrame:
+            bits = keys["bits"].to_numpy(np.int64).view(np.uint64)
+            room = 2 * len(bits)
+            while not (built := CuckooFilter(room)).add(bits):
+                room = 2 * room + 1
+            return pd.DataFrame({"shard": shard[0], "keys": len(bits), "slots": [built.slots.tobytes()]})
+
+        def apply(action, keys: DataFrame, filters: DataFrame) -> DataFrame:
+            return self.sharded(keys).groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(action, FILTER)
+
+        if self.filters is None:
+            return self.write(apply(build, keys, self.spark.range(self.shards).select(F.col("id").cast("int").alias("shard"))), "filters")
+        path = self.write(apply(change, keys, self.spark.read.parquet(self.filters)), "filters")
+        filters = self.spark.read.parquet(path)
+        full = filters.where("slots IS NULL").select("shard")
+        if full.isEmpty():
+            return path
+        of_full = self.sharded(self.held_keys(references)).join(full, "shard", "left_semi").select("key")
+        return self.write(filters.where("slots IS NOT NULL").unionByName(apply(build, of_full, full)), "filters")
 
     def insert(self, documents: DataFrame) -> None:
         """Remember the lines of new ``documents``."""
@@ -166,15 +205,13 @@ class LineIndex:
         keys = self.spark.read.parquet(added).select("key").distinct()
         if self.references:
             keys = keys.join(self.known(keys), "key", "left_anti")
-        self.update(keys)
-        self.references.append(added)
+        self.remember(added, self.changed(keys, added))
 
     def delete(self, documents: DataFrame) -> None:
         """Forget ``documents`` that were inserted with the same texts."""
         gone = self.write(self.lines(documents).withColumn("change", F.lit(-1)), "references")
-        self.references.append(gone)
-        keys = self.spark.read.parquet(gone).select("key").distinct()
-        self.update(keys.join(self.held_keys(), "key", "left_anti"), forget=True)
+        keys = self.spark.read.parquet(gone).select("key").distinct().join(self.held_keys(), "key", "left_semi")
+        self.remember(gone, self.changed(keys.join(self.held_keys(gone), "key", "left_anti"), gone, forget=True))
 
     def repeated(self, least_documents: int) -> DataFrame:
         """``key``, ``last`` (the largest id) and ``parts`` of lines that at least so many documents hold.

@@ -100,6 +100,24 @@ def test_line_index_inserts_and_deletes(spark, scratch):
     assert known == 1
 
 
+def test_a_reopened_index_goes_on(spark, scratch):
+    """Later sessions insert and delete as if the index had never been closed; its filters grow but don't multiply."""
+    root = f"{scratch}/{uuid.uuid4().hex}"
+    texts = {i: "\n".join(f"this line has the number {n} of all" for n in range(i * 40, i * 40 + 120)) for i in range(40)}
+    docs = documents(spark, texts.values())
+    for batch in ("doc_id < 2", "doc_id BETWEEN 2 AND 9", "doc_id > 9"):
+        line_index.LineIndex(spark.newSession(), root, shards=3).insert(docs.where(batch))
+    line_index.LineIndex(spark, root, shards=5).delete(docs.where("doc_id IN (7, 20)"))
+    index = line_index.LineIndex(spark, root, shards=3)
+    rest = {i: t for i, t in texts.items() if i not in (7, 20)}
+    kept = index.clean(docs.where("doc_id NOT IN (7, 20)")).collect()
+    assert {r["doc_id"]: r["kept"] for r in kept} == brute_clean(rest)
+    filters = spark.read.parquet(index.filters).collect()
+    held = index.held_keys()
+    assert len(filters) == 3 and sum(f["keys"] for f in filters) == held.count() == index.known(held).count()
+    assert index.known(spark.createDataFrame([(b"new",)], "key binary")).count() == 0
+
+
 @pytest.mark.parametrize("n", [1, 50, 20_000])
 def test_cuckoo_filter_forgets_only_what_is_removed(n):
     keys = np.unique(np.random.default_rng(n).integers(0, 2**63, n).astype(np.uint64))
