@@ -216,11 +216,13 @@ def feature_drift(marts: dict[str, DataFrame], requests: DataFrame) -> DataFrame
 INDEXED_LABELS = ["health_score_label", "hypertension_risk", "smoking_drinking_risk"]
 
 
-def label_indexer(weighted: DataFrame, columns: list[str] = INDEXED_LABELS) -> StringIndexerModel:
-    """Index label strings by frequency, most frequent first, ties by string order.
+def label_indexers(weighted: DataFrame, columns: list[str] = INDEXED_LABELS) -> list[StringIndexerModel]:
+    """For each column a model that indexes its labels by frequency, most frequent first, ties by string order.
 
     ``weighted`` holds distinct feature rows and their counts. A label column
-    has a handful of texts, so the ranking itself is small.
+    has a handful of texts, so the ranking itself is small. One model for all
+    columns would fill up the shorter lists with missing labels, and tables with
+    such column metadata cannot be written.
     """
     label = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).alias("text")) for c in columns
@@ -228,15 +230,13 @@ def label_indexer(weighted: DataFrame, columns: list[str] = INDEXED_LABELS) -> S
     counts = (weighted.select(label, ROWS).where("label.text IS NOT NULL")
               .groupBy("label.column", "label.text").agg(F.sum(ROWS).alias(ROWS)).collect())
     ranked = sorted(counts, key=lambda r: (-r[ROWS], r["text"]))
-    return StringIndexerModel.from_arrays_of_labels(
-        [[r["text"] for r in ranked if r["column"] == c] for c in columns],
-        inputCols=columns, outputCols=[f"{c}_index" for c in columns], handleInvalid="error",
-    )
+    return [StringIndexerModel.from_labels([r["text"] for r in ranked if r["column"] == c], inputCol=c,
+                                           outputCol=f"{c}_index", handleInvalid="error") for c in columns]
 
 
 def index_labels(features: DataFrame, weighted: DataFrame, columns: list[str] = INDEXED_LABELS) -> DataFrame:
     """Add ``<label>_index`` columns ranked by frequency (a NULL label fails the row)."""
-    indexed = label_indexer(weighted, columns).transform(features)
+    indexed = PipelineModel(label_indexers(weighted, columns)).transform(features)
     return indexed.select("id", *columns, *[f"{c}_index" for c in columns])
 
 
@@ -253,7 +253,7 @@ def forest_pipeline(weighted: DataFrame, seed: int, num_trees: int = 20, max_dep
         featuresCol="features", labelCol="label", weightCol=ROWS, numTrees=num_trees,
         maxDepth=max_depth, impurity="gini", seed=seed,
     )
-    return Pipeline(stages=[label_indexer(weighted), assembler, forest])
+    return Pipeline(stages=[*label_indexers(weighted), assembler, forest])
 
 
 def forest_training_rows(features: DataFrame) -> DataFrame:

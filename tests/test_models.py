@@ -129,3 +129,9 @@ def test_index_labels_frequency_order(spark, small_dir):
         assert [r[f"{col}_index"] for r in ordered] == [float(i) for i in range(len(ordered))]
         keys = [(-r["count"], r[col].encode("utf-8")) for r in ordered]
         assert keys == sorted(keys)
+
+
+def test_indexed_labels_can_be_written(spark, small_dir, scratch):
+    idx = queries.index_labels(spark, small_dir)
+    idx.write.parquet(f"{scratch}/indexed")
+    assert spark.read.parquet(f"{scratch}/indexed").count() == idx.count()
