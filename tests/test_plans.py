@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from cardiomart.functions import schemas as S
+from cardiomart.operators import quality
 from cardiomart.plans import jobs, queries
 from cardiomart.plans.context import RunContext
 
@@ -67,3 +68,12 @@ def test_cohort_is_one_pass_over_each_input(spark, small_dir):
 def test_report_aggregates_once(spark, small_dir):
     plan = _plan(queries.cohort_report(spark, small_dir))
     assert plan.count("Expand (") == 1
+
+
+def test_reconciling_moves_rows_and_not_single_values(spark):
+    narrow = spark.createDataFrame([(1, 5, 7), (2, 5, None), (4, 1, 1)], "id long, a int, b int")
+    wide = spark.createDataFrame([(1, 5, 7), (1, 5, 7), (2, 6, None), (3, 1, 1)], "id long, a int, b int")
+    found = quality.value_differences(narrow, wide)
+    assert sorted(map(tuple, found.collect())) == [("a", 1, 1, 1, 1), ("b", 1, 1, 2, 0)]
+    moved = re.findall(r"Arguments: hashpartitioning\((.*)\)", _plan(found))
+    assert moved and not any("value" in keys for keys in moved)
