@@ -117,7 +117,7 @@ def hypertension_distribution_from_marts(outcomes: DataFrame, marts: dict[str, D
 
 # The cohort straight from landed records, in one aggregation.
 
-def _bit_of(label: Column, domain: list[str]) -> Column:
+def _bit_of(label: Column, domain: list) -> Column:
     """2**i for the i-th label of ``domain`` (a label outside it sets no bit)."""
     chain = None
     for i, text in enumerate(domain):
@@ -135,6 +135,13 @@ _BMI_POINTS = [0, 10]
 _METRIC_POINTS = [0, 10, 20]
 
 
+# What the landed rows of an id are classified by: each classification and its values.
+_RECORD_SETS = {
+    "diabetes": L.GLUC_LABELS, "lifestyle": L.LIFE_LABELS, "bmi": L.BMI_LABELS, "habit": L.HABIT_LABELS,
+    "pressure": L.BP_LABELS, "bmi_points": _BMI_POINTS, "metric_points": _METRIC_POINTS,
+}
+
+
 def record_label_sets(landed: DataFrame, corrected: bool = False) -> DataFrame:
     """Per id, the set of labels each mart gives its rows, as bitmasks, in one pass.
 
@@ -145,23 +152,27 @@ def record_label_sets(landed: DataFrame, corrected: bool = False) -> DataFrame:
     points and the metrics' pressure and glucose points, so its label set is
     the label of every sum of one value from each of the two point sets.
 
-    The sets are ``bit_or`` aggregates of fixed-width masks: Spark combines them
-    map-side and shuffles one small row per id and task, however many rows a
-    single id has.
+    All sets of an id are bits of one integer with a single ``bit_or``, which
+    Spark combines map-side: a task holds and shuffles two numbers per id,
+    however many rows a single id has.
     """
-    b = rules.bmi_value("weight", "height")
-    masks = {
-        "m_diabetes": _bit_of(rules.diabetes_label("gluc"), L.GLUC_LABELS),
-        "m_lifestyle": _bit_of(rules.lifestyle_label(rules.lifestyle_points()), L.LIFE_LABELS),
-        "m_bmi": _bit_of(rules.bmi_category(b, corrected), L.BMI_LABELS),
-        "m_habit": _bit_of(rules.smoking_drinking_class(), L.HABIT_LABELS),
-        "m_pressure": _bit_of(rules.hypertension_stage(corrected=corrected), L.BP_LABELS),
-        "m_bmi_points": _bit_of(rules.overall_bmi_points(corrected=corrected).cast("string"),
-                                [str(p) for p in _BMI_POINTS]),
-        "m_metric_points": _bit_of(rules.overall_metric_points().cast("string"),
-                                   [str(p) for p in _METRIC_POINTS]),
-    }
-    return landed.groupBy("id").agg(*[F.bit_or(m).alias(k) for k, m in masks.items()])
+    labels = landed.select(
+        "id",
+        rules.diabetes_label("gluc").alias("diabetes"),
+        rules.lifestyle_label(rules.lifestyle_points()).alias("lifestyle"),
+        rules.bmi_category(rules.bmi_value("weight", "height"), corrected).alias("bmi"),
+        rules.smoking_drinking_class().alias("habit"),
+        rules.hypertension_stage(corrected=corrected).alias("pressure"),
+        rules.overall_bmi_points(corrected=corrected).alias("bmi_points"),
+        rules.overall_metric_points().alias("metric_points"),
+    )
+    bits, sets, first = F.lit(0), {}, 0
+    for name, domain in _RECORD_SETS.items():
+        bits = bits.bitwiseOR(F.shiftleft(_bit_of(F.col(name), domain), first))
+        sets[f"m_{name}"] = F.shiftright("bits", first).bitwiseAND((1 << len(domain)) - 1)
+        first += len(domain)
+    ids = labels.select("id", bits.alias("bits")).groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    return ids.select("id", *[m.alias(k) for k, m in sets.items()])
 
 
 def _health_labels(bmi_mask: Column, metric_mask: Column) -> Column:
@@ -176,6 +187,11 @@ def _diseased_ids(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("cardio") == 1).groupBy("id").agg(F.max("cardio").alias("cardio"))
 
 
+def _diseased_label_sets(outcomes: DataFrame, landed: DataFrame, corrected: bool) -> DataFrame:
+    """The label sets of diseased ids; only these ids are held for the join, and no side is sorted."""
+    return _diseased_ids(outcomes).hint("shuffle_hash").join(record_label_sets(landed, corrected), "id", "inner")
+
+
 def disease_cohort_from_records(outcomes: DataFrame, landed: DataFrame, corrected: bool = False) -> DataFrame:
     """The disease cohort computed from landed records instead of stored marts.
 
@@ -183,8 +199,7 @@ def disease_cohort_from_records(outcomes: DataFrame, landed: DataFrame, correcte
     ``landed``: one aggregation of the records, one join with the outcomes,
     then each id's label sets are expanded into their combinations.
     """
-    sets = record_label_sets(landed, corrected)
-    joined = _diseased_ids(outcomes).join(sets, "id", "inner").select(
+    joined = _diseased_label_sets(outcomes, landed, corrected).select(
         "id", "cardio",
         _labels_of(F.col("m_diabetes"), L.GLUC_LABELS).alias("diabetes_risk"),
         _labels_of(F.col("m_lifestyle"), L.LIFE_LABELS).alias("lifestyle_score_label"),
@@ -200,8 +215,7 @@ def disease_cohort_from_records(outcomes: DataFrame, landed: DataFrame, correcte
 def hypertension_distribution_from_records(outcomes: DataFrame, landed: DataFrame,
                                            corrected: bool = False) -> DataFrame:
     """``hypertension_distribution`` of the cohort, from landed records in one aggregation."""
-    sets = record_label_sets(landed, corrected)
-    pairs = _diseased_ids(outcomes).join(sets, "id", "inner").select(
+    pairs = _diseased_label_sets(outcomes, landed, corrected).select(
         "id", F.explode(_labels_of(F.col("m_pressure"), L.BP_LABELS)).alias("hypertension_risk")
     )
     return _pair_shares(pairs)

@@ -77,3 +77,9 @@ def test_reconciling_moves_rows_and_not_single_values(spark):
     assert sorted(map(tuple, found.collect())) == [("a", 1, 1, 1, 1), ("b", 1, 1, 2, 0)]
     moved = re.findall(r"Arguments: hashpartitioning\((.*)\)", _plan(found))
     assert moved and not any("value" in keys for keys in moved)
+
+
+def test_cohort_holds_one_number_per_id(spark, small_dir):
+    plan = _plan(queries.cohort_size(spark, small_dir))
+    assert len(re.findall(r"partial_bit_or\(", plan)) == 1
+    assert _nodes(plan, "Sort") == 0
