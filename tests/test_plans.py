@@ -83,3 +83,12 @@ def test_cohort_holds_one_number_per_id(spark, small_dir):
     plan = _plan(queries.cohort_size(spark, small_dir))
     assert len(re.findall(r"partial_bit_or\(", plan)) == 1
     assert _nodes(plan, "Sort") == 0
+
+
+def test_label_changes_bring_rows_together_once(spark):
+    before = spark.createDataFrame([(1, "x"), (1, None), (2, "y")], "id long, risk string")
+    after = spark.createDataFrame([(1, "x"), (1, "y"), (3, None)], "id long, risk string")
+    found = quality.label_changes(before, after, "risk")
+    assert tuple(found.first()) == (3, 3, 1, 1, 1, 1)
+    moved = re.findall(r"Arguments: hashpartitioning\((.*)\)", _plan(found))
+    assert len(moved) == 1 and moved[0].startswith("id#") and "label#" not in moved[0]
