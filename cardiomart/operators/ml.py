@@ -53,21 +53,49 @@ def feature_table(marts: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.join(right, "id"), parts).select("id", *_FEATURE_COLUMNS)
 
 
-def weighted_features(marts: dict[str, DataFrame]) -> DataFrame:
-    """The distinct rows of ``feature_table`` without their ids; ``rows`` says how often each occurs there.
+def counted_features(marts: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows of ``feature_table`` per id; ``rows`` says how often each occurs there.
 
     Each mart is counted per id and value before the join, and the counts are
     multiplied, so an id repeated n times in every mart costs its distinct
     values and not n to the fifth power. The products are decimals: those of a
     few thousand rows in each mart exceed a long.
     """
+    counts = [f"_{name}" for name in _MART_FEATURES]
     parts = [
         marts[name].groupBy("id", *columns).agg(F.count(F.lit(1)).alias(f"_{name}"))
         for name, columns in _MART_FEATURES.items()
     ]
     joined = reduce(lambda left, right: left.join(right, "id"), parts)
-    times = reduce(lambda a, b: (a * b).cast(_EXACT), [F.col(f"_{name}").cast(_EXACT) for name in _MART_FEATURES])
-    return joined.groupBy(*_FEATURE_COLUMNS).agg(F.sum(times).alias(ROWS))
+    times = reduce(lambda a, b: (a * b).cast(_EXACT), [F.col(c).cast(_EXACT) for c in counts])
+    once = F.when(F.greatest(*counts) == 1, F.lit(1).cast(_EXACT))
+    return joined.select("id", *_FEATURE_COLUMNS, once.otherwise(times).alias(ROWS))
+
+
+def weigh(counted: DataFrame) -> DataFrame:
+    """The distinct feature rows of all ids; ``rows`` says how many feature rows each stands for.
+
+    Rows of equal counts are counted first, so decimals are added up for few of them.
+    """
+    alike = counted.groupBy(*_FEATURE_COLUMNS, ROWS).agg(F.count(F.lit(1)).alias("_ids"))
+    return alike.groupBy(*_FEATURE_COLUMNS).agg(F.sum((F.col(ROWS) * F.col("_ids").cast(_EXACT)).cast(_EXACT)).alias(ROWS))
+
+
+def weighted_features(marts: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows of ``feature_table`` without their ids; ``rows`` says how often each occurs there."""
+    return weigh(counted_features(marts))
+
+
+def repeat_rows(counted: DataFrame) -> DataFrame:
+    """Every row as many times as its ``rows`` says, without that column.
+
+    Large counts are dealt out in blocks, so that no list of them gets long.
+    """
+    block = 10_000
+    last = F.col(ROWS).cast("bigint") - 1
+    blocks = counted.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(last / block))))
+    left = F.least(F.lit(block - 1).cast("bigint"), last - F.col("_block") * block)
+    return blocks.withColumn("_row", F.explode(F.sequence(F.lit(0).cast("bigint"), left))).drop(ROWS, "_block", "_row")
 
 
 def encode_labels(features: DataFrame, corrected: bool = False) -> DataFrame:
@@ -95,17 +123,17 @@ def complete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-def assemble_features(encoded: DataFrame, label: str = LABEL, features: list[str] = FEATURES,
-                      keep: str = "id") -> DataFrame:
-    """Pack the five features into a vector beside ``keep`` and the label; incomplete rows are left out."""
+def assemble_features(encoded: DataFrame, label: str = LABEL, features: list[str] = FEATURES) -> DataFrame:
+    """Pack the five features into a vector beside the label and the id or count, if any; incomplete rows are left out."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
     rows = complete_rows(encoded, features)
-    return assembler.transform(rows).select(keep, "features", F.col(label).alias("label"))
+    kept = [c for c in ("id", ROWS) if c in encoded.columns]
+    return assembler.transform(rows).select(*kept, "features", F.col(label).alias("label"))
 
 
 def training_rows(marts: dict[str, DataFrame], corrected: bool = False) -> DataFrame:
     """Distinct assembled training rows with their counts, for the weighted fit."""
-    return assemble_features(encode_labels(weighted_features(marts), corrected), keep=ROWS)
+    return assemble_features(encode_labels(weighted_features(marts), corrected))
 
 
 def as_arrays(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -154,12 +182,18 @@ def logistic_parameters(model: LogisticRegressionModel, train: DataFrame) -> Dat
     return counts.join(F.broadcast(table), "label").select("label", "rows", "intercept", "coefficients")
 
 
+def _per_training_row(predictions: DataFrame, columns: list) -> DataFrame:
+    """The predictions' columns for every training row; rows that were counted are repeated after their prediction."""
+    if ROWS not in predictions.columns:
+        return predictions.select(*columns)
+    return repeat_rows(predictions.select(*columns, ROWS))
+
+
 def predict(model, rows: DataFrame) -> DataFrame:
-    """Class probabilities (array) and predicted class for assembled rows."""
-    out = model.transform(rows)
-    return out.select(
+    """Class probabilities (array) and predicted class for assembled rows, one row per training row."""
+    return _per_training_row(model.transform(rows), [
         "id", "label", vector_to_array(F.col("probability")).alias("probability"), "prediction"
-    )
+    ])
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -268,5 +302,5 @@ def fit_forest(weighted: DataFrame, seed: int = 42) -> PipelineModel:
 
 
 def forest_predictions(model: PipelineModel, features: DataFrame) -> DataFrame:
-    out = model.transform(forest_training_rows(features))
-    return out.select("id", "overall_health_score", "prediction")
+    """The predicted score of every training row; ``features`` may be counted rows."""
+    return _per_training_row(model.transform(forest_training_rows(features)), ["id", "overall_health_score", "prediction"])

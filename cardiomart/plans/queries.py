@@ -376,6 +376,13 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.as_arrays(_training_rows(spark, data_dir), ["features"])
 
 
+def _counted_features(ctx: RunContext) -> DataFrame:
+    """The feature rows of every id with their counts, stored once for the fit and for the predictions."""
+    counted = ml.counted_features(_marts(ctx.spark, ctx.data_dir))
+    ctx.ads.overwrite(counted, "training_features")
+    return ctx.ads.read("training_features", counted.schema)
+
+
 def _fitted(spark: SparkSession, data_dir: str, label: str):
     """The classifier, saved in a new run's folder, and the weighted rows it was fitted on."""
     ctx = _ctx(spark, data_dir, label)
@@ -440,10 +447,10 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest_health_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest over BMI, lifestyle score and three label indexes (model saved)."""
     ctx = _ctx(spark, data_dir, "random_forest")
-    marts = _marts(spark, data_dir)
-    model = ml.fit_forest(ml.weighted_features(marts).checkpoint(), seed=42)
+    counted = _counted_features(ctx)
+    model = ml.fit_forest(ml.weigh(counted).checkpoint(), seed=42)
     model.write().overwrite().save(ctx.path("models", "forest"))
-    return ml.forest_predictions(model, ml.feature_table(marts))
+    return ml.forest_predictions(model, counted)
 
 
 def clean_csv_file(spark: SparkSession, csv_path: str, corrected: bool = False) -> DataFrame:

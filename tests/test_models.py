@@ -135,3 +135,14 @@ def test_indexed_labels_can_be_written(spark, small_dir, scratch):
     idx = queries.index_labels(spark, small_dir)
     idx.write.parquet(f"{scratch}/indexed")
     assert spark.read.parquet(f"{scratch}/indexed").count() == idx.count()
+
+
+def test_forest_scores_stored_rows_without_joining_again(spark, small_dir):
+    scored = queries.random_forest_health_score(spark, small_dir)
+    assert all("/training_features/" in f for f in scored.inputFiles())
+    assert "Join" not in scored._jdf.queryExecution().toString()
+
+
+def test_counted_rows_are_repeated(spark):
+    counted = spark.createDataFrame([(1, 1), (2, 3), (3, 20_001)], "id long, n long").selectExpr("id", "CAST(n AS decimal(38,0)) AS rows")
+    assert {r["id"]: r["count"] for r in ml.repeat_rows(counted).groupBy("id").count().collect()} == {1: 1, 2: 3, 3: 20_001}
