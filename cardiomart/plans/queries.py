@@ -397,8 +397,10 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _ = _fitted(spark, data_dir, "logistic_predict")
-    return ml.predict(model, _training_rows(spark, data_dir))
+    ctx = _ctx(spark, data_dir, "logistic_predict")
+    counted = _counted_features(ctx)
+    model = jobs.fit_and_save(ctx, ml.assemble_features(ml.encode_labels(ml.weigh(counted))).checkpoint())
+    return ml.predict(model, ml.assemble_features(ml.encode_labels(counted)))
 
 
 def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

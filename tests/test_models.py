@@ -146,3 +146,9 @@ def test_forest_scores_stored_rows_without_joining_again(spark, small_dir):
 def test_counted_rows_are_repeated(spark):
     counted = spark.createDataFrame([(1, 1), (2, 3), (3, 20_001)], "id long, n long").selectExpr("id", "CAST(n AS decimal(38,0)) AS rows")
     assert {r["id"]: r["count"] for r in ml.repeat_rows(counted).groupBy("id").count().collect()} == {1: 1, 2: 3, 3: 20_001}
+
+
+def test_logistic_predictions_need_no_second_join(spark, small_dir):
+    scored = queries.logistic_predict(spark, small_dir)
+    assert all("/training_features/" in f for f in scored.inputFiles())
+    assert scored.count() == queries.feature_table(spark, small_dir).dropna(subset=ml.FEATURES).count()
