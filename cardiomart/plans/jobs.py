@@ -145,7 +145,7 @@ def refresh_marts(ctx: RunContext, feed: DataFrame, since: str) -> dict[str, Dat
     others are carried over under the new load date. The earlier date stays.
     """
     etl_date = ctx.etl_date(WIDE_DATE_PATTERN)
-    latest = latest_events(feed).select("op", *S.CARDIO_COLUMNS).checkpoint()
+    latest = latest_events(feed).select("op", *S.CARDIO_COLUMNS).persist()
     landed = land(latest.where("op != 'D'"), "cardio_data", etl_date)
     details = warehouse.build_detail_tables(landed, ctx.user, ctx.audit_time)
     changed = marts.build_marts(details["dim_user_info"], details["dim_health_metrics"], details["dim_lifestyle"])
@@ -158,7 +158,11 @@ def refresh_marts(ctx: RunContext, feed: DataFrame, since: str) -> dict[str, Dat
         ctx.ads.replace_partitions(rows, name, values=[etl_date])
         return read_mart(ctx, name)
 
-    return dict(zip(S.MART_NAMES, run_concurrently([(lambda name=name: store(name)) for name in S.MART_NAMES])))
+    try:
+        latest.count()  # the six marts below share these rows, held in compressed columns
+        return dict(zip(S.MART_NAMES, run_concurrently([(lambda name=name: store(name)) for name in S.MART_NAMES])))
+    finally:
+        latest.unpersist()
 
 
 def serving_marts(ctx: RunContext, etl_date: str | None = None) -> dict[str, DataFrame]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardiomart.functions import schemas as S
 from cardiomart.plans import queries
 from cardiomart.sources import readers, sinks
+from cardiomart.sources.store import TableStore
 
 
 def test_query_views(spark, small_dir):
@@ -58,3 +59,10 @@ def test_csv_reader_keeps_strings(spark, scratch):
     assert rows[0].age == " 2 " and rows[2].age is None
     cleaned = queries.clean_csv_file(spark, path).collect()
     assert [(r.id, r.age, r.weight) for r in cleaned] == [("1", 2, 70.5), ("id", 0, 0.0), ("2", 0, 0.0)]
+
+
+def test_stored_partitions_are_packed_tightly(spark, scratch):
+    store = TableStore(spark, f"{scratch}/packed")
+    store.replace_partitions(spark.range(10).selectExpr("id", "'2024_0229' AS etl_date"), "numbers", values=["2024_0229"])
+    files = spark.read.parquet(store.path("numbers")).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
