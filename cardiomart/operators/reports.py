@@ -142,8 +142,12 @@ _RECORD_SETS = {
 }
 
 
-def record_label_sets(landed: DataFrame, corrected: bool = False) -> DataFrame:
-    """Per id, the set of labels each mart gives its rows, as bitmasks, in one pass.
+# Ids that one task holds when it brings the records of the same id together.
+_IDS_PER_TASK = 1_000_000
+
+
+def diseased_label_sets(outcomes: DataFrame, landed: DataFrame, corrected: bool = False) -> DataFrame:
+    """Per diseased id, the set of labels each mart gives its rows, as bitmasks, in one pass.
 
     Every mart row derives from the landed rows of its id, so the labels an id
     carries in a mart are the labels of its landed rows; duplicates do not
@@ -152,9 +156,10 @@ def record_label_sets(landed: DataFrame, corrected: bool = False) -> DataFrame:
     points and the metrics' pressure and glucose points, so its label set is
     the label of every sum of one value from each of the two point sets.
 
-    All sets of an id are bits of one integer with a single ``bit_or``, which
-    Spark combines map-side: a task holds and shuffles two numbers per id,
-    however many rows a single id has.
+    All sets of an id are bits of one integer with a single ``bit_or``. The
+    records of other ids are dropped first, and the diseased ones are counted to
+    divide them among enough tasks: a task holds about ``_IDS_PER_TASK`` ids and
+    two numbers for each, however many there are and however many rows one has.
     """
     labels = landed.select(
         "id",
@@ -171,8 +176,12 @@ def record_label_sets(landed: DataFrame, corrected: bool = False) -> DataFrame:
         bits = bits.bitwiseOR(F.shiftleft(_bit_of(F.col(name), domain), first))
         sets[f"m_{name}"] = F.shiftright("bits", first).bitwiseAND((1 << len(domain)) - 1)
         first += len(domain)
-    ids = labels.select("id", bits.alias("bits")).groupBy("id").agg(F.bit_or("bits").alias("bits"))
-    return ids.select("id", *[m.alias(k) for k, m in sets.items()])
+    diseased = outcomes.where(F.col("cardio") == 1).select("id", "cardio")
+    tasks = max(landed.sparkSession.sparkContext.defaultParallelism, diseased.count() // _IDS_PER_TASK + 1)
+    records = labels.select("id", bits.alias("bits")).repartition(tasks, "id")
+    ids = (records.join(diseased.repartition(tasks, "id").distinct().hint("shuffle_hash"), "id")
+           .groupBy("id", "cardio").agg(F.bit_or("bits").alias("bits")))
+    return ids.select("id", "cardio", *[m.alias(k) for k, m in sets.items()])
 
 
 def _health_labels(bmi_mask: Column, metric_mask: Column) -> Column:
@@ -187,19 +196,14 @@ def _diseased_ids(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("cardio") == 1).groupBy("id").agg(F.max("cardio").alias("cardio"))
 
 
-def _diseased_label_sets(outcomes: DataFrame, landed: DataFrame, corrected: bool) -> DataFrame:
-    """The label sets of diseased ids; only these ids are held for the join, and no side is sorted."""
-    return _diseased_ids(outcomes).hint("shuffle_hash").join(record_label_sets(landed, corrected), "id", "inner")
-
-
 def disease_cohort_from_records(outcomes: DataFrame, landed: DataFrame, corrected: bool = False) -> DataFrame:
     """The disease cohort computed from landed records instead of stored marts.
 
     Gives exactly the rows of ``disease_cohort`` over the marts built from
-    ``landed``: one aggregation of the records, one join with the outcomes,
-    then each id's label sets are expanded into their combinations.
+    ``landed``: one join with the outcomes, one aggregation of the diseased
+    records, then each id's label sets are expanded into their combinations.
     """
-    joined = _diseased_label_sets(outcomes, landed, corrected).select(
+    joined = diseased_label_sets(outcomes, landed, corrected).select(
         "id", "cardio",
         _labels_of(F.col("m_diabetes"), L.GLUC_LABELS).alias("diabetes_risk"),
         _labels_of(F.col("m_lifestyle"), L.LIFE_LABELS).alias("lifestyle_score_label"),
@@ -215,7 +219,7 @@ def disease_cohort_from_records(outcomes: DataFrame, landed: DataFrame, correcte
 def hypertension_distribution_from_records(outcomes: DataFrame, landed: DataFrame,
                                            corrected: bool = False) -> DataFrame:
     """``hypertension_distribution`` of the cohort, from landed records in one aggregation."""
-    pairs = _diseased_label_sets(outcomes, landed, corrected).select(
+    pairs = diseased_label_sets(outcomes, landed, corrected).select(
         "id", F.explode(_labels_of(F.col("m_pressure"), L.BP_LABELS)).alias("hypertension_risk")
     )
     return _pair_shares(pairs)

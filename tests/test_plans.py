@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from cardiomart.functions import schemas as S
-from cardiomart.operators import quality
+from cardiomart.operators import quality, reports
 from cardiomart.plans import jobs, queries
 from cardiomart.plans.context import RunContext
 
@@ -85,6 +85,16 @@ def test_cohort_holds_one_number_per_id(spark, small_dir):
     assert _nodes(plan, "Sort") == 0
 
 
+def test_a_task_holds_few_ids_of_a_large_cohort(spark, small_dir, monkeypatch):
+    expected = sorted(map(tuple, queries.disease_cohort(spark, small_dir).collect()))
+    monkeypatch.setattr(reports, "_IDS_PER_TASK", 10)
+    cohort = queries.disease_cohort(spark, small_dir)
+    people = len({row[0] for row in expected})
+    dealt = [int(n) for n in re.findall(r"Arguments: hashpartitioning\(id#\d+L?, (\d+)\)", _plan(cohort))]
+    assert people > 100 and len(dealt) == 2 and min(dealt) >= people / 10
+    assert sorted(map(tuple, cohort.collect())) == expected
+
+
 def test_label_changes_bring_rows_together_once(spark):
     before = spark.createDataFrame([(1, "x"), (1, None), (2, "y")], "id long, risk string")
     after = spark.createDataFrame([(1, "x"), (1, "y"), (3, None)], "id long, risk string")
