@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from cardiomart.functions import labels as L
 from cardiomart.functions import rules
 from cardiomart.functions import schemas as S
+from cardiomart.operators.reports import tasks_for
 
 FEATURES = S.MODEL_FEATURES
 LABEL = "health_score_label"
@@ -53,6 +54,20 @@ def feature_table(marts: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.join(right, "id"), parts).select("id", *_FEATURE_COLUMNS)
 
 
+def deal_by_id(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """What stored marts give to feature rows, with all rows of an id in one task.
+
+    Marts dealt like this are counted and joined where they are; otherwise their
+    rows move once to be counted and again to be joined. Their rows are counted
+    first, which is cheap for stored tables, so that no task gets too many.
+    """
+    rows = max(stored[name].count() for name in _MART_FEATURES)
+    return {
+        name: stored[name].select("id", *columns).repartition(tasks_for(stored[name].sparkSession, rows), "id")
+        for name, columns in _MART_FEATURES.items()
+    }
+
+
 def counted_features(marts: dict[str, DataFrame]) -> DataFrame:
     """The distinct rows of ``feature_table`` per id; ``rows`` says how often each occurs there.
 

@@ -14,7 +14,7 @@ most), never by a second pass over the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardiomart.functions import labels as L
@@ -146,6 +146,11 @@ _RECORD_SETS = {
 _IDS_PER_TASK = 1_000_000
 
 
+def tasks_for(spark: SparkSession, ids: int) -> int:
+    """Tasks among which to divide ``ids`` ids: one per core at least, and more for many ids."""
+    return max(spark.sparkContext.defaultParallelism, ids // _IDS_PER_TASK + 1)
+
+
 def diseased_label_sets(outcomes: DataFrame, landed: DataFrame, corrected: bool = False) -> DataFrame:
     """Per diseased id, the set of labels each mart gives its rows, as bitmasks, in one pass.
 
@@ -177,7 +182,7 @@ def diseased_label_sets(outcomes: DataFrame, landed: DataFrame, corrected: bool
         sets[f"m_{name}"] = F.shiftright("bits", first).bitwiseAND((1 << len(domain)) - 1)
         first += len(domain)
     diseased = outcomes.where(F.col("cardio") == 1).select("id", "cardio")
-    tasks = max(landed.sparkSession.sparkContext.defaultParallelism, diseased.count() // _IDS_PER_TASK + 1)
+    tasks = tasks_for(landed.sparkSession, diseased.count())
     records = labels.select("id", bits.alias("bits")).repartition(tasks, "id")
     ids = (records.join(diseased.repartition(tasks, "id").distinct().hint("shuffle_hash"), "id")
            .groupBy("id", "cardio").agg(F.bit_or("bits").alias("bits")))

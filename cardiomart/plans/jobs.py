@@ -235,7 +235,7 @@ def train_and_score(ctx: RunContext, requests: DataFrame, corrected: bool = Fals
     read back with the training accuracy on every row.
     """
     stored = {name: read_mart(ctx, name) for name in S.MART_NAMES}
-    train = ml.training_rows(stored, corrected).checkpoint()
+    train = ml.training_rows(ml.deal_by_id(stored), corrected).checkpoint()
     model = fit_and_save(ctx, train)
     acc = ml.accuracy(model.transform(train)).first()["accuracy"]
     scored = ml.score_requests(model, requests).select(

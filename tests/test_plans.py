@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from cardiomart.functions import schemas as S
-from cardiomart.operators import quality, reports
+from cardiomart.operators import ml, quality, reports
 from cardiomart.plans import jobs, queries
 from cardiomart.plans.context import RunContext
 
@@ -95,6 +95,16 @@ def test_a_task_holds_few_ids_of_a_large_cohort(spark, small_dir, monkeypatch):
     assert sorted(map(tuple, cohort.collect())) == expected
 
 
+def test_training_moves_each_stored_mart_once(spark, small_dir):
+    ctx = queries._warehouse_run(spark, small_dir, "moves")
+    stored = {name: jobs.read_mart(ctx, name) for name in S.MART_NAMES}
+    counted = ml.counted_features(ml.deal_by_id(stored))
+    moved = re.findall(r"Arguments: hashpartitioning\((.*)\)", _plan(counted))
+    assert len(moved) == 5 and all(re.fullmatch(r"id#\d+L?, \d+", keys) for keys in moved)
+    assert counted.exceptAll(ml.counted_features(stored)).isEmpty()
+    assert ml.counted_features(stored).exceptAll(counted).isEmpty()
+
+
 def test_label_changes_bring_rows_together_once(spark):
     before = spark.createDataFrame([(1, "x"), (1, None), (2, "y")], "id long, risk string")
     after = spark.createDataFrame([(1, "x"), (1, "y"), (3, None)], "id long, risk string")
